@@ -25,7 +25,7 @@ def parse_iso_date(col: Column) -> Column:
     Padding, a time part, a bare year or an impossible day such as
     ``2019-02-30`` all give NULL; a plain cast would accept some of them.
     """
-    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def as_date(value) -> dt.date:

@@ -80,3 +80,6 @@ REQUEST_SCHEMAS = {
 def load_requests(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A request batch of ``kind`` (a key of ``REQUEST_SCHEMAS``)."""
     return read_declared(spark, path, REQUEST_SCHEMAS[kind])
+
+
+LOAD_LEDGER_SQL = "SELECT id, user_id, date, day, expense_type, description, amount, mode FROM expenses"
