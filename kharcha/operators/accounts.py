@@ -276,7 +276,7 @@ WHERE u.username IS DISTINCT FROM '${admin}'
 ORDER BY u.created_at DESC NULLS LAST, u.id DESC
 """
 
-_VALIDATED_REGISTRATIONS = f"""
+VALIDATED_REGISTRATIONS_SQL = f"""
 SELECT request_id, username, password, {_normalized_sql('username')} AS normalized_name,
   CASE WHEN username IS NULL OR username = '' OR password IS NULL OR password = ''
             OR confirm IS NULL OR confirm = '' THEN 'missing_field'
@@ -287,10 +287,10 @@ SELECT request_id, username, password, {_normalized_sql('username')} AS normaliz
 FROM registration_requests
 """
 
-VALIDATE_REGISTRATIONS_SQL = f"SELECT request_id, normalized_name, status FROM ({_VALIDATED_REGISTRATIONS})"
+VALIDATE_REGISTRATIONS_SQL = f"SELECT request_id, normalized_name, status FROM ({VALIDATED_REGISTRATIONS_SQL})"
 
 REGISTER_ACCOUNTS_SQL = f"""
-WITH v AS ({_VALIDATED_REGISTRATIONS}),
+WITH v AS ({VALIDATED_REGISTRATIONS_SQL}),
 fresh AS (SELECT * FROM v WHERE status = 'ok' AND normalized_name NOT IN (SELECT username FROM users)),
 win AS (SELECT MIN(request_id) AS request_id FROM fresh GROUP BY normalized_name),
 num AS (SELECT request_id, CAST((SELECT MAX(id) FROM users) + ROW_NUMBER() OVER (ORDER BY request_id) AS BIGINT) AS id

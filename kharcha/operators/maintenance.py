@@ -127,7 +127,8 @@ def resolve_deletes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request deletes when a stored row has exactly its id and user_id and
     no earlier request already deleted that id; every row carrying the id
-    goes.  Returns ``request_id, id, user_id, status, owner, removed_rows``.
+    goes.  Returns ``request_id, id, user_id, status, owner, removed_rows,
+    entry_date`` (the removed entry's date, which names the month it leaves).
 
     Only ledger rows whose id is requested take part: the ledger is
     semi-joined with the requested ids before it is grouped, and the earliest
@@ -137,12 +138,14 @@ def resolve_deletes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     keyed = requests.where(F.col("id").isNotNull() & F.col("user_id").isNotNull())
     wanted = requests.where(F.col("id").isNotNull()).select("id").distinct()
     stored = (
-        ledger.select("id", "user_id")
+        ledger.select("id", "user_id", "date")
         .join(wanted, "id", "left_semi")
         .groupBy("id", "user_id")
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("date").alias("_date"))
+    )
+    per_id = stored.groupBy("id").agg(
+        F.min("user_id").alias("owner"), F.sum("_rows").alias("_id_rows"), F.min("_date").alias("_date")
     )
-    per_id = stored.groupBy("id").agg(F.min("user_id").alias("owner"), F.sum("_rows").alias("_id_rows"))
     first = (
         keyed.join(stored.select("id", "user_id"), ["id", "user_id"], "left_semi")
         .groupBy("id")
@@ -157,6 +160,7 @@ def resolve_deletes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(deleted, F.lit("deleted")).otherwise(F.lit("not_found")).alias("status"),
         "owner",
         F.when(deleted, F.col("_id_rows")).otherwise(F.lit(0)).cast("bigint").alias("removed_rows"),
+        F.when(deleted, F.col("_date")).alias("entry_date"),
     )
 
 
@@ -175,9 +179,9 @@ def _category_list_sql() -> str:
     return ", ".join("'" + c.replace("'", "''") + "'" for c in EXPENSE_CATEGORIES)
 
 
-_LAST_ENTRY_ID = "(SELECT MAX(id) FROM (SELECT id FROM expenses UNION ALL SELECT id FROM legacy_expenses))"
+LAST_ENTRY_ID_SQL = "(SELECT MAX(id) FROM (SELECT id FROM expenses UNION ALL SELECT id FROM legacy_expenses))"
 
-_VALIDATED_EXPENSES = """
+VALIDATED_EXPENSES_SQL = """
 SELECT *,
   CASE WHEN stored_amount IS NULL OR stored_amount <= 0 THEN 'bad_amount'
        WHEN date IS NOT NULL AND parsed IS NULL THEN 'bad_date'
@@ -193,17 +197,17 @@ FROM (SELECT *, TRY_CAST(TRY_CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS stored
 
 VALIDATE_EXPENSE_REQUESTS_SQL = f"""
 SELECT request_id, user_id, date, expense_type, description, amount, mode, status, parsed_date
-FROM ({_VALIDATED_EXPENSES})
+FROM ({VALIDATED_EXPENSES_SQL})
 """
 
 ASSIGN_ENTRY_IDS_SQL = f"""
-SELECT request_id, CAST({_LAST_ENTRY_ID} + ROW_NUMBER() OVER (ORDER BY request_id) AS BIGINT) AS id
+SELECT request_id, CAST({LAST_ENTRY_ID_SQL} + ROW_NUMBER() OVER (ORDER BY request_id) AS BIGINT) AS id
 FROM expense_requests
 """
 
 APPEND_EXPENSE_REQUESTS_SQL = f"""
-WITH v AS ({_VALIDATED_EXPENSES}),
-num AS (SELECT request_id, CAST({_LAST_ENTRY_ID} + ROW_NUMBER() OVER (ORDER BY request_id) AS BIGINT) AS id
+WITH v AS ({VALIDATED_EXPENSES_SQL}),
+num AS (SELECT request_id, CAST({LAST_ENTRY_ID_SQL} + ROW_NUMBER() OVER (ORDER BY request_id) AS BIGINT) AS id
         FROM v WHERE status = 'ok')
 SELECT v.request_id, v.status, num.id, v.user_id,
        CASE WHEN num.id IS NOT NULL THEN v.parsed_date END AS date,

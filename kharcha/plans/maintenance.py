@@ -168,19 +168,18 @@ def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame
 
 
 def ensure_bootstrap_accounts(change: Change, seeds: DataFrame, now, last_id: int | None = None) -> DataFrame:
-    """Insert configured start-up accounts whose exact name is missing."""
+    """Insert configured start-up accounts whose exact name is missing.
+
+    Unlike the request batches this step needs no skip list: a name inserted
+    by an earlier run now exists, so running it again inserts nothing.
+    Returns this run's outcomes.
+    """
     base_last = change.last_ids.get("users", 0) if last_id is None else last_id
-    outcomes, new_accounts = accounts.ensure_accounts(
-        change.read("users"), _unhandled(change, "bootstrap_accounts", seeds), now, base_last
-    )
-    logged = _log(change, "bootstrap_accounts", outcomes)
+    outcomes, new_accounts = accounts.ensure_accounts(change.read("users"), seeds, now, base_last)
+    logged = _log(change, "bootstrap_accounts", outcomes.withColumn("run", F.lit(change.base.number + 1)))
     change.append("users", new_accounts)
     _bump(change, "users", base_last, logged)
-    log = change.read(LOGS["bootstrap_accounts"])
-    # A seed handled in an earlier run reports the account its name maps to now.
-    return _outcomes_for(change, "bootstrap_accounts", seeds).select("request_id", "username", "status", "id").join(
-        log.select("request_id"), "request_id", "left_semi"
-    )
+    return logged.drop("run")
 
 
 # ---------------------------------------------------------------- legacy ledgers

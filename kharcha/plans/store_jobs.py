@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kharcha.operators import accounts, maintenance
+from kharcha.plans import cycles
 from kharcha.plans import maintenance as M
 from kharcha.plans import params as P
 from kharcha.session import scratch_path
@@ -147,3 +148,45 @@ def upgrade_ledger_schema(spark: SparkSession, root: str) -> DataFrame:
     change.replace("legacy_expenses", [store.write_segment("legacy_expenses", upgraded)])
     change.publish("upgrade ledger schema")
     return store.read("legacy_expenses").select("id", "date", "day", "description", "amount", "mode", "user_id", "expense_type")
+
+
+# ---------------------------------------------------------------- plans
+
+
+def init_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create missing tables in a store serving ``root``'s tables (both exist, so none is created)."""
+    return cycles.init_tables(open_store(spark, root, "init"))
+
+
+def prepare_store_at_start(spark: SparkSession, root: str, now=P.NOW, last_id: int | None = None) -> DataFrame:
+    store = open_store(spark, root, "startup")
+    return cycles.prepare_store_at_start(store, _requests(spark, root, "bootstrap_accounts"), now, last_id)
+
+
+def compact_ledger_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.compact_ledger(open_store(spark, root, "compact"))
+
+
+def refresh_dashboards(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
+    return cycles.refresh_dashboards(open_store(spark, root, "dashboards"), as_of).select(
+        "user_id", "total", "txn_count", "avg_per_txn", "month_total", "month_txn_count", "daily_avg", "all_time_total"
+    )
+
+
+def refresh_touched_months(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
+    """Store monthly totals, apply the expense and delete batches, then refresh only the touched months."""
+    store = open_store(spark, root, "touched")
+    cycles.store_monthly_totals(store)
+    change = M.Change(store)
+    appended = M.append_expense_requests(change, _requests(spark, root, "expense_requests"), as_of)
+    deleted = M.delete_expense_requests(change, _requests(spark, root, "delete_requests"))
+    change.publish("append and delete")
+    touched = cycles.touched_months(appended, deleted)
+    return cycles.refresh_touched_months(store, touched).select("user_id", "year", "month", "period", "amount")
+
+
+def apply_daily_changes(spark: SparkSession, root: str, as_of=P.AS_OF, now=P.NOW, admin: str = P.ADMIN) -> DataFrame:
+    store = open_store(spark, root, "daily")
+    kinds = ("bootstrap_accounts", "registration_requests", "expense_requests", "delete_requests", "user_delete_requests")
+    batches = {k: _requests(spark, root, k) for k in kinds}
+    return cycles.apply_daily_changes(store, batches, as_of, now, admin)
