@@ -173,6 +173,10 @@ class LedgerStore:
             return None
         return Version.from_json(self.files.read_text(f"{self._versions_dir()}/v{numbers[-1]:08d}.json"))
 
+    def ensure_started(self) -> Version:
+        """The current version, publishing an empty first version if there is none."""
+        return self.current() or self.publish(None, {}, {}, note="start")
+
     def require_current(self) -> Version:
         v = self.current()
         if v is None:
