@@ -19,7 +19,7 @@ from kharcha.operators import calendars, reports
 from kharcha.operators.audits import check_constraints
 from kharcha.operators.entries import distinct_entries
 from kharcha.plans import maintenance as M
-from kharcha.sources.store import MONTH_COLUMN, LedgerStore, Segment
+from kharcha.sources.store import MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment
 
 # ---------------------------------------------------------------- creation and start-up
 
@@ -68,7 +68,7 @@ def upgrade_stored_ledger(store: LedgerStore) -> bool:
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.EXPENSES.fields]
         )
         new_seg = store.write_segment("expenses", upgraded, by_month=True)
-        rewritten.append(Segment(new_seg.path, True, seg.skip_months, seg.skip_null_month))
+        rewritten.append(new_seg)
         changed = True
     if changed:
         store.publish(base, {"expenses": rewritten}, {}, note="upgrade ledger schema")
@@ -104,13 +104,23 @@ def prepare_store_at_start(store: LedgerStore, seeds: DataFrame, now, last_id: i
 def compact_ledger(store: LedgerStore) -> DataFrame:
     """Rewrite the ledger as one month-partitioned segment sorted by owner and date.
 
-    The rows are unchanged (copies, undated rows and orphans included); the
-    new version is published only after the rewrite is complete.  Returns the
-    rewritten table read back, with ``month_start``.
+    Tombstoned rows are folded in (the accounts table is rewritten too, since
+    owner tombstones hide accounts as well), and the tombstones are cleared.
+    Every remaining row is unchanged: copies, undated rows and orphans stay.
+    The new version is published only after both rewrites are complete.
+    Returns the rewritten ledger read back, with ``month_start``.
     """
     base = store.require_current()
     seg = store.write_segment("expenses", store.read("expenses", base), by_month=True)
-    store.publish(base, {"expenses": [seg]}, {}, note="compact ledger")
+    tables = {"expenses": [seg]}
+    counts = {}
+    for tomb_table, _ in TOMBSTONES["expenses"]:
+        if base.tables.get(tomb_table):
+            tables[tomb_table] = []
+            counts[tomb_table] = 0
+    if base.tables.get("owner_tombstones") and "users" in base.tables:
+        tables["users"] = [store.write_segment("users", store.read("users", base))]
+    store.publish(base, tables, {}, note="compact ledger", counts=counts)
     with_month = T.StructType(S.EXPENSES.fields + [T.StructField(MONTH_COLUMN, T.DateType(), True)])
     return store.spark.read.schema(with_month).parquet(seg.path)
 

@@ -12,8 +12,6 @@ or after publishing) never applies a request twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +40,7 @@ class Change:
         self.base = base if base is not None else store.require_current()
         self.tables = {t: list(segs) for t, segs in self.base.tables.items()}
         self.last_ids = dict(self.base.last_ids)
+        self.counts = dict(self.base.counts)
         self.touched: set[str] = set()
 
     @property
@@ -49,7 +48,7 @@ class Change:
         return self.store.spark
 
     def view(self) -> Version:
-        return Version(self.base.number, self.tables, self.last_ids)
+        return Version(self.base.number, self.tables, self.last_ids, counts=self.counts)
 
     def read(self, table: str, months: list | None = None) -> DataFrame | None:
         return self.store.read(table, self.view(), months)
@@ -64,11 +63,18 @@ class Change:
         self.tables[table] = segments
         self.touched.add(table)
 
+    def add_tombstones(self, table: str, keys: DataFrame) -> int:
+        """Record removed keys (one column) in tombstone ``table``; returns how many."""
+        seg = self.append(table, keys.toDF("key"))
+        added = self.spark.read.parquet(seg.path).count()
+        self.counts[table] = self.counts.get(table, 0) + added
+        return added
+
     def publish(self, note: str = "") -> Version | None:
         """Publish the change; nothing is published when no table changed."""
         if not self.touched and self.last_ids == self.base.last_ids:
             return None
-        return self.store.publish(self.base, self.tables, self.last_ids, note)
+        return self.store.publish(self.base, self.tables, self.last_ids, note, self.counts)
 
 
 # ---------------------------------------------------------------- helpers
@@ -102,21 +108,6 @@ def _bump(change: Change, table: str, base_last: int, logged: DataFrame, column:
     change.last_ids[table] = max(change.last_ids.get(table, 0), base_last, top or 0)
 
 
-def _touched_months(rows: DataFrame) -> list[dt.date | None]:
-    """Distinct calendar months of ``rows`` (at most one value per month of history)."""
-    return [r[0] for r in rows.select(F.trunc("date", "month")).distinct().collect()]
-
-
-def _rewrite_without(change: Change, gone: DataFrame, key: str) -> None:
-    """Remove ledger rows whose ``key`` is in ``gone`` by rewriting only the months they live in."""
-    ledger = change.read("expenses")
-    months = _touched_months(ledger.join(gone, key, "left_semi"))
-    if not months:
-        return
-    survivors = change.read("expenses", months=months).join(gone, key, "left_anti").select(*LEDGER_COLUMNS)
-    change.replace("expenses", change.store.rewrite_months(change.view(), survivors, months))
-
-
 # ---------------------------------------------------------------- steps
 
 
@@ -131,11 +122,10 @@ def append_expense_requests(change: Change, requests: DataFrame, as_of, last_id:
 
 
 def delete_expense_requests(change: Change, requests: DataFrame) -> DataFrame:
-    """Apply owner-checked deletes; only the months that lose rows are rewritten."""
+    """Apply owner-checked deletes by recording the removed ids as tombstones."""
     resolved = maintenance.resolve_deletes(change.read("expenses"), _unhandled(change, "delete_requests", requests))
     logged = _log(change, "delete_requests", resolved)
-    gone = logged.where(F.col("status") == "deleted").select("id")
-    _rewrite_without(change, gone, "id")
+    change.add_tombstones("expense_tombstones", logged.where(F.col("status") == "deleted").select("id"))
     return _outcomes_for(change, "delete_requests", requests)
 
 
@@ -152,18 +142,16 @@ def register_accounts(change: Change, requests: DataFrame, admin: str, now, last
 
 
 def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame:
-    """Remove named accounts and every ledger row they own, in one version."""
+    """Remove named accounts and every ledger row they own, in one version.
+
+    One owner tombstone hides both the account and all of its ledger rows.
+    """
     users = change.read("users")
     resolved = accounts.resolve_offboarding(
         users, change.read("expenses"), _unhandled(change, "user_delete_requests", requests), admin
     ).drop("username")
     logged = _log(change, "user_delete_requests", resolved)
-    gone = logged.where(F.col("status") == "deleted").select("user_id")
-    if gone.limit(1).count() == 0:
-        return _outcomes_for(change, "user_delete_requests", requests)
-    remaining = users.join(gone.withColumnRenamed("user_id", "id"), "id", "left_anti")
-    change.replace("users", [change.store.write_segment("users", remaining)])
-    _rewrite_without(change, gone, "user_id")
+    change.add_tombstones("owner_tombstones", logged.where(F.col("status") == "deleted").select("user_id"))
     return _outcomes_for(change, "user_delete_requests", requests)
 
 

@@ -4,8 +4,7 @@ Plain Parquet has no transactions, so changes are published as versions::
 
     root/data/<table>/<segment>/     Parquet written once by one job, never changed
     root/versions/v00000007.json     manifest: the segments of every table,
-                                     the months each segment no longer serves,
-                                     and the last ids ever issued
+                                     tombstone counts and the last ids issued
 
 A job writes its new segments first and then publishes a manifest.  The
 manifest is written under a temporary name and renamed into place, so
@@ -13,11 +12,16 @@ readers see either the old version or the complete new one, never a
 partial write; several tables change together in one version.  Old
 segments and manifests are never deleted by the store.
 
-The ledger is laid out by calendar month (``month_start``).  Appends add a
-segment.  Deletes rewrite only the months that lose rows: the survivors of
-those months go to a new segment and older segments stop serving those
-months, which Spark skips by partition pruning.  ``compact`` rewrites
-everything into one month-partitioned, sorted segment.
+The ledger is laid out by calendar month (``month_start``) and sorted by
+owner and date inside each month.  Appends add a segment.  Deletes are
+merge-on-read: they add the removed ids (or removed owners) to a tombstone
+table, and every read drops tombstoned rows with an anti-join.  The
+tombstone row count is kept in the manifest; while it is under
+``BROADCAST_TOMBSTONES`` the anti-join broadcasts the tombstones, so reading
+the ledger never shuffles it.  ``compact`` folds the tombstones into a fresh
+month-partitioned copy and clears them; run it before the tombstones outgrow
+the broadcast bound.  A delete therefore costs a write proportional to the
+requests, never a rewrite of the months it touches.
 
 Small metadata files go through the Hadoop FileSystem API of the session,
 so the same code runs on local disk, HDFS or an object store.
@@ -25,7 +29,6 @@ so the same code runs on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import re
 import uuid
@@ -39,6 +42,14 @@ from kharcha import schema as S
 from kharcha.sources.tables import read_declared
 
 DECLARED = {"users": S.USERS, "expenses": S.EXPENSES}
+
+# Tombstone tables (one ``key`` column) and the column of each table they remove.
+TOMBSTONES = {
+    "expenses": (("expense_tombstones", "id"), ("owner_tombstones", "user_id")),
+    "users": (("owner_tombstones", "id"),),
+}
+# Largest tombstone table (rows of 8-byte keys, about 32 MB) that reads broadcast.
+BROADCAST_TOMBSTONES = 4_000_000
 _VERSION = re.compile(r"^v(\d{8})\.json$")
 MONTH_COLUMN = "month_start"
 
@@ -101,20 +112,13 @@ class _Files:
 class Segment:
     path: str
     by_month: bool = False
-    skip_months: list[str] = field(default_factory=list)
-    skip_null_month: bool = False
 
     def to_json(self) -> dict:
-        return {
-            "path": self.path,
-            "by_month": self.by_month,
-            "skip_months": sorted(self.skip_months),
-            "skip_null_month": self.skip_null_month,
-        }
+        return {"path": self.path, "by_month": self.by_month}
 
     @staticmethod
     def from_json(d: dict) -> Segment:
-        return Segment(d["path"], d.get("by_month", False), list(d.get("skip_months", [])), d.get("skip_null_month", False))
+        return Segment(d["path"], d.get("by_month", False))
 
 
 @dataclass
@@ -123,6 +127,7 @@ class Version:
     tables: dict[str, list[Segment]]
     last_ids: dict[str, int]
     note: str = ""
+    counts: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -130,6 +135,7 @@ class Version:
                 "version": self.number,
                 "tables": {t: [s.to_json() for s in segs] for t, segs in self.tables.items()},
                 "last_ids": self.last_ids,
+                "counts": self.counts,
                 "note": self.note,
             },
             indent=1,
@@ -140,7 +146,13 @@ class Version:
     def from_json(text: str) -> Version:
         d = json.loads(text)
         tables = {t: [Segment.from_json(s) for s in segs] for t, segs in d["tables"].items()}
-        return Version(d["version"], tables, {k: int(v) for k, v in d["last_ids"].items()}, d.get("note", ""))
+        return Version(
+            d["version"],
+            tables,
+            {k: int(v) for k, v in d["last_ids"].items()},
+            d.get("note", ""),
+            {k: int(v) for k, v in d.get("counts", {}).items()},
+        )
 
 
 # ---------------------------------------------------------------- the store
@@ -183,14 +195,23 @@ class LedgerStore:
             raise FileNotFoundError(f"no published version under {self.root}")
         return v
 
-    def publish(self, base: Version | None, tables: dict[str, list[Segment]], last_ids: dict[str, int], note: str = "") -> Version:
+    def publish(
+        self,
+        base: Version | None,
+        tables: dict[str, list[Segment]],
+        last_ids: dict[str, int],
+        note: str = "",
+        counts: dict[str, int] | None = None,
+    ) -> Version:
         """Publish a new version on top of ``base`` (which must still be current)."""
         number = (base.number if base else 0) + 1
         merged_tables = dict(base.tables) if base else {}
         merged_tables.update(tables)
         merged_ids = dict(base.last_ids) if base else {}
         merged_ids.update(last_ids)
-        new = Version(number, merged_tables, merged_ids, note)
+        merged_counts = dict(base.counts) if base else {}
+        merged_counts.update(counts or {})
+        new = Version(number, merged_tables, merged_ids, note, merged_counts)
         pending = f"{self._versions_dir()}/_pending-{uuid.uuid4().hex}.json"
         self.files.write_text(pending, new.to_json())
         if not self.files.rename(pending, f"{self._versions_dir()}/v{number:08d}.json"):
@@ -233,15 +254,6 @@ class LedgerStore:
         else:
             df = self.spark.read.parquet(seg.path)
             month = None
-        if month is not None and (seg.skip_months or seg.skip_null_month):
-            keep = F.lit(True)
-            if seg.skip_months:
-                keep = ~month.isin([dt.date.fromisoformat(m) for m in seg.skip_months])
-            if seg.skip_null_month:
-                keep = keep & month.isNotNull()
-            else:
-                keep = keep | month.isNull()
-            df = df.where(keep)
         if month is not None and months is not None:
             wanted = [m for m in months if m is not None]
             only = month.isin(wanted) if wanted else F.lit(False)
@@ -269,31 +281,28 @@ class LedgerStore:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        return self._drop_tombstoned(table, out, version)
+
+    def _drop_tombstoned(self, table: str, df: DataFrame, version: Version) -> DataFrame:
+        columns = df.columns
+        for tomb_table, column in TOMBSTONES.get(table, ()):
+            segs = version.tables.get(tomb_table)
+            if not segs:
+                continue
+            keys = None
+            for seg in segs:
+                part = self.spark.read.parquet(seg.path)
+                keys = part if keys is None else keys.unionByName(part)
+            keys = keys.select(F.col("key").alias(column))
+            if version.counts.get(tomb_table, BROADCAST_TOMBSTONES + 1) <= BROADCAST_TOMBSTONES:
+                keys = F.broadcast(keys)
+            df = df.join(keys, column, "left_anti")
+        return df.select(*columns)
 
     def has_table(self, table: str, version: Version | None = None) -> bool:
         version = version or self.current()
         return version is not None and table in version.tables
 
-    # -- ledger rewrites
-
-    def rewrite_months(self, version: Version, survivors: DataFrame, months: list[dt.date | None]) -> list[Segment]:
-        """Segments of the ledger after replacing ``months`` with ``survivors``.
-
-        ``survivors`` must hold exactly the rows of those months that remain.
-        Older segments stop serving the months; the survivors form a new one.
-        """
-        iso = sorted({m.isoformat() for m in months if m is not None})
-        null_month = any(m is None for m in months)
-        kept = []
-        for seg in version.tables.get("expenses", []):
-            kept.append(
-                Segment(seg.path, seg.by_month, sorted(set(seg.skip_months) | set(iso)), seg.skip_null_month or null_month)
-            )
-        kept.append(self.write_segment("expenses", survivors, by_month=True))
-        return kept
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _Files(spark).exists(path)
 
