@@ -22,12 +22,12 @@ from kharcha.operators.entries import distinct_entries
 from kharcha.schema import TOTAL
 
 
-def month_day_totals(ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def month_day_totals(ledger: DataFrame, start: dt.date, end: dt.date, distinct: bool = False) -> DataFrame:
     """Per owner and month in ``[start, end)``: ``days`` (map day -> total),
     ``month_total`` and ``month_txn_count``.  Only owners with an entry dated
     in the month appear."""
     daily = (
-        distinct_entries(ledger.where(in_range(F.col("date"), start, end)), ["user_id", "date", "amount"])
+        distinct_entries(ledger.where(in_range(F.col("date"), start, end)), ["user_id", "date", "amount"], distinct)
         .groupBy(
             "user_id",
             F.trunc("date", "month").alias("month_start"),
@@ -49,7 +49,7 @@ def _day_amount(days: Column, day: Column) -> Column:
 # ---------------------------------------------------------------- bar series
 
 
-def daily_spend(ledger: DataFrame, as_of) -> DataFrame:
+def daily_spend(ledger: DataFrame, as_of, distinct: bool = False) -> DataFrame:
     """Month-to-date daily series: one row per owner and day 1..day(as_of).
 
     Owners count when they have an entry anywhere in the month, even only
@@ -59,7 +59,7 @@ def daily_spend(ledger: DataFrame, as_of) -> DataFrame:
     as_of = as_date(as_of)
     first, nxt = month_bounds(as_of.year, as_of.month)
     return (
-        month_day_totals(ledger, first, nxt)
+        month_day_totals(ledger, first, nxt, distinct)
         .select("user_id", "days", F.explode(F.sequence(F.lit(1), F.lit(as_of.day))).alias("day_of_month"))
         .select("user_id", "day_of_month", _day_amount(F.col("days"), F.col("day_of_month")).alias("amount"))
     )
@@ -200,10 +200,10 @@ def _week_rows(per_month: DataFrame) -> DataFrame:
     )
 
 
-def calendar_grid(ledger: DataFrame, year: int, month: int) -> DataFrame:
+def calendar_grid(ledger: DataFrame, year: int, month: int, distinct: bool = False) -> DataFrame:
     """The heatmap matrix of one month: one row per owner and calendar week."""
     first, nxt = month_bounds(year, month)
-    return _week_rows(month_day_totals(ledger, first, nxt)).drop("month_start")
+    return _week_rows(month_day_totals(ledger, first, nxt, distinct)).drop("month_start")
 
 
 def calendar_year(ledger: DataFrame, year: int) -> DataFrame:

@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame
 from kharcha.schema import LEDGER_COLUMNS
 
 
-def distinct_entries(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ledger id, projected to ``columns`` (``id`` is always kept)."""
+def distinct_entries(ledger: DataFrame, columns: Sequence[str] | None = None, distinct: bool = False) -> DataFrame:
+    """One row per ledger id, projected to ``columns`` (``id`` is always kept).
+
+    ``distinct=True`` states that ``ledger`` already holds one row per id
+    (for example the checkpointed output of this function), and skips the
+    de-duplication shuffle.
+    """
     cols = list(columns) if columns else list(LEDGER_COLUMNS)
     if "id" not in cols:
         cols = ["id", *cols]
-    return ledger.select(*cols).dropDuplicates(["id"])
+    projected = ledger.select(*cols)
+    return projected if distinct else projected.dropDuplicates(["id"])

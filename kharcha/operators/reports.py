@@ -127,7 +127,7 @@ def _month_flags(as_of: dt.date) -> tuple[Column, float]:
     return in_range(F.col("date"), first, nxt), float(as_of.day)
 
 
-def headline_figures(ledger: DataFrame, as_of) -> DataFrame:
+def headline_figures(ledger: DataFrame, as_of, distinct: bool = False) -> DataFrame:
     """All-time and current-month figures of every owner in one aggregation.
 
     The month is the whole calendar month of ``as_of``: entries dated later
@@ -137,7 +137,7 @@ def headline_figures(ledger: DataFrame, as_of) -> DataFrame:
     as_of = as_date(as_of)
     in_m, day = _month_flags(as_of)
     return (
-        distinct_entries(ledger, ["user_id", "date", "amount"])
+        distinct_entries(ledger, ["user_id", "date", "amount"], distinct)
         .groupBy("user_id")
         .agg(
             money_sum(F.col("amount")).alias("total"),
@@ -242,10 +242,10 @@ GROUP BY user_id
 """
 
 
-def _monthly(ledger: DataFrame) -> DataFrame:
+def _monthly(ledger: DataFrame, distinct: bool = False) -> DataFrame:
     """Per owner and calendar month: total and entry count (dated entries only)."""
     return (
-        distinct_entries(ledger.where(F.col("date").isNotNull()), ["user_id", "date", "amount"])
+        distinct_entries(ledger.where(F.col("date").isNotNull()), ["user_id", "date", "amount"], distinct)
         .groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(money_sum(F.col("amount")).alias("amount"), F.count(F.lit(1)).alias("txn_count"))
     )
@@ -297,7 +297,7 @@ ORDER BY user_id, year, month
 """
 
 
-def monthly_trend(ledger: DataFrame) -> DataFrame:
+def monthly_trend(ledger: DataFrame, distinct: bool = False) -> DataFrame:
     """``monthly_totals`` for owners with at least two months of entries.
 
     The window runs over the already-aggregated monthly rows (at most one
@@ -305,7 +305,7 @@ def monthly_trend(ledger: DataFrame) -> DataFrame:
     """
     per_user = Window.partitionBy("user_id")
     return (
-        _monthly(ledger)
+        _monthly(ledger, distinct)
         .withColumn("n_months", F.count(F.lit(1)).over(per_user))
         .where(F.col("n_months") >= 2)
         .select(
@@ -442,7 +442,7 @@ GROUP BY user_id, mode
 """
 
 
-def share_of_total(ledger: DataFrame, by: str) -> DataFrame:
+def share_of_total(ledger: DataFrame, by: str, distinct: bool = False) -> DataFrame:
     """Each slice's share of an owner's pie, and the grand total at its centre.
 
     ``grand_total`` covers every entry, the NULL group included; ``share``
@@ -452,7 +452,7 @@ def share_of_total(ledger: DataFrame, by: str) -> DataFrame:
     """
     per_user = Window.partitionBy("user_id")
     return (
-        distinct_entries(ledger, ["user_id", by, "amount"])
+        distinct_entries(ledger, ["user_id", by, "amount"], distinct)
         .groupBy("user_id", by)
         .agg(money_sum(F.col("amount")).alias("amount"))
         .withColumn("grand_total", F.sum("amount").over(per_user).cast(TOTAL))
@@ -479,12 +479,12 @@ WHERE g.{by} IS NOT NULL
 """
 
 
-def category_share(ledger: DataFrame) -> DataFrame:
-    return share_of_total(ledger, "expense_type")
+def category_share(ledger: DataFrame, distinct: bool = False) -> DataFrame:
+    return share_of_total(ledger, "expense_type", distinct)
 
 
-def mode_share(ledger: DataFrame) -> DataFrame:
-    return share_of_total(ledger, "mode")
+def mode_share(ledger: DataFrame, distinct: bool = False) -> DataFrame:
+    return share_of_total(ledger, "mode", distinct)
 
 
 CATEGORY_SHARE_SQL = _share_sql("expense_type")

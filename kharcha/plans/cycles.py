@@ -141,21 +141,21 @@ def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
     """Recompute every owner's dashboard tables from one ledger version.
 
     The ledger of the pinned version is reduced to distinct entries once and
-    checkpointed; the checkpoint keeps its hash partitioning by ``id``, so the
-    six reports built from it need no second de-duplication shuffle.  All six
-    tables are published together in one new version.  Returns the headline
-    table read back.
+    checkpointed to the shared checkpoint folder; the six reports are built
+    from that checkpoint with ``distinct=True``, so the ledger is read and
+    de-duplicated once instead of six times.  All six tables are published
+    together in one new version.  Returns the headline table read back.
     """
     as_of = as_date(as_of)
     base = store.require_current()
     entries = distinct_entries(store.read("expenses", base)).checkpoint(eager=True)
     built = {
-        "dashboard_headline": reports.headline_figures(entries, as_of),
-        "dashboard_daily_spend": calendars.daily_spend(entries, as_of),
-        "dashboard_category_share": reports.category_share(entries),
-        "dashboard_mode_share": reports.mode_share(entries),
-        "dashboard_calendar_grid": calendars.calendar_grid(entries, as_of.year, as_of.month),
-        "dashboard_monthly_trend": reports.monthly_trend(entries),
+        "dashboard_headline": reports.headline_figures(entries, as_of, distinct=True),
+        "dashboard_daily_spend": calendars.daily_spend(entries, as_of, distinct=True),
+        "dashboard_category_share": reports.category_share(entries, distinct=True),
+        "dashboard_mode_share": reports.mode_share(entries, distinct=True),
+        "dashboard_calendar_grid": calendars.calendar_grid(entries, as_of.year, as_of.month, distinct=True),
+        "dashboard_monthly_trend": reports.monthly_trend(entries, distinct=True),
     }
     segments = {name: [store.write_segment(name, df)] for name, df in built.items()}
     store.publish(base, segments, {}, note=f"dashboards as of {as_of.isoformat()} from version {base.number}")
