@@ -237,7 +237,7 @@ def directory_with_spend(users: DataFrame, ledger: DataFrame, admin: str) -> Dat
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 
 def _sql_text(value: str) -> str:

@@ -38,21 +38,29 @@ def _duplicates_beyond_first(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_constraints(users: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Breach counts of the eight declared rules; every rule always has a row."""
+    """Breach counts of the eight declared rules; every rule always has a row.
+
+    The ledger is read twice, one column each time: grouped by ``id`` for
+    duplicate keys, and grouped by ``user_id`` for both the NULL-owner and
+    the orphan counts, so the join against accounts sees one row per owner
+    rather than one per entry.
+    """
     simple_users = users.agg(
         F.count_if(F.col("id").isNull()).alias("users_id_null"),
         F.count_if(F.col("username").isNull()).alias("users_username_null"),
         F.count_if(F.col("password_hash").isNull()).alias("users_password_hash_null"),
     )
-    simple_ledger = ledger.agg(F.count_if(F.col("user_id").isNull()).alias("expenses_user_id_null"))
-    # Orphans: ledger rows are first reduced to one row per owner with its row
-    # count, so the anti-join against accounts sees owners, not entries.
-    orphan = (
-        ledger.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+    account_ids = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
+    owners = (
+        ledger.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(users.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()), "user_id", "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("v"))
+        .join(account_ids, "user_id", "left")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("n"))), F.lit(0)).alias("expenses_user_id_null"),
+            F.coalesce(
+                F.sum(F.when(F.col("user_id").isNotNull() & F.col("_known").isNull(), F.col("n"))), F.lit(0)
+            ).alias("expenses_user_id_orphan"),
+        )
     )
     parts = [
         _rule_rows(simple_users, ["users_id_null", "users_username_null", "users_password_hash_null"]),
@@ -63,8 +71,7 @@ def check_constraints(users: DataFrame, ledger: DataFrame) -> DataFrame:
         _duplicates_beyond_first(ledger, "id").select(
             F.lit("expenses_id_duplicate").alias("rule"), F.col("v").alias("violations")
         ),
-        _rule_rows(simple_ledger, ["expenses_user_id_null"]),
-        orphan.select(F.lit("expenses_user_id_orphan").alias("rule"), F.col("v").alias("violations")),
+        _rule_rows(owners, ["expenses_user_id_null", "expenses_user_id_orphan"]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -130,28 +130,31 @@ def resolve_deletes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     goes.  Returns ``request_id, id, user_id, status, owner, removed_rows,
     entry_date`` (the removed entry's date, which names the month it leaves).
 
-    Only ledger rows whose id is requested take part: the ledger is
-    semi-joined with the requested ids before it is grouped, and the earliest
-    matching request per id comes from a ``min`` aggregation, so a repeated id
-    never gathers its requests in one task.
+    The ledger is read once: its rows whose id is requested are reduced to
+    one summary row per id (owner, stored rows, date; copies of an id share
+    their values) and checkpointed, since both the matching and the
+    earliest-request step read it.  The earliest matching request per id
+    comes from a ``min`` aggregation, so a much-repeated id never gathers its
+    requests in one task.
     """
-    keyed = requests.where(F.col("id").isNotNull() & F.col("user_id").isNotNull())
+    checkpoint_root(requests.sparkSession)
     wanted = requests.where(F.col("id").isNotNull()).select("id").distinct()
-    stored = (
+    per_id = (
         ledger.select("id", "user_id", "date")
         .join(wanted, "id", "left_semi")
-        .groupBy("id", "user_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min("date").alias("_date"))
-    )
-    per_id = stored.groupBy("id").agg(
-        F.min("user_id").alias("owner"), F.sum("_rows").alias("_id_rows"), F.min("_date").alias("_date")
-    )
-    first = (
-        keyed.join(stored.select("id", "user_id"), ["id", "user_id"], "left_semi")
         .groupBy("id")
-        .agg(F.min("request_id").alias("_winner"))
+        .agg(
+            F.min("user_id").alias("owner"),
+            F.count(F.lit(1)).alias("_id_rows"),
+            F.min("date").alias("_date"),
+        )
+        .checkpoint(eager=True)
+    )
+    matched = requests.join(per_id, "id", "left").withColumn(
+        "_match", F.coalesce(F.col("user_id") == F.col("owner"), F.lit(False))
     )
-    resolved = requests.join(per_id, "id", "left").join(first, "id", "left")
+    first = matched.where("_match").groupBy("id").agg(F.min("request_id").alias("_winner"))
+    resolved = matched.join(first, "id", "left")
     deleted = F.coalesce(F.col("request_id") == F.col("_winner"), F.lit(False))
     return resolved.select(
         "request_id",
@@ -170,7 +173,7 @@ def apply_deletes(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
     return ledger.join(gone, "id", "left_anti").select(*LEDGER_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 
 def _category_list_sql() -> str:

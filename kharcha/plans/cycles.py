@@ -275,7 +275,7 @@ def apply_daily_changes(
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 INIT_LEDGER_TABLES_SQL = """
 SELECT 'users' AS "table", FALSE AS created, CAST(COUNT(*) AS BIGINT) AS rows FROM users

@@ -39,6 +39,6 @@ DEFAULTS = {
 
 
 def render_sql(template: str, **overrides) -> str:
-    """Fill ``${name}`` placeholders of a reference SQL text."""
+    """Fill ``${name}`` placeholders of an equivalent-SQL text."""
     values = {**DEFAULTS, **overrides}
     return Template(template).substitute(values)
