@@ -2,6 +2,7 @@
 
 from kharcha.functions.dates import (
     as_date,
+    date_parts,
     in_month,
     in_range,
     joined_label,
@@ -17,6 +18,7 @@ __all__ = [
     "WHITESPACE",
     "amount_from_double",
     "as_date",
+    "date_parts",
     "cell_label",
     "credential_digest",
     "in_month",

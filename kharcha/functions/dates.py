@@ -28,6 +28,11 @@ def parse_iso_date(col: Column) -> Column:
     return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
+def date_parts(col: Column) -> dict[str, Column]:
+    """Calendar fields of a date: ``year``, ``month`` and ``day_of_month``."""
+    return {"year": F.year(col), "month": F.month(col), "day_of_month": F.dayofmonth(col)}
+
+
 def as_date(value) -> dt.date:
     """Accept a ``date`` or ISO text for a date parameter."""
     if isinstance(value, dt.datetime):

@@ -163,6 +163,13 @@ def apply_offboarding(users: DataFrame, ledger: DataFrame, resolved: DataFrame)
     return new_users, new_ledger
 
 
+def delete_users(
+    users: DataFrame, ledger: DataFrame, requests: DataFrame, admin: str
+) -> tuple[DataFrame, DataFrame]:
+    """Users and ledger after account-removal ``requests`` (DataFrame form)."""
+    return apply_offboarding(users, ledger, resolve_offboarding(users, ledger, requests, admin))
+
+
 # ---------------------------------------------------------------- start-up accounts
 
 

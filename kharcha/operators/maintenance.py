@@ -119,6 +119,17 @@ def accept_expenses(requests: DataFrame, as_of, last_id: int) -> tuple[DataFrame
     return outcomes, new_rows.select(*LEDGER_COLUMNS)
 
 
+def append_expenses(ledger: DataFrame, requests: DataFrame, as_of, last_id: int) -> DataFrame:
+    """The ledger with the accepted forms of ``requests`` appended (DataFrame form).
+
+    To persist an append, use the store step
+    :func:`kharcha.plans.maintenance.append_expense_requests`, which writes only
+    the new rows.
+    """
+    _, new_rows = accept_expenses(requests, as_of, last_id)
+    return ledger.select(*LEDGER_COLUMNS).unionByName(new_rows)
+
+
 # ---------------------------------------------------------------- deletes
 
 
@@ -173,6 +184,11 @@ def apply_deletes(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
     return ledger.join(gone, "id", "left_anti").select(*LEDGER_COLUMNS)
 
 
+def delete_expenses(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ledger after owner-checked delete ``requests`` (DataFrame form)."""
+    return apply_deletes(ledger, resolve_deletes(ledger, requests))
+
+
 # ---------------------------------------------------------------- equivalent SQL
 
 

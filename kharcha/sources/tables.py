@@ -58,6 +58,11 @@ def load_ledger(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, S.EXPENSES)
 
 
+def scan_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger as typed rows ready for every report (same as :func:`load_ledger`)."""
+    return load_ledger(spark, path)
+
+
 def load_users(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, S.USERS)
 

@@ -238,3 +238,17 @@ def test_unpublished_change_is_invisible(spark, store):
     assert store.read("expenses").count() == len(fx.EXPENSE_ROWS)  # nothing published yet
     change.publish()
     assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) + 1
+
+
+def test_dataframe_forms_of_append_and_deletes(spark):
+    ledger, users = fx.ledger(spark), fx.users(spark)
+    reqs = expense_requests(spark, [(1, 3, "2024-03-09", fx.PETS, None, 3.0, "Online")])
+    grown = maintenance.append_expenses(ledger, reqs, fx.AS_OF, fx.LAST_ENTRY_ID)
+    assert grown.count() == len(fx.EXPENSE_ROWS) + 1
+    assert grown.where("id = 13").first().day == "Saturday"
+    dels = spark.createDataFrame([(1, 4, 2), (2, 4, 2)], S.DELETE_REQUESTS)
+    assert maintenance.delete_expenses(ledger, dels).count() == len(fx.EXPENSE_ROWS) - 1
+    offs = spark.createDataFrame([(1, "ravi")], S.USER_DELETE_REQUESTS)
+    new_users, new_ledger = accounts.delete_users(users, ledger, offs, fx.ADMIN)
+    assert sorted(r.id for r in new_users.collect()) == [1, 2, 4, 5]
+    assert 7 not in {r.id for r in new_ledger.collect()}
