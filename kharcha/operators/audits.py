@@ -166,20 +166,32 @@ GROUP BY expense_type
 def duplicate_entry_ids(ledger: DataFrame) -> DataFrame:
     """Ids stored on more than one row, and whether all copies agree.
 
-    One aggregation keyed by id: per column it keeps min, max and the
-    non-NULL count, which decide NULL-safe equality of all copies without a
-    distinct aggregate.
+    Each row is reduced to ``id`` plus two independent fingerprints of all
+    its other columns (64-bit xxHash and 32-bit Murmur3, each fed a NULL flag
+    per column so NULLs in different columns cannot alias), and one
+    aggregation keyed by id keeps the row count and the smallest and largest
+    fingerprints.  Copies agree when both fingerprints are constant, so the
+    shuffle carries about 20 bytes per row instead of whole rows.  Rows that
+    differ are always reported as such; two different rows could only pass
+    as equal through a simultaneous 64-bit and 32-bit hash collision.
     """
     cols = [c for c in LEDGER_COLUMNS if c != "id"]
-    aggs = [F.count(F.lit(1)).alias("copies")]
+    parts = []
     for c in cols:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"), F.count(c).alias(f"{c}__n")]
-    grouped = ledger.groupBy("id").agg(*aggs).where(F.col("copies") > 1)
-    same = F.lit(True)
-    for c in cols:
-        n = F.col(f"{c}__n")
-        same = same & (((n == 0) | (n == F.col("copies"))) & F.col(f"{c}__min").eqNullSafe(F.col(f"{c}__max")))
-    return grouped.select("id", "copies", same.alias("identical"))
+        parts += [F.col(c), F.col(c).isNull()]
+    prints = ledger.select("id", F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2"))
+    return (
+        prints.groupBy("id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("_h1").alias("_lo1"),
+            F.max("_h1").alias("_hi1"),
+            F.min("_h2").alias("_lo2"),
+            F.max("_h2").alias("_hi2"),
+        )
+        .where(F.col("copies") > 1)
+        .select("id", "copies", ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("identical"))
+    )
 
 
 DUPLICATE_ENTRY_IDS_SQL = """

@@ -172,3 +172,23 @@ def test_labels(ledger):
         "March 2024",
         "March",
     )
+
+
+def test_duplicate_ids_tell_identical_copies_from_conflicts(spark):
+    import datetime as dt
+
+    from kharcha import schema as S
+
+    d = dt.date(2024, 3, 1)
+    rows = list(fx.EXPENSE_ROWS) + [
+        fx.EXPENSE_ROWS[2],  # an exact copy of entry 3
+        (20, 2, d, "Friday", fx.PETS, None, D("1.00"), "Cash"),
+        (20, 2, d, "Friday", fx.PETS, "", D("1.00"), "Cash"),  # '' is not NULL
+        (21, 2, d, "Friday", None, "Cash", D("1.00"), None),
+        (21, 2, d, "Friday", "Cash", None, D("1.00"), None),  # NULLs in other places
+        (22, 2, None, None, None, None, None, None),
+        (22, 2, None, None, None, None, None, None),
+    ]
+    ledger = spark.createDataFrame(rows, S.EXPENSES)
+    got = {r.id: (r.copies, r.identical) for r in audits.duplicate_entry_ids(ledger).collect()}
+    assert got == {3: (2, True), 20: (2, False), 21: (2, False), 22: (2, True)}
