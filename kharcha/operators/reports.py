@@ -30,11 +30,32 @@ def for_user(ledger: DataFrame, user_id: int) -> DataFrame:
     return ledger.where(F.col("user_id") == F.lit(user_id))
 
 
+def _listing(ledger: DataFrame, keys: list[str], order: list, columns: list[str]) -> DataFrame:
+    """Distinct entries in ``order`` with one shuffle.
+
+    Copies of an entry are identical rows, so ``distinct`` over the listed
+    columns (plus the sort ``keys``, which end with ``id``) equals keeping
+    one row per id.  The rows are range-partitioned once on the sort order
+    (sampled bounds split even a very large account across partitions);
+    that partitioning already clusters the distinct keys and orders the
+    output, so the hash aggregation and the final sort run inside each
+    partition.
+    """
+    wanted = list(dict.fromkeys([*keys, *columns]))
+    return (
+        ledger.select(*wanted)
+        .repartitionByRange(*order)
+        .distinct()
+        .sortWithinPartitions(*order)
+        .select(*columns)
+    )
+
+
 def transaction_history(ledger: DataFrame) -> DataFrame:
     """Every entry once, per owner newest date first (NULL dates last), ties by id descending."""
-    return distinct_entries(ledger).orderBy(
-        F.col("user_id").asc(), F.col("date").desc_nulls_last(), F.col("id").desc()
-    ).select("user_id", "id", "date", "day", "expense_type", "description", "amount", "mode")
+    order = [F.col("user_id").asc(), F.col("date").desc_nulls_last(), F.col("id").desc()]
+    keys = ["user_id", "date", "id"]
+    return _listing(ledger, keys, order, ["user_id", "id", "date", "day", "expense_type", "description", "amount", "mode"])
 
 
 TRANSACTION_HISTORY_SQL = """
@@ -46,10 +67,9 @@ ORDER BY user_id, date DESC NULLS LAST, id DESC
 
 def user_ledger(ledger: DataFrame, user_id: int) -> DataFrame:
     """One owner's history as the signed-in listing shows it."""
-    return (
-        distinct_entries(for_user(ledger, user_id))
-        .orderBy(F.col("date").desc_nulls_last(), F.col("id").desc())
-        .select("id", "date", "day", "expense_type", "description", "amount", "mode")
+    order = [F.col("date").desc_nulls_last(), F.col("id").desc()]
+    return _listing(
+        for_user(ledger, user_id), ["date", "id"], order, ["id", "date", "day", "expense_type", "description", "amount", "mode"]
     )
 
 
@@ -66,10 +86,12 @@ def month_transactions(ledger: DataFrame, year: int, month: int) -> DataFrame:
     The month test is a date range, so it reaches the Parquet scan as pushed
     filters; testing ``year(date)`` and ``month(date)`` would not.
     """
-    return (
-        distinct_entries(ledger.where(in_month(F.col("date"), year, month)))
-        .orderBy(F.col("user_id").asc(), F.col("date").desc(), F.col("id").desc())
-        .select("user_id", "date", "day", "expense_type", "description", "amount", "mode")
+    order = [F.col("user_id").asc(), F.col("date").desc(), F.col("id").desc()]
+    return _listing(
+        ledger.where(in_month(F.col("date"), year, month)),
+        ["user_id", "date", "id"],
+        order,
+        ["user_id", "date", "day", "expense_type", "description", "amount", "mode"],
     )
 
 
