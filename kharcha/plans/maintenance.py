@@ -80,22 +80,51 @@ class Change:
 # ---------------------------------------------------------------- helpers
 
 
-def _unhandled(change: Change, kind: str, requests: DataFrame) -> DataFrame:
+def request_range(requests: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest and largest ``request_id`` of a batch (one small aggregation)."""
+    row = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    return row[0], row[1]
+
+
+def _log_slice(change: Change, kind: str, lo: int | None, hi: int | None) -> DataFrame | None:
+    """Logged outcomes with ``request_id`` in ``[lo, hi]``.
+
+    The range filter reaches the Parquet scan, so log files of other batches
+    are skipped by their statistics and the log's growth does not slow a run.
+    """
     log = change.read(LOGS[kind])
-    if log is None:
+    if log is None or lo is None:
+        return None
+    return log.where(F.col("request_id").between(lo, hi))
+
+
+def unhandled_requests(change: Change, kind: str, requests: DataFrame, rng: tuple) -> DataFrame:
+    """The requests of a batch whose ``request_id`` is not yet in the log."""
+    done = _log_slice(change, kind, *rng)
+    if done is None:
         return requests
-    return requests.join(log.select("request_id"), "request_id", "left_anti")
+    return requests.join(done.select("request_id"), "request_id", "left_anti")
 
 
-def _log(change: Change, kind: str, outcomes: DataFrame) -> DataFrame:
+def _log(change: Change, kind: str, outcomes: DataFrame, rng: tuple) -> DataFrame:
     """Write this run's outcomes to the log and return them, read back."""
     seg = change.append(LOGS[kind], outcomes)
+    if rng[1] is not None:
+        key = handled_key(kind)
+        change.last_ids[key] = max(change.last_ids.get(key, rng[1]), rng[1])
     return change.spark.read.parquet(seg.path)
 
 
-def _outcomes_for(change: Change, kind: str, requests: DataFrame) -> DataFrame:
+def _outcomes_for(change: Change, kind: str, requests: DataFrame, rng: tuple) -> DataFrame:
     """Logged outcomes of every request in ``requests`` (this run's and earlier runs')."""
-    return change.read(LOGS[kind]).join(requests.select("request_id"), "request_id", "left_semi")
+    if rng[0] is None:
+        return change.read(LOGS[kind]).where(F.lit(False))
+    return _log_slice(change, kind, *rng).join(requests.select("request_id"), "request_id", "left_semi")
+
+
+def handled_key(kind: str) -> str:
+    """Manifest key of the largest request id handled for request kind ``kind``."""
+    return f"handled:{kind}"
 
 
 def _max_id(df: DataFrame, column: str = "id") -> int | None:
@@ -114,31 +143,34 @@ def _bump(change: Change, table: str, base_last: int, logged: DataFrame, column:
 def append_expense_requests(change: Change, requests: DataFrame, as_of, last_id: int | None = None) -> DataFrame:
     """Validate expense forms, number the accepted ones and append them to the ledger."""
     base_last = change.last_ids.get("expenses", 0) if last_id is None else last_id
-    outcomes, rows = maintenance.accept_expenses(_unhandled(change, "expense_requests", requests), as_of, base_last)
-    logged = _log(change, "expense_requests", outcomes)
+    rng = request_range(requests)
+    outcomes, rows = maintenance.accept_expenses(unhandled_requests(change, "expense_requests", requests, rng), as_of, base_last)
+    logged = _log(change, "expense_requests", outcomes, rng)
     change.append("expenses", rows, by_month=True)
     _bump(change, "expenses", base_last, logged)
-    return _outcomes_for(change, "expense_requests", requests)
+    return _outcomes_for(change, "expense_requests", requests, rng)
 
 
 def delete_expense_requests(change: Change, requests: DataFrame) -> DataFrame:
     """Apply owner-checked deletes by recording the removed ids as tombstones."""
-    resolved = maintenance.resolve_deletes(change.read("expenses"), _unhandled(change, "delete_requests", requests))
-    logged = _log(change, "delete_requests", resolved)
+    rng = request_range(requests)
+    resolved = maintenance.resolve_deletes(change.read("expenses"), unhandled_requests(change, "delete_requests", requests, rng))
+    logged = _log(change, "delete_requests", resolved, rng)
     change.add_tombstones("expense_tombstones", logged.where(F.col("status") == "deleted").select("id"))
-    return _outcomes_for(change, "delete_requests", requests)
+    return _outcomes_for(change, "delete_requests", requests, rng)
 
 
 def register_accounts(change: Change, requests: DataFrame, admin: str, now, last_id: int | None = None) -> DataFrame:
     """Create accounts for valid sign-ups; plain passwords are never written."""
     base_last = change.last_ids.get("users", 0) if last_id is None else last_id
+    rng = request_range(requests)
     outcomes, new_accounts = accounts.register_users(
-        change.read("users"), _unhandled(change, "registration_requests", requests), admin, now, base_last
+        change.read("users"), unhandled_requests(change, "registration_requests", requests, rng), admin, now, base_last
     )
-    logged = _log(change, "registration_requests", outcomes)
+    logged = _log(change, "registration_requests", outcomes, rng)
     change.append("users", new_accounts)
     _bump(change, "users", base_last, logged)
-    return _outcomes_for(change, "registration_requests", requests)
+    return _outcomes_for(change, "registration_requests", requests, rng)
 
 
 def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame:
@@ -147,12 +179,13 @@ def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame
     One owner tombstone hides both the account and all of its ledger rows.
     """
     users = change.read("users")
+    rng = request_range(requests)
     resolved = accounts.resolve_offboarding(
-        users, change.read("expenses"), _unhandled(change, "user_delete_requests", requests), admin
+        users, change.read("expenses"), unhandled_requests(change, "user_delete_requests", requests, rng), admin
     ).drop("username")
-    logged = _log(change, "user_delete_requests", resolved)
+    logged = _log(change, "user_delete_requests", resolved, rng)
     change.add_tombstones("owner_tombstones", logged.where(F.col("status") == "deleted").select("user_id"))
-    return _outcomes_for(change, "user_delete_requests", requests)
+    return _outcomes_for(change, "user_delete_requests", requests, rng)
 
 
 def ensure_bootstrap_accounts(change: Change, seeds: DataFrame, now, last_id: int | None = None) -> DataFrame:
@@ -164,7 +197,7 @@ def ensure_bootstrap_accounts(change: Change, seeds: DataFrame, now, last_id: in
     """
     base_last = change.last_ids.get("users", 0) if last_id is None else last_id
     outcomes, new_accounts = accounts.ensure_accounts(change.read("users"), seeds, now, base_last)
-    logged = _log(change, "bootstrap_accounts", outcomes.withColumn("run", F.lit(change.base.number + 1)))
+    logged = _log(change, "bootstrap_accounts", outcomes.withColumn("run", F.lit(change.base.number + 1)), (None, None))
     change.append("users", new_accounts)
     _bump(change, "users", base_last, logged)
     return logged.drop("run")
@@ -216,13 +249,13 @@ def migrate_legacy(legacy: DataFrame) -> DataFrame:
 def migrate_legacy_ledger(change: Change, legacy: DataFrame) -> DataFrame:
     """Move a legacy export into the ledger; rows with bad dates or amounts are
     stored too and listed in the migration report (the log's non-ok rows)."""
-    migrated = migrate_legacy(legacy)
-    log = change.read(LOGS["legacy_expenses"])
-    todo = migrated if log is None else migrated.join(log.select(F.col("request_id").alias("id")), "id", "left_anti")
-    logged = _log(change, "legacy_expenses", todo.withColumn("request_id", F.col("id")))
+    migrated = migrate_legacy(legacy).withColumn("request_id", F.col("id"))
+    rng = request_range(migrated)
+    todo = unhandled_requests(change, "legacy_expenses", migrated, rng)
+    logged = _log(change, "legacy_expenses", todo, rng)
     change.append("expenses", logged.select(*LEDGER_COLUMNS), by_month=True)
     _bump(change, "expenses", 0, logged)
-    return change.read(LOGS["legacy_expenses"]).join(migrated.select("id"), "id", "left_semi").drop("request_id")
+    return _outcomes_for(change, "legacy_expenses", migrated, rng).drop("request_id")
 
 
 # ---------------------------------------------------------------- checks

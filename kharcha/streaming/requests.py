@@ -26,13 +26,21 @@ class OutOfOrderBatch(RuntimeError):
 
 
 def _check_order(change: M.Change, kind: str, batch: DataFrame) -> None:
-    log = change.read(M.LOGS[kind])
-    if log is None:
+    """Refuse a micro-batch holding an unhandled request older than one already applied.
+
+    The largest handled request id is kept in the store's manifest, so the
+    check reads only the micro-batch and the matching slice of the log.
+    """
+    newest_applied = change.last_ids.get(M.handled_key(kind))
+    if newest_applied is None:
+        return
+    older = batch.where(F.col("request_id") < F.lit(newest_applied))
+    rng = M.request_range(older)
+    if rng[0] is None:
         return
-    fresh = batch.join(log.select("request_id"), "request_id", "left_anti")
-    newest_applied = log.agg(F.max("request_id")).first()[0]
-    oldest_new = fresh.agg(F.min("request_id")).first()[0]
-    if newest_applied is not None and oldest_new is not None and oldest_new < newest_applied:
+    unhandled = M.unhandled_requests(change, kind, older, rng)
+    oldest_new = unhandled.agg(F.min("request_id")).first()[0]
+    if oldest_new is not None:
         raise OutOfOrderBatch(f"request {oldest_new} arrived after request {newest_applied} was applied")
 
 

@@ -252,3 +252,12 @@ def test_dataframe_forms_of_append_and_deletes(spark):
     new_users, new_ledger = accounts.delete_users(users, ledger, offs, fx.ADMIN)
     assert sorted(r.id for r in new_users.collect()) == [1, 2, 4, 5]
     assert 7 not in {r.id for r in new_ledger.collect()}
+
+
+def test_empty_batch_changes_nothing(spark, store):
+    empty = spark.createDataFrame([], S.EXPENSE_REQUESTS)
+    change = M.Change(store)
+    assert M.append_expense_requests(change, empty, fx.AS_OF).count() == 0
+    change.publish()
+    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS)
+    assert store.current().last_ids["expenses"] == fx.LAST_ENTRY_ID
