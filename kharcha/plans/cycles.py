@@ -220,7 +220,7 @@ def refresh_touched_months(store: LedgerStore, touched: DataFrame) -> DataFrame:
         updated = old.join(touched, keys, "left_anti").unionByName(fresh)
     else:
         updated = old
-    seg = store.write_segment("monthly_totals", updated.orderBy(*keys))
+    seg = store.write_segment("monthly_totals", updated)
     store.publish(base, {"monthly_totals": [seg]}, {}, note="refresh touched months")
     return store.read("monthly_totals")
 

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, so changes are published as versions::
 
-    root/data/<table>/<segment>/     Parquet written once by one job, never changed
+    root/data/<table>/seg=<id>/      Parquet written once by one job, never changed
     root/versions/v00000007.json     manifest: the segments of every table,
                                      tombstone counts and the last ids issued
 
@@ -52,6 +52,7 @@ TOMBSTONES = {
 BROADCAST_TOMBSTONES = 4_000_000
 _VERSION = re.compile(r"^v(\d{8})\.json$")
 MONTH_COLUMN = "month_start"
+SEGMENT_COLUMN = "seg"
 
 
 class CommitConflict(RuntimeError):
@@ -220,17 +221,21 @@ class LedgerStore:
 
     # -- segments
 
-    def new_segment_path(self, table: str, name: str | None = None) -> str:
-        return f"{self.root}/data/{table}/{name or uuid.uuid4().hex}"
+    def table_dir(self, table: str) -> str:
+        return f"{self.root}/data/{table}"
 
-    def write_segment(self, table: str, df: DataFrame, by_month: bool = False, name: str | None = None) -> Segment:
+    def new_segment_path(self, table: str) -> str:
+        """A fresh segment folder; the ``seg=`` form lets one scan read many segments."""
+        return f"{self.table_dir(table)}/{SEGMENT_COLUMN}={uuid.uuid4().hex}"
+
+    def write_segment(self, table: str, df: DataFrame, by_month: bool = False) -> Segment:
         """Write ``df`` as a new segment of ``table`` (not yet published).
 
         Ledger segments are partitioned by ``month_start`` and, inside each
         month, range-partitioned and sorted by owner and date so that Parquet
         statistics let per-owner and per-date reads skip row groups.
         """
-        path = self.new_segment_path(table, name)
+        path = self.new_segment_path(table)
         if by_month:
             laid_out = (
                 df.withColumn(MONTH_COLUMN, F.trunc("date", "month"))
@@ -242,17 +247,36 @@ class LedgerStore:
             df.write.mode("overwrite").parquet(path)
         return Segment(path, by_month)
 
-    def _read_segment(self, table: str, seg: Segment, months: list | None = None) -> DataFrame:
+    def _owned(self, table: str, seg: Segment) -> bool:
+        return seg.path.startswith(self.table_dir(table) + f"/{SEGMENT_COLUMN}=")
+
+    def _scan(self, table: str, paths: list[str], by_month: bool, owned: bool) -> DataFrame:
+        """One scan over ``paths``; the store's own segments share a base path,
+        so any number of them is a single file scan with ``seg`` and
+        ``month_start`` as partition columns."""
         declared = DECLARED.get(table)
-        if seg.by_month:
-            with_month = T.StructType(declared.fields + [T.StructField(MONTH_COLUMN, T.DateType(), True)])
-            df = self.spark.read.schema(with_month).parquet(seg.path)
+        reader = self.spark.read
+        if owned:
+            reader = reader.option("basePath", self.table_dir(table))
+        if declared is None:
+            return reader.parquet(*paths).drop(SEGMENT_COLUMN)
+        fields = list(declared.fields)
+        if by_month:
+            fields.append(T.StructField(MONTH_COLUMN, T.DateType(), True))
+        if owned:
+            fields.append(T.StructField(SEGMENT_COLUMN, T.StringType(), True))
+        elif not by_month:
+            return read_declared(self.spark, paths[0], declared) if len(paths) == 1 else reader.schema(declared).parquet(*paths)
+        return reader.schema(T.StructType(fields)).parquet(*paths)
+
+    def _read_group(self, table: str, paths: list[str], by_month: bool, owned: bool, months: list | None) -> DataFrame:
+        declared = DECLARED.get(table)
+        df = self._scan(table, paths, by_month, owned)
+        if by_month:
             month = F.col(MONTH_COLUMN)
-        elif declared is not None:
-            df = read_declared(self.spark, seg.path, declared)
-            month = F.trunc("date", "month") if table == "expenses" else None
+        elif table == "expenses":
+            month = F.trunc("date", "month")
         else:
-            df = self.spark.read.parquet(seg.path)
             month = None
         if month is not None and months is not None:
             wanted = [m for m in months if m is not None]
@@ -266,7 +290,9 @@ class LedgerStore:
         """The table as of ``version`` (default: current); None if the table is absent.
 
         ``months`` limits a ledger read to those ``month_start`` values (None
-        for undated rows); month-partitioned segments prune the rest.
+        for undated rows); month-partitioned segments prune the rest.  The
+        store's own segments of one layout are read by a single scan, so a
+        table built by many appends still plans as one scan per layout.
         """
         version = version or self.require_current()
         segs = version.tables.get(table)
@@ -277,7 +303,15 @@ class LedgerStore:
             if declared is None:
                 return None
             return self.spark.createDataFrame([], declared)
-        frames = [self._read_segment(table, s, months) for s in segs]
+        groups: dict[tuple[bool, bool], list[str]] = {}
+        frames = []
+        for seg in segs:
+            if self._owned(table, seg):
+                groups.setdefault((seg.by_month, True), []).append(seg.path)
+            else:
+                frames.append(self._read_group(table, [seg.path], seg.by_month, False, months))
+        for (by_month, owned), paths in groups.items():
+            frames.append(self._read_group(table, paths, by_month, owned, months))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -289,10 +323,7 @@ class LedgerStore:
             segs = version.tables.get(tomb_table)
             if not segs:
                 continue
-            keys = None
-            for seg in segs:
-                part = self.spark.read.parquet(seg.path)
-                keys = part if keys is None else keys.unionByName(part)
+            keys = self.read(tomb_table, version)
             keys = keys.select(F.col("key").alias(column))
             if version.counts.get(tomb_table, BROADCAST_TOMBSTONES + 1) <= BROADCAST_TOMBSTONES:
                 keys = F.broadcast(keys)

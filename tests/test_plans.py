@@ -75,3 +75,15 @@ def test_calendar_reports_keep_groups_bounded(spark):
     assert "collect_list" in text and text.count("HashAggregate") >= 4
     text = plan(reports.monthly_trend(fx.ledger(spark)))
     assert "Window" in text
+
+
+def test_many_appended_segments_read_as_one_scan(spark, workdir):
+    store = LedgerStore(spark, os.path.join(workdir, "appends"))
+    store.publish(None, {"expenses": []}, {"expenses": 0})
+    for i in range(4):
+        change = M.Change(store)
+        change.append("expenses", fx.ledger(spark).where(f"id % 4 = {i}"), by_month=True)
+        change.publish()
+    df = store.read("expenses")
+    assert df.count() == len(fx.EXPENSE_ROWS)
+    assert plan(df).count("FileScan") == 1
