@@ -4,10 +4,14 @@ up to date while ledger rows stream in.
 The ledger stream may deliver a row more than once, however late.  Spark's
 streaming ``dropDuplicates`` on ``id`` keeps the ids seen so far in state
 (use the RocksDB state store for large ledgers), and a streaming aggregation
-per owner keeps the running sums.  In update mode each micro-batch emits the
-owners whose figures changed; they are merged into a store table that is
-replaced, as a new version, per micro-batch.  Restarts resume from the
-checkpoint with both states intact, so nothing is counted twice.
+per owner keeps the running sums.  In update mode each micro-batch emits
+only the owners whose figures changed; they are appended to a store table
+tagged with the micro-batch id, and a read keeps each owner's newest row.
+Every ``FOLD_EVERY`` micro-batches the table is folded back into one
+segment, so a micro-batch writes in proportion to the owners it changed and
+reads stay bounded.  Restarts resume from the checkpoint with both states
+intact, so nothing is counted twice; a replayed micro-batch writes the same
+rows again under the same id, which reads resolve to the same figures.
 """
 
 from __future__ import annotations
@@ -19,9 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kharcha import schema as S
 from kharcha.functions.dates import as_date, in_range, month_bounds
 from kharcha.functions.money import money_sum
-from kharcha.sources.store import LedgerStore
+from kharcha.sources.store import LedgerStore, Version
 
 TABLE = "live_month_kpis"
+FOLD_EVERY = 32
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -69,10 +74,13 @@ def stream_month_kpis(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         base = store.require_current()
-        current = store.read(TABLE, base)
-        merged = batch if current is None else current.join(batch.select("user_id"), "user_id", "left_anti").unionByName(batch)
-        seg = store.write_segment(TABLE, merged)
-        store.publish(base, {TABLE: [seg]}, {}, note=f"month figures stream batch {batch_id}")
+        seg = store.write_segment(TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        segments = [*base.tables.get(TABLE, []), seg]
+        if len(segments) > FOLD_EVERY:
+            pending = Version(base.number, {**base.tables, TABLE: segments}, base.last_ids, counts=base.counts)
+            folded = _latest(store.read(TABLE, pending)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            segments = [store.write_segment(TABLE, folded)]
+        store.publish(base, {TABLE: segments}, {}, note=f"month figures stream batch {batch_id}")
 
     writer = figures.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
@@ -80,5 +88,14 @@ def stream_month_kpis(
     return writer.start()
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each owner's row from the newest micro-batch (owners are few next to entries)."""
+    cols = ["month_total", "month_txn_count", "daily_avg", "all_time_total"]
+    newest = rows.groupBy("user_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    return newest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
 def live_month_kpis(store: LedgerStore) -> DataFrame | None:
-    return store.read(TABLE)
+    """Current figures of every owner seen so far."""
+    rows = store.read(TABLE)
+    return None if rows is None else _latest(rows)

@@ -103,3 +103,17 @@ def test_approximate_active_users_within_five_percent(spark):
     }
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_live_figures_fold_keeps_newest_rows(spark, workdir, monkeypatch):
+    monkeypatch.setattr(kpis, "FOLD_EVERY", 2)
+    store = LedgerStore(spark, os.path.join(workdir, "fold"))
+    store.ensure_started()
+    ledger = fx.ledger(spark)
+    landing, ckpt = os.path.join(workdir, "landing"), os.path.join(workdir, "ckpt")
+    for lo in range(1, 12, 3):
+        land(ledger.where(f"id >= {lo} AND id < {lo + 3}"), landing)
+    kpis.stream_month_kpis(store, landing, ckpt, fx.AS_OF, files_per_batch=1).awaitTermination()
+    assert len(store.current().tables[kpis.TABLE]) <= 2
+    live = {r.user_id: tuple(r) for r in kpis.live_month_kpis(store).collect()}
+    assert live == {r.user_id: tuple(r) for r in reports.month_kpis(ledger, fx.AS_OF).collect()}
