@@ -19,7 +19,7 @@ from kharcha.operators import calendars, reports
 from kharcha.operators.audits import check_constraints
 from kharcha.operators.entries import distinct_entries
 from kharcha.plans import maintenance as M
-from kharcha.sources.store import MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment
+from kharcha.sources.store import MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment, Version
 
 # ---------------------------------------------------------------- creation and start-up
 
@@ -165,12 +165,40 @@ def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
 # ---------------------------------------------------------------- incremental monthly totals
 
 
+MONTHLY_TABLE = "monthly_totals"
+MONTHLY_KEYS = ["user_id", "year", "month"]
+# Fold the stored monthly totals into one segment once they span this many.
+FOLD_EVERY = 32
+
+
+def _monthly_rows(rows: DataFrame, written_in: int, removed: bool = False) -> DataFrame:
+    return rows.select(
+        *MONTHLY_KEYS,
+        "period",
+        "amount",
+        F.lit(removed).alias("removed"),
+        F.lit(written_in).cast("bigint").alias("written_in"),
+    )
+
+
+def read_monthly_totals(store: LedgerStore, version=None) -> DataFrame:
+    """The stored monthly totals: each owner-month's newest row, removed months left out."""
+    rows = store.read(MONTHLY_TABLE, version)
+    newest = rows.groupBy(*MONTHLY_KEYS).agg(
+        F.max_by(F.struct("period", "amount", "removed"), F.col("written_in")).alias("r")
+    )
+    return newest.where(~F.col("r.removed")).select(
+        *MONTHLY_KEYS, F.col("r.period").alias("period"), F.col("r.amount").alias("amount")
+    )
+
+
 def store_monthly_totals(store: LedgerStore) -> DataFrame:
     """Write ``monthly_totals`` of the current ledger as the stored table."""
     base = store.require_current()
-    seg = store.write_segment("monthly_totals", reports.monthly_totals(store.read("expenses", base)))
-    store.publish(base, {"monthly_totals": [seg]}, {}, note="monthly totals")
-    return store.read("monthly_totals")
+    totals = reports.monthly_totals(store.read("expenses", base))
+    seg = store.write_segment(MONTHLY_TABLE, _monthly_rows(totals, base.number + 1))
+    store.publish(base, {MONTHLY_TABLE: [seg]}, {}, note="monthly totals")
+    return read_monthly_totals(store)
 
 
 def touched_months(appended: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
@@ -195,34 +223,38 @@ def touched_months(appended: DataFrame | None, deleted: DataFrame | None) -> Dat
 
 
 def refresh_touched_months(store: LedgerStore, touched: DataFrame) -> DataFrame:
-    """Recompute stored monthly totals only for the ``touched`` owner-months.
+    """Update stored monthly totals for the ``touched`` owner-months only.
 
     Only the calendar months that appear in ``touched`` are read from the
-    ledger (partition pruning); untouched rows are carried over unchanged and
-    a touched month with no entries left disappears.  Returns the stored
-    table after the update.
+    ledger (partition pruning).  The recomputed rows, and a removal marker for
+    each touched owner-month left without entries, are appended as one new
+    segment; rows of untouched months stay as written.  Reads keep each
+    owner-month's newest row, and every ``FOLD_EVERY`` refreshes the table is
+    folded back into one segment.  Returns the stored table after the update.
     """
     base = store.require_current()
-    old = store.read("monthly_totals", base)
-    months = [
-        dt.date(r[0], r[1], 1) for r in touched.select("year", "month").distinct().collect()
-    ]
-    keys = ["user_id", "year", "month"]
+    stamp = base.number + 1
+    months = [dt.date(r[0], r[1], 1) for r in touched.select("year", "month").distinct().collect()]
+    segments = list(base.tables.get(MONTHLY_TABLE, []))
     if months:
         ledger = store.read("expenses", base, months=months)
         fresh = (
             distinct_entries(ledger.where(F.col("date").isNotNull()), ["user_id", "date", "amount"])
             .groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month"))
             .agg(money_sum(F.col("amount")).alias("amount"))
-            .join(touched, keys, "left_semi")
-            .select(*keys, period_label(F.col("year"), F.col("month"), "short").alias("period"), "amount")
+            .join(touched, MONTHLY_KEYS, "left_semi")
+            .withColumn("period", period_label(F.col("year"), F.col("month"), "short"))
+        )
+        gone = touched.join(fresh.select(*MONTHLY_KEYS), MONTHLY_KEYS, "left_anti").select(
+            *MONTHLY_KEYS, F.lit(None).cast("string").alias("period"), F.lit(None).cast(S.TOTAL).alias("amount")
         )
-        updated = old.join(touched, keys, "left_anti").unionByName(fresh)
-    else:
-        updated = old
-    seg = store.write_segment("monthly_totals", updated)
-    store.publish(base, {"monthly_totals": [seg]}, {}, note="refresh touched months")
-    return store.read("monthly_totals")
+        delta = _monthly_rows(fresh, stamp).unionByName(_monthly_rows(gone, stamp, removed=True))
+        segments.append(store.write_segment(MONTHLY_TABLE, delta))
+    if len(segments) > FOLD_EVERY:
+        pending = Version(base.number, {**base.tables, MONTHLY_TABLE: segments}, base.last_ids, counts=base.counts)
+        segments = [store.write_segment(MONTHLY_TABLE, _monthly_rows(read_monthly_totals(store, pending), stamp))]
+    store.publish(base, {MONTHLY_TABLE: segments}, {}, note="refresh touched months")
+    return read_monthly_totals(store)
 
 
 # ---------------------------------------------------------------- daily cycle

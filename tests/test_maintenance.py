@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kharcha import schema as S
-from kharcha.operators import accounts, maintenance
+from kharcha.operators import accounts, maintenance, reports
 from kharcha.plans import cycles
 from kharcha.plans import maintenance as M
 from kharcha.sources.store import LedgerStore
@@ -261,3 +261,18 @@ def test_empty_batch_changes_nothing(spark, store):
     change.publish()
     assert store.read("expenses").count() == len(fx.EXPENSE_ROWS)
     assert store.current().last_ids["expenses"] == fx.LAST_ENTRY_ID
+
+
+def test_refresh_touched_months_keeps_untouched_rows(spark, store):
+    before = {tuple(r[:3]): r.amount for r in cycles.store_monthly_totals(store).collect()}
+    change = M.Change(store)
+    app = M.append_expense_requests(change, expense_requests(spark, [(1, 3, "2024-03-06", fx.PETS, "", 7.5, "Cash")]), fx.AS_OF)
+    dele = M.delete_expense_requests(change, spark.createDataFrame([(1, 2, 2)], S.DELETE_REQUESTS))
+    change.publish()
+    after = {tuple(r[:3]): r.amount for r in cycles.refresh_touched_months(store, cycles.touched_months(app, dele)).collect()}
+    assert after[(3, 2024, 3)] == Decimal("10.00")
+    assert (2, 2024, 2) not in after  # the month's only entry was deleted
+    untouched = {k: v for k, v in before.items() if k not in {(3, 2024, 3), (2, 2024, 2)}}
+    assert all(after[k] == v for k, v in untouched.items())
+    fresh = {tuple(r[:3]): r.amount for r in reports.monthly_totals(store.read("expenses")).collect()}
+    assert after == fresh
