@@ -14,7 +14,7 @@ from kharcha import schema as S
 from kharcha.operators import accounts, maintenance, reports
 from kharcha.plans import cycles
 from kharcha.plans import maintenance as M
-from kharcha.sources.store import LedgerStore
+from kharcha.sources.store import LedgerStore, Segment
 from tests import fixtures as fx
 
 NOW = dt.datetime(2024, 3, 10, 9, 0)
@@ -276,3 +276,46 @@ def test_refresh_touched_months_keeps_untouched_rows(spark, store):
     assert all(after[k] == v for k, v in untouched.items())
     fresh = {tuple(r[:3]): r.amount for r in reports.monthly_totals(store.read("expenses")).collect()}
     assert after == fresh
+
+
+def test_start_up_sequence_twice(spark, store):
+    seeds = spark.createDataFrame([(1, "admin", "another-pass"), (2, "ops", "pw-ops-1")], S.CREDENTIAL_REQUESTS)
+    first = {r.step: (r.changed, r.rows_added) for r in cycles.prepare_store_at_start(store, seeds, NOW).collect()}
+    second = {r.step: (r.changed, r.rows_added) for r in cycles.prepare_store_at_start(store, seeds, NOW).collect()}
+    assert first == {"init_tables": (False, 0), "upgrade_schema": (False, 0), "ensure_accounts": (True, 1)}
+    assert second == {"init_tables": (False, 0), "upgrade_schema": (False, 0), "ensure_accounts": (False, 0)}
+
+
+def test_start_up_upgrades_an_old_ledger(spark, workdir):
+    store = LedgerStore(spark, os.path.join(workdir, "old"))
+    old = store.new_segment_path("expenses")
+    legacy = spark.createDataFrame(
+        [(1, "2024-01-01", "Monday", "tea", 5.0, "Cash")], S.LEGACY_EXPENSES
+    ).select(F.col("id"), F.to_date("date").alias("date"), "day", "description", F.col("amount").cast(S.MONEY).alias("amount"), "mode")
+    legacy.write.parquet(old)
+    users = store.write_segment("users", fx.users(spark))
+    store.publish(None, {"users": [users], "expenses": [Segment(old)]}, {"users": 5, "expenses": 1})
+    assert cycles.upgrade_stored_ledger(store) is True
+    row = store.read("expenses").first()
+    assert (row.user_id, row.expense_type) == (1, "Other")
+    assert cycles.upgrade_stored_ledger(store) is False
+
+
+def test_reports_agree_after_compaction(spark, store):
+    from kharcha.operators import calendars
+
+    dels = spark.createDataFrame([(1, 5, 2)], S.DELETE_REQUESTS)
+    change = M.Change(store)
+    M.delete_expense_requests(change, dels)
+    change.publish()
+    before = store.read("expenses")
+    jobs = [
+        lambda e: reports.spend_summary(e),
+        lambda e: reports.monthly_totals(e),
+        lambda e: reports.category_share(e),
+        lambda e: calendars.calendar_grid(e, 2024, 3),
+    ]
+    want = [sorted(map(tuple, j(before).collect()), key=repr) for j in jobs]
+    cycles.compact_ledger(store)
+    after = store.read("expenses")
+    assert [sorted(map(tuple, j(after).collect()), key=repr) for j in jobs] == want
