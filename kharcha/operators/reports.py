@@ -31,24 +31,18 @@ def for_user(ledger: DataFrame, user_id: int) -> DataFrame:
 
 
 def _listing(ledger: DataFrame, keys: list[str], order: list, columns: list[str]) -> DataFrame:
-    """Distinct entries in ``order`` with one shuffle.
+    """Distinct entries in ``order``.
 
     Copies of an entry are identical rows, so ``distinct`` over the listed
     columns (plus the sort ``keys``, which end with ``id``) equals keeping
-    one row per id.  The rows are range-partitioned once on the sort order
-    (sampled bounds split even a very large account across partitions);
-    that partitioning already clusters the distinct keys and orders the
-    output, so the hash aggregation and the final sort run inside each
-    partition.
+    one row per id.  The distinct aggregates partially on the map side
+    before its shuffle, so even a huge group of copies reaches one task as a
+    single row per map task; the following range-partitioned sort then works
+    on unique rows, and its sampled bounds split a very large account's
+    entries across partitions.
     """
     wanted = list(dict.fromkeys([*keys, *columns]))
-    return (
-        ledger.select(*wanted)
-        .repartitionByRange(*order)
-        .distinct()
-        .sortWithinPartitions(*order)
-        .select(*columns)
-    )
+    return ledger.select(*wanted).distinct().orderBy(*order).select(*columns)
 
 
 def transaction_history(ledger: DataFrame) -> DataFrame:

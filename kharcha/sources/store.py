@@ -237,10 +237,15 @@ class LedgerStore:
         """
         path = self.new_segment_path(table)
         if by_month:
+            # The range key ends with id and the row's position, so neither one
+            # owner's busy day nor a large group of identical copies can pile
+            # into a single write task.
             laid_out = (
                 df.withColumn(MONTH_COLUMN, F.trunc("date", "month"))
-                .repartitionByRange(F.col(MONTH_COLUMN), F.col("user_id"), F.col("date"))
-                .sortWithinPartitions(MONTH_COLUMN, "user_id", "date")
+                .withColumn("_row", F.monotonically_increasing_id())
+                .repartitionByRange(F.col(MONTH_COLUMN), F.col("user_id"), F.col("date"), F.col("id"), F.col("_row"))
+                .sortWithinPartitions(MONTH_COLUMN, "user_id", "date", "id")
+                .drop("_row")
             )
             laid_out.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
         else:
