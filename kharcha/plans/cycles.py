@@ -127,16 +127,6 @@ def compact_ledger(store: LedgerStore) -> DataFrame:
 
 # ---------------------------------------------------------------- dashboards
 
-DASHBOARD_TABLES = (
-    "dashboard_headline",
-    "dashboard_daily_spend",
-    "dashboard_category_share",
-    "dashboard_mode_share",
-    "dashboard_calendar_grid",
-    "dashboard_monthly_trend",
-)
-
-
 def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
     """Recompute every owner's dashboard tables from one ledger version.
 

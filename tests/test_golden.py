@@ -192,3 +192,12 @@ def test_duplicate_ids_tell_identical_copies_from_conflicts(spark):
     ledger = spark.createDataFrame(rows, S.EXPENSES)
     got = {r.id: (r.copies, r.identical) for r in audits.duplicate_entry_ids(ledger).collect()}
     assert got == {3: (2, True), 20: (2, False), 21: (2, False), 22: (2, True)}
+
+
+def test_category_catalog(spark):
+    from kharcha.schema import EXPENSE_CATEGORIES, category_catalog
+
+    rows = category_catalog(spark).orderBy("category_no").collect()
+    assert [r.category_no for r in rows] == list(range(1, 26))
+    assert [r.expense_type for r in rows] == list(EXPENSE_CATEGORIES)
+    assert "️" in rows[0].expense_type  # the dining emoji carries its variation selector
