@@ -22,6 +22,9 @@ from kharcha.functions.dates import parse_iso_date
 from kharcha.functions.money import amount_from_double
 from kharcha.sources.store import LedgerStore, Segment, Version
 
+# Rows of a legacy export stored with a bad date or amount, for follow-up.
+MIGRATION_REPORT = "legacy_migration_report"
+
 LOGS = {
     "expense_requests": "expense_request_log",
     "delete_requests": "delete_request_log",
@@ -254,6 +257,7 @@ def migrate_legacy_ledger(change: Change, legacy: DataFrame) -> DataFrame:
     todo = unhandled_requests(change, "legacy_expenses", migrated, rng)
     logged = _log(change, "legacy_expenses", todo, rng)
     change.append("expenses", logged.select(*LEDGER_COLUMNS), by_month=True)
+    change.append(MIGRATION_REPORT, logged.where(F.col("status") != "ok").drop("request_id"))
     _bump(change, "expenses", 0, logged)
     return _outcomes_for(change, "legacy_expenses", migrated, rng).drop("request_id")
 

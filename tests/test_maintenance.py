@@ -319,3 +319,34 @@ def test_reports_agree_after_compaction(spark, store):
     cycles.compact_ledger(store)
     after = store.read("expenses")
     assert [sorted(map(tuple, j(after).collect()), key=repr) for j in jobs] == want
+
+
+def test_loader_refuses_conflicting_files(spark, workdir):
+    from kharcha.sources.tables import SchemaConflict, load_ledger
+
+    path = os.path.join(workdir, "bad.parquet")
+    fx.ledger(spark).withColumn("amount", F.col("amount").cast("double")).write.parquet(path)
+    with pytest.raises(SchemaConflict):
+        load_ledger(spark, path)
+
+
+def test_legacy_migration_reports_bad_rows(spark, store):
+    legacy = spark.createDataFrame(
+        [
+            (101, "2019-02-30", "Saturday", "tea", 5.0, "cash"),
+            (102, "2019-03-01", "Friday", None, float("nan"), "UPI"),
+            (103, "2019-03-02", "Sat", "milk", 12.345, "Cash"),
+            (103, "2019-03-02", "Sat", "milk", 12.345, "Cash"),
+        ],
+        S.LEGACY_EXPENSES,
+    )
+    for _ in range(2):  # a rerun changes nothing
+        change = M.Change(store)
+        out = {r.id: (r.status, r.date, r.amount) for r in M.migrate_legacy_ledger(change, legacy).collect()}
+        change.publish()
+    assert out[101] == ("bad_date", None, Decimal("5.00"))
+    assert out[102][0] == "bad_amount" and out[102][2] is None
+    assert out[103] == ("ok", dt.date(2019, 3, 2), Decimal("12.35"))
+    assert store.read("expenses").where("id > 100").count() == 3
+    report = {r.id: r.status for r in store.read(M.MIGRATION_REPORT).collect()}
+    assert report == {101: "bad_date", 102: "bad_amount"}
