@@ -9,8 +9,11 @@ Plain Parquet has no transactions, so changes are published as versions::
 A job writes its new segments first and then publishes a manifest.  The
 manifest is written under a temporary name and renamed into place, so
 readers see either the old version or the complete new one, never a
-partial write; several tables change together in one version.  Old
-segments and manifests are never deleted by the store.
+partial write; several tables change together in one version.  A second
+writer that loses the race for a version number gets ``CommitConflict``
+and its segments stay unreferenced.  (On object stores without atomic
+rename, keep one writer per store.)  Old segments and manifests are never
+deleted by the store.
 
 The ledger is laid out by calendar month (``month_start``) and sorted by
 owner and date inside each month.  Appends add a segment.  Deletes are
@@ -232,8 +235,8 @@ class LedgerStore:
         """Write ``df`` as a new segment of ``table`` (not yet published).
 
         Ledger segments are partitioned by ``month_start`` and, inside each
-        month, range-partitioned and sorted by owner and date so that Parquet
-        statistics let per-owner and per-date reads skip row groups.
+        month, range-partitioned and sorted by owner, date and id, so that
+        Parquet statistics let per-owner and per-date reads skip row groups.
         """
         path = self.new_segment_path(table)
         if by_month:
@@ -339,6 +342,7 @@ class LedgerStore:
         version = version or self.current()
         return version is not None and table in version.tables
 
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _Files(spark).exists(path)
 
