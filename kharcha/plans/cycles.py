@@ -19,6 +19,7 @@ from kharcha.operators import calendars, reports
 from kharcha.operators.audits import check_constraints
 from kharcha.operators.entries import distinct_entries
 from kharcha.plans import maintenance as M
+from kharcha.session import scratch_path
 from kharcha.sources.store import MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment, Version
 
 # ---------------------------------------------------------------- creation and start-up
@@ -130,15 +131,19 @@ def compact_ledger(store: LedgerStore) -> DataFrame:
 def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
     """Recompute every owner's dashboard tables from one ledger version.
 
-    The ledger of the pinned version is reduced to distinct entries once and
-    checkpointed to the shared checkpoint folder; the six reports are built
-    from that checkpoint with ``distinct=True``, so the ledger is read and
-    de-duplicated once instead of six times.  All six tables are published
-    together in one new version.  Returns the headline table read back.
+    The ledger of the pinned version is reduced once to distinct entries,
+    keeping only the six columns the dashboards use, and written as Parquet
+    to the shared checkpoint folder.  The six reports read that table with
+    ``distinct=True`` and only their own columns, so the ledger is scanned
+    and de-duplicated once instead of six times.  All six tables are
+    published together in one new version.  Returns the headline table.
     """
     as_of = as_date(as_of)
     base = store.require_current()
-    entries = distinct_entries(store.read("expenses", base)).checkpoint(eager=True)
+    narrow = ["id", "user_id", "date", "expense_type", "mode", "amount"]
+    staged = scratch_path(store.spark, "dashboard-entries")
+    distinct_entries(store.read("expenses", base), narrow).write.parquet(staged)
+    entries = store.spark.read.parquet(staged)
     built = {
         "dashboard_headline": reports.headline_figures(entries, as_of, distinct=True),
         "dashboard_daily_spend": calendars.daily_spend(entries, as_of, distinct=True),
