@@ -136,7 +136,8 @@ def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
     to the shared checkpoint folder.  The six reports read that table with
     ``distinct=True`` and only their own columns, so the ledger is scanned
     and de-duplicated once instead of six times.  All six tables are
-    published together in one new version.  Returns the headline table.
+    published together in one new version, and the staged entries are then
+    removed.  Returns the headline table.
     """
     as_of = as_date(as_of)
     base = store.require_current()
@@ -154,6 +155,7 @@ def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
     }
     segments = {name: [store.write_segment(name, df)] for name, df in built.items()}
     store.publish(base, segments, {}, note=f"dashboards as of {as_of.isoformat()} from version {base.number}")
+    store.files.remove_own_folder(staged)  # made above, in this run; no longer read
     return store.read("dashboard_headline")
 
 

@@ -101,6 +101,12 @@ class _Files:
         finally:
             stream.close()
 
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a scratch folder that the calling job created in this run."""
+        fs, p = self._fs(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def rename(self, src: str, dst: str) -> bool:
         fs, s = self._fs(src)
         _, d = self._fs(dst)
