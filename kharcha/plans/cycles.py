@@ -270,7 +270,9 @@ def apply_daily_changes(
     expense appends, entry deletes (which may remove entries appended in the
     same cycle) and account removals, then audits the result.  Nothing is
     published if any step fails.  Returns ``source, request_id, status, id``
-    for every request of the five batches.
+    for every request of the five batches, where ``id`` is the account or
+    entry the request created or removed (NULL when it changed nothing, so a
+    start-up account that already existed has none).
     """
     change = M.Change(store)
     boot = M.ensure_bootstrap_accounts(change, batches["bootstrap_accounts"], now)
@@ -282,7 +284,12 @@ def apply_daily_changes(
     change.append("audit", audit)
     change.publish("daily changes")
     parts = [
-        boot.select(F.lit("bootstrap_accounts").alias("source"), "request_id", "status", "id"),
+        boot.select(
+            F.lit("bootstrap_accounts").alias("source"),
+            "request_id",
+            "status",
+            F.when(F.col("status") == "inserted", F.col("id")).alias("id"),
+        ),
         reg.select(F.lit("registration_requests").alias("source"), "request_id", "status", "id"),
         app.select(F.lit("expense_requests").alias("source"), "request_id", "status", "id"),
         dele.select(
@@ -400,7 +407,8 @@ off AS (SELECT r.request_id,
                     ELSE 'not_found' END AS status,
                owin.uid AS id
         FROM user_delete_requests r LEFT JOIN owin ON owin.request_id = r.request_id)
-SELECT 'bootstrap_accounts' AS source, request_id, status, CAST(id AS BIGINT) AS id FROM boot
+SELECT 'bootstrap_accounts' AS source, request_id, status,
+       CAST(CASE WHEN status = 'inserted' THEN id END AS BIGINT) AS id FROM boot
 UNION ALL SELECT 'registration_requests', request_id, status, CAST(id AS BIGINT) FROM reg
 UNION ALL SELECT 'expense_requests', request_id, status, CAST(id AS BIGINT) FROM app
 UNION ALL SELECT 'delete_requests', request_id, status, CAST(id AS BIGINT) FROM del
