@@ -178,25 +178,44 @@ FROM labelled GROUP BY user_id, week_index
 
 
 def _week_rows(per_month: DataFrame) -> DataFrame:
-    """One row per owner-month and week with 7 amounts and 7 labels, Monday first."""
+    """One row per owner-month and week with 7 amounts and 7 labels, Monday first.
+
+    The month's layout (weekday of the 1st, length) is computed once per
+    owner-month; each week's seven amounts come from the day map, and the
+    labels from those amounts.
+    """
     ms = F.col("month_start")
     weeks = per_month.select(
-        "user_id", "month_start", "days", F.explode(F.sequence(F.lit(0), week_rows(ms) - 1)).alias("week_index")
+        "user_id",
+        "month_start",
+        "days",
+        first_weekday(ms).alias("_f"),
+        days_in_month(ms).alias("_n"),
+        F.explode(F.sequence(F.lit(0), week_rows(ms) - 1)).alias("week_index"),
     )
 
-    def cell_day(k: Column) -> Column:
-        return _cell_day(ms, F.col("week_index") * 7 + k)
+    def cell_day(k: int) -> Column:
+        day = F.col("week_index") * 7 + F.lit(k) - F.col("_f") + F.lit(1)
+        return F.when((day >= 1) & (day <= F.col("_n")), day)
 
-    def cell_amount(k: Column) -> Column:
-        day = cell_day(k)
-        return F.when(day.isNotNull(), _day_amount(F.col("days"), day)).cast(TOTAL)
-
-    return weeks.select(
+    # A week always has seven cells, so the arrays are built from seven plain
+    # expressions: they compile into the stage's generated code, which a
+    # lambda over ``sequence(0, 6)`` would not.
+    days = [cell_day(k) for k in range(7)]
+    amounts = [F.when(d.isNotNull(), _day_amount(F.col("days"), d)).cast(TOTAL) for d in days]
+    with_amounts = weeks.select(
         "user_id",
         "month_start",
         F.col("week_index").cast("int").alias("week_index"),
-        F.transform(F.sequence(F.lit(0), F.lit(6)), cell_amount).alias("amounts"),
-        F.transform(F.sequence(F.lit(0), F.lit(6)), lambda k: cell_label(cell_day(k), cell_amount(k))).alias("labels"),
+        *[d.alias(f"_d{k}") for k, d in enumerate(days)],
+        *[a.alias(f"_a{k}") for k, a in enumerate(amounts)],
+    )
+    return with_amounts.select(
+        "user_id",
+        "month_start",
+        "week_index",
+        F.array(*[F.col(f"_a{k}") for k in range(7)]).alias("amounts"),
+        F.array(*[cell_label(F.col(f"_d{k}"), F.col(f"_a{k}")) for k in range(7)]).alias("labels"),
     )
 
 
