@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kharcha.functions.dates import joined_label
@@ -28,13 +28,21 @@ def _check_admin(admin: str) -> str:
     return admin
 
 
+def _wall_clock(now) -> Column:
+    """``now`` as a time-zone-free timestamp, built from its ISO text so the
+    session and Python time zones cannot shift it."""
+    if isinstance(now, str):
+        now = dt.datetime.fromisoformat(now)
+    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _new_accounts(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """Account rows from ``id, username, password`` (the password is hashed here)."""
     return rows.select(
         "id",
         "username",
         credential_digest(F.col("password")).alias("password_hash"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        _wall_clock(now).alias("created_at"),
     )
 
 

@@ -350,3 +350,17 @@ def test_legacy_migration_reports_bad_rows(spark, store):
     assert store.read("expenses").where("id > 100").count() == 3
     report = {r.id: r.status for r in store.read(M.MIGRATION_REPORT).collect()}
     assert report == {101: "bad_date", 102: "bad_amount"}
+
+
+def test_created_at_ignores_session_time_zone(spark, store):
+    reqs = spark.createDataFrame([(1, "zed", "secret1", "secret1")], S.REGISTRATION_REQUESTS)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        change = M.Change(store)
+        M.register_accounts(change, reqs, fx.ADMIN, NOW)
+        change.publish()
+        stored = store.read("users").where("username = 'zed'").first().created_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert stored == NOW
