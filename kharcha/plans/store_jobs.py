@@ -49,21 +49,25 @@ def _requests(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def validate_expense_requests(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
+    """Dry run: each submitted expense form with its outcome code and parsed date."""
     return maintenance.validate_expenses(_requests(spark, root, "expense_requests"), as_of).drop("stored_amount")
 
 
 def validate_registrations(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
+    """Dry run: each sign-up form's first failing rule before name collisions."""
     return accounts.validate_registrations(_requests(spark, root, "registration_requests"), admin).select(
         "request_id", "normalized_name", "status"
     )
 
 
 def reconcile_sign_ins(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
+    """Which sign-in attempts match an account, for whom, and whether as the admin."""
     users = load_users(spark, table_path(root, "users"))
     return accounts.match_credentials(users, _requests(spark, root, "credential_requests"), admin)
 
 
 def resolve_delete_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run: which delete requests would remove an entry, in arrival order."""
     ledger = load_ledger(spark, table_path(root, "expenses"))
     return (
         maintenance.resolve_deletes(ledger, _requests(spark, root, "delete_requests"))
@@ -73,6 +77,7 @@ def resolve_delete_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_entry_ids(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
+    """Consecutive new ids for a batch in arrival order, above every id issued."""
     last = default_last_entry_id(spark, root) if last_id is None else last_id
     rows = _requests(spark, root, "expense_requests").select("request_id")
     return maintenance.assign_ids(rows, "request_id", last).select("request_id", "id")
@@ -82,14 +87,17 @@ def assign_entry_ids(spark: SparkSession, root: str, last_id: int | None = None)
 
 
 def user_directory(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
+    """Non-admin accounts, newest first, with a readable join time."""
     return accounts.user_directory(load_users(spark, table_path(root, "users")), admin)
 
 
 def user_count(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
+    """Number of accounts other than the admin."""
     return accounts.user_count(load_users(spark, table_path(root, "users")), admin)
 
 
 def directory_with_spend(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
+    """The admin directory with each account's all-time spend."""
     return accounts.directory_with_spend(
         load_users(spark, table_path(root, "users")), load_ledger(spark, table_path(root, "expenses")), admin
     )
@@ -99,6 +107,7 @@ def directory_with_spend(spark: SparkSession, root: str, admin: str = P.ADMIN) -
 
 
 def append_expense_requests(spark: SparkSession, root: str, as_of=P.AS_OF, last_id: int | None = None) -> DataFrame:
+    """Validate expense forms, number the accepted ones and append them to the ledger."""
     change = M.Change(open_store(spark, root, "append"))
     out = M.append_expense_requests(change, _requests(spark, root, "expense_requests"), as_of, last_id)
     change.publish("append expense requests")
@@ -106,6 +115,7 @@ def append_expense_requests(spark: SparkSession, root: str, as_of=P.AS_OF, last_
 
 
 def delete_expense_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply owner-checked delete requests and report what each removed."""
     change = M.Change(open_store(spark, root, "delete"))
     out = M.delete_expense_requests(change, _requests(spark, root, "delete_requests"))
     change.publish("delete expense requests")
@@ -113,6 +123,7 @@ def delete_expense_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_accounts(spark: SparkSession, root: str, admin: str = P.ADMIN, now=P.NOW, last_id: int | None = None) -> DataFrame:
+    """Create accounts for valid sign-ups and report an outcome per form."""
     change = M.Change(open_store(spark, root, "register"))
     out = M.register_accounts(change, _requests(spark, root, "registration_requests"), admin, now, last_id)
     change.publish("register accounts")
@@ -120,6 +131,7 @@ def register_accounts(spark: SparkSession, root: str, admin: str = P.ADMIN, now=
 
 
 def offboard_users(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
+    """Remove named accounts with all their entries, never the admin."""
     change = M.Change(open_store(spark, root, "offboard"))
     out = M.offboard_users(change, _requests(spark, root, "user_delete_requests"), admin)
     change.publish("offboard users")
@@ -127,6 +139,7 @@ def offboard_users(spark: SparkSession, root: str, admin: str = P.ADMIN) -> Data
 
 
 def ensure_bootstrap_accounts(spark: SparkSession, root: str, now=P.NOW, last_id: int | None = None) -> DataFrame:
+    """Insert configured start-up accounts that are missing; never change a password."""
     change = M.Change(open_store(spark, root, "bootstrap"))
     out = M.ensure_bootstrap_accounts(change, _requests(spark, root, "bootstrap_accounts"), now, last_id)
     change.publish("ensure bootstrap accounts")
@@ -134,6 +147,7 @@ def ensure_bootstrap_accounts(spark: SparkSession, root: str, now=P.NOW, last_id
 
 
 def migrate_legacy_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Move the old ownerless export into the ledger, reporting bad dates and amounts."""
     change = M.Change(open_store(spark, root, "migrate"))
     out = M.migrate_legacy_ledger(change, load_legacy(spark, table_path(root, "legacy_expenses")))
     change.publish("migrate legacy ledger")
@@ -159,15 +173,18 @@ def init_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_store_at_start(spark: SparkSession, root: str, now=P.NOW, last_id: int | None = None) -> DataFrame:
+    """The start-up sequence: create tables, upgrade the ledger schema, ensure accounts."""
     store = open_store(spark, root, "startup")
     return cycles.prepare_store_at_start(store, _requests(spark, root, "bootstrap_accounts"), now, last_id)
 
 
 def compact_ledger_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the ledger laid out by month and sorted by owner and date."""
     return cycles.compact_ledger(open_store(spark, root, "compact"))
 
 
 def refresh_dashboards(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
+    """Recompute every owner's dashboard tables from one ledger version."""
     return cycles.refresh_dashboards(open_store(spark, root, "dashboards"), as_of).select(
         "user_id", "total", "txn_count", "avg_per_txn", "month_total", "month_txn_count", "daily_avg", "all_time_total"
     )
@@ -186,6 +203,7 @@ def refresh_touched_months(spark: SparkSession, root: str, as_of=P.AS_OF) -> Dat
 
 
 def apply_daily_changes(spark: SparkSession, root: str, as_of=P.AS_OF, now=P.NOW, admin: str = P.ADMIN) -> DataFrame:
+    """One maintenance cycle over the folder's five request batches, published at once."""
     store = open_store(spark, root, "daily")
     kinds = ("bootstrap_accounts", "registration_requests", "expense_requests", "delete_requests", "user_delete_requests")
     batches = {k: _requests(spark, root, k) for k in kinds}
