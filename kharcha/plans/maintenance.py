@@ -118,13 +118,23 @@ def _log(change: Change, kind: str, outcomes: DataFrame, rng: tuple) -> DataFram
     return change.spark.read.parquet(seg.path)
 
 
-def _outcomes_for(change: Change, kind: str, requests: DataFrame, rng: tuple) -> DataFrame:
-    """Logged outcomes of every request in ``requests`` (this run's and earlier runs')."""
-    if rng[0] is None:
-        return change.read(LOGS[kind]).where(F.lit(False))
+def _outcomes_for(change: Change, kind: str, requests: DataFrame, rng: tuple, logged: DataFrame, fresh: bool) -> DataFrame:
+    """Logged outcomes of every request in ``requests`` (this run's and earlier runs').
+
+    ``fresh`` says no request of the batch was logged before this run; then
+    this run's ``logged`` outcomes already cover the whole batch.
+    """
+    if fresh or rng[0] is None:
+        return logged
     return _log_slice(change, kind, *rng).join(requests.select("request_id"), "request_id", "left_semi")
 
 
+def _fresh(change: Change, kind: str, rng: tuple) -> bool:
+    """True when the log holds nothing in the batch's request-id range."""
+    done = _log_slice(change, kind, *rng)
+    return done is None or done.limit(1).count() == 0
+
+
 def handled_key(kind: str) -> str:
     """Manifest key of the largest request id handled for request kind ``kind``."""
     return f"handled:{kind}"
@@ -147,33 +157,37 @@ def append_expense_requests(change: Change, requests: DataFrame, as_of, last_id:
     """Validate expense forms, number the accepted ones and append them to the ledger."""
     base_last = change.last_ids.get("expenses", 0) if last_id is None else last_id
     rng = request_range(requests)
-    outcomes, rows = maintenance.accept_expenses(unhandled_requests(change, "expense_requests", requests, rng), as_of, base_last)
+    fresh = _fresh(change, "expense_requests", rng)
+    todo = requests if fresh else unhandled_requests(change, "expense_requests", requests, rng)
+    outcomes, rows = maintenance.accept_expenses(todo, as_of, base_last)
     logged = _log(change, "expense_requests", outcomes, rng)
     change.append("expenses", rows, by_month=True)
     _bump(change, "expenses", base_last, logged)
-    return _outcomes_for(change, "expense_requests", requests, rng)
+    return _outcomes_for(change, "expense_requests", requests, rng, logged, fresh)
 
 
 def delete_expense_requests(change: Change, requests: DataFrame) -> DataFrame:
     """Apply owner-checked deletes by recording the removed ids as tombstones."""
     rng = request_range(requests)
-    resolved = maintenance.resolve_deletes(change.read("expenses"), unhandled_requests(change, "delete_requests", requests, rng))
+    fresh = _fresh(change, "delete_requests", rng)
+    todo = requests if fresh else unhandled_requests(change, "delete_requests", requests, rng)
+    resolved = maintenance.resolve_deletes(change.read("expenses"), todo)
     logged = _log(change, "delete_requests", resolved, rng)
     change.add_tombstones("expense_tombstones", logged.where(F.col("status") == "deleted").select("id"))
-    return _outcomes_for(change, "delete_requests", requests, rng)
+    return _outcomes_for(change, "delete_requests", requests, rng, logged, fresh)
 
 
 def register_accounts(change: Change, requests: DataFrame, admin: str, now, last_id: int | None = None) -> DataFrame:
     """Create accounts for valid sign-ups; plain passwords are never written."""
     base_last = change.last_ids.get("users", 0) if last_id is None else last_id
     rng = request_range(requests)
-    outcomes, new_accounts = accounts.register_users(
-        change.read("users"), unhandled_requests(change, "registration_requests", requests, rng), admin, now, base_last
-    )
+    fresh = _fresh(change, "registration_requests", rng)
+    todo = requests if fresh else unhandled_requests(change, "registration_requests", requests, rng)
+    outcomes, new_accounts = accounts.register_users(change.read("users"), todo, admin, now, base_last)
     logged = _log(change, "registration_requests", outcomes, rng)
     change.append("users", new_accounts)
     _bump(change, "users", base_last, logged)
-    return _outcomes_for(change, "registration_requests", requests, rng)
+    return _outcomes_for(change, "registration_requests", requests, rng, logged, fresh)
 
 
 def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame:
@@ -183,12 +197,12 @@ def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame
     """
     users = change.read("users")
     rng = request_range(requests)
-    resolved = accounts.resolve_offboarding(
-        users, change.read("expenses"), unhandled_requests(change, "user_delete_requests", requests, rng), admin
-    ).drop("username")
+    fresh = _fresh(change, "user_delete_requests", rng)
+    todo = requests if fresh else unhandled_requests(change, "user_delete_requests", requests, rng)
+    resolved = accounts.resolve_offboarding(users, change.read("expenses"), todo, admin).drop("username")
     logged = _log(change, "user_delete_requests", resolved, rng)
     change.add_tombstones("owner_tombstones", logged.where(F.col("status") == "deleted").select("user_id"))
-    return _outcomes_for(change, "user_delete_requests", requests, rng)
+    return _outcomes_for(change, "user_delete_requests", requests, rng, logged, fresh)
 
 
 def ensure_bootstrap_accounts(change: Change, seeds: DataFrame, now, last_id: int | None = None) -> DataFrame:
@@ -254,12 +268,13 @@ def migrate_legacy_ledger(change: Change, legacy: DataFrame) -> DataFrame:
     stored too and listed in the migration report (the log's non-ok rows)."""
     migrated = migrate_legacy(legacy).withColumn("request_id", F.col("id"))
     rng = request_range(migrated)
-    todo = unhandled_requests(change, "legacy_expenses", migrated, rng)
+    fresh = _fresh(change, "legacy_expenses", rng)
+    todo = migrated if fresh else unhandled_requests(change, "legacy_expenses", migrated, rng)
     logged = _log(change, "legacy_expenses", todo, rng)
     change.append("expenses", logged.select(*LEDGER_COLUMNS), by_month=True)
     change.append(MIGRATION_REPORT, logged.where(F.col("status") != "ok").drop("request_id"))
     _bump(change, "expenses", 0, logged)
-    return _outcomes_for(change, "legacy_expenses", migrated, rng).drop("request_id")
+    return _outcomes_for(change, "legacy_expenses", migrated, rng, logged, fresh).drop("request_id")
 
 
 # ---------------------------------------------------------------- checks
