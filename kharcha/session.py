@@ -9,12 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "kharcha", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app_name: str = "kharcha",
+    shuffle_partitions: int | None = None,
+    partition_bytes: int = 256 * 1024 * 1024,
+) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` so that
-    one partition of the ledger's shuffles holds roughly 128-256 MB; adaptive
-    execution then merges small partitions and splits skewed ones.
+    ``partition_bytes`` sizes both the Parquet splits of a scan and the
+    shuffle partitions adaptive execution aims for.  On a cluster set
+    ``shuffle_partitions`` to about the largest shuffled input divided by
+    ``partition_bytes`` (for a 100 TB ledger whose de-duplication shuffles
+    roughly a quarter of it, some 100,000); adaptive execution then merges
+    partitions that turn out small and splits skewed join partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "kharcha", shuffle_
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+        .config("spark.sql.files.maxPartitionBytes", str(partition_bytes))
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
