@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kharcha.functions.dates import as_date, days_in_month, first_weekday, in_range, month_bounds, week_rows
@@ -265,34 +265,36 @@ def kpi_history(ledger: DataFrame, first_day, last_day) -> DataFrame:
 
     For each day ``as_of`` and each owner with an entry in that day's month:
     the whole month's total and count, the total of days up to ``as_of``, and
-    the month total divided by the day of month.  The month-to-date sum folds
-    the owner's (at most 31) day totals, so no window over ledger rows runs.
+    the month total divided by the day of month.  Each owner-month's days are
+    laid out once (at most 31 rows) and the month-to-date total is a running
+    sum over them; the per-month aggregation already clusters the rows by
+    owner and month, so the window adds no shuffle and no window ever spans
+    more than one month of one owner.
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
     if last_day < first_day:
         raise ValueError("last_day is before first_day")
     start = first_day.replace(day=1)
     end = month_bounds(last_day.year, last_day.month)[1]
-    per_month = month_day_totals(ledger, start, end)
     ms = F.col("month_start")
-    lo = F.greatest(ms, F.lit(first_day))
-    hi = F.least(F.last_day(ms), F.lit(last_day))
-    days = per_month.where(lo <= hi).select(
-        "user_id", "days", "month_total", "month_txn_count", F.explode(F.sequence(lo, hi)).alias("as_of")
-    )
-    month_to_date = F.aggregate(
-        F.map_values(F.map_filter(F.col("days"), lambda d, _: d <= F.dayofmonth(F.col("as_of")))),
-        zero_total(),
-        lambda acc, x: (acc + x).cast(TOTAL),
+    days = month_day_totals(ledger, start, end).select(
+        "user_id",
+        "month_start",
+        "month_total",
+        "month_txn_count",
+        "days",
+        F.explode(F.sequence(F.lit(1), days_in_month(ms))).alias("d"),
     )
-    return days.select(
-        "as_of",
+    upto = Window.partitionBy("user_id", "month_start").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    running = days.select(
+        F.make_date(F.year(ms), F.month(ms), F.col("d")).alias("as_of"),
         "user_id",
         "month_total",
         "month_txn_count",
-        month_to_date.alias("month_to_date"),
-        (F.col("month_total").cast("double") / F.dayofmonth("as_of").cast("double")).alias("daily_avg"),
+        F.sum(_day_amount(F.col("days"), F.col("d"))).over(upto).cast(TOTAL).alias("month_to_date"),
+        (F.col("month_total").cast("double") / F.col("d").cast("double")).alias("daily_avg"),
     )
+    return running.where((F.col("as_of") >= F.lit(first_day)) & (F.col("as_of") <= F.lit(last_day)))
 
 
 KPI_HISTORY_SQL = """
