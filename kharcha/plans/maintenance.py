@@ -22,6 +22,9 @@ from kharcha.operators.audits import check_constraints
 from kharcha.schema import LEDGER_COLUMNS, LEGACY_CATEGORY, LEGACY_OWNER
 from kharcha.sources.store import LedgerStore, Segment, Version
 
+# Fold a request log into one segment once it spans more segments than this.
+LOG_FOLD_EVERY = 64
+
 # Rows of a legacy export stored with a bad date or amount, for follow-up.
 MIGRATION_REPORT = "legacy_migration_report"
 
@@ -110,11 +113,20 @@ def unhandled_requests(change: Change, kind: str, requests: DataFrame, rng: tupl
 
 
 def _log(change: Change, kind: str, outcomes: DataFrame, rng: tuple) -> DataFrame:
-    """Write this run's outcomes to the log and return them, read back."""
-    seg = change.append(LOGS[kind], outcomes)
+    """Write this run's outcomes to the log and return them, read back.
+
+    A log that has grown past ``LOG_FOLD_EVERY`` segments (one per batch or
+    micro-batch) is folded into one segment sorted by ``request_id``, so
+    listing stays short and range slices skip row groups by their statistics.
+    """
+    table = LOGS[kind]
+    seg = change.append(table, outcomes)
     if rng[1] is not None:
         key = handled_key(kind)
         change.last_ids[key] = max(change.last_ids.get(key, rng[1]), rng[1])
+    if len(change.tables[table]) > LOG_FOLD_EVERY:
+        folded = change.read(table).repartitionByRange("request_id").sortWithinPartitions("request_id")
+        change.replace(table, [change.store.write_segment(table, folded)])
     return change.spark.read.parquet(seg.path)
 
 

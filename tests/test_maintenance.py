@@ -364,3 +364,21 @@ def test_created_at_ignores_session_time_zone(spark, store):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert stored == NOW
+
+
+def test_request_log_folds_and_keeps_every_outcome(spark, store, monkeypatch):
+    monkeypatch.setattr(M, "LOG_FOLD_EVERY", 2)
+    for i in range(1, 6):
+        reqs = expense_requests(spark, [(i, 2, "2024-03-02", fx.GROCERIES, "", float(i), "Cash")])
+        change = M.Change(store)
+        out = M.append_expense_requests(change, reqs, fx.AS_OF).collect()
+        change.publish()
+        assert [(r.request_id, r.id) for r in out] == [(i, 12 + i)]
+    assert len(store.current().tables[M.LOGS["expense_requests"]]) <= 2
+    logged = {r.request_id: r.id for r in store.read(M.LOGS["expense_requests"]).collect()}
+    assert logged == {i: 12 + i for i in range(1, 6)}
+    again = M.Change(store)  # a rerun of an old batch is still recognised after folding
+    out = M.append_expense_requests(again, expense_requests(spark, [(2, 2, "2024-03-02", fx.GROCERIES, "", 2.0, "Cash")]), fx.AS_OF)
+    assert [(r.request_id, r.id) for r in out.collect()] == [(2, 14)]
+    again.publish()
+    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) + 5
