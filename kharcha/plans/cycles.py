@@ -20,7 +20,7 @@ from kharcha.operators.audits import check_constraints
 from kharcha.operators.entries import distinct_entries
 from kharcha.plans import maintenance as M
 from kharcha.session import scratch_path
-from kharcha.sources.store import MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment, Version
+from kharcha.sources.store import BROADCAST_TOMBSTONES, MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment, Version
 
 # ---------------------------------------------------------------- creation and start-up
 
@@ -126,6 +126,25 @@ def compact_ledger(store: LedgerStore) -> DataFrame:
     return store.spark.read.schema(with_month).parquet(seg.path)
 
 
+# Ledger segments beyond which a compaction is worth its full rewrite.
+COMPACT_AFTER_SEGMENTS = 256
+
+
+def needs_compaction(store: LedgerStore) -> bool:
+    """Whether ``compact_ledger`` is due.
+
+    It is due once a tombstone table outgrows the bound under which reads
+    broadcast it (past that, every ledger read shuffles the ledger for the
+    anti-join), or once appends have left more than
+    ``COMPACT_AFTER_SEGMENTS`` ledger segments.  Reads only the manifest.
+    """
+    version = store.require_current()
+    too_many_tombstones = any(
+        version.counts.get(table, 0) > BROADCAST_TOMBSTONES for table, _ in TOMBSTONES["expenses"]
+    )
+    return too_many_tombstones or len(version.tables.get("expenses", [])) > COMPACT_AFTER_SEGMENTS
+
+
 # ---------------------------------------------------------------- dashboards
 
 def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:

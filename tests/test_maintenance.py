@@ -382,3 +382,19 @@ def test_request_log_folds_and_keeps_every_outcome(spark, store, monkeypatch):
     assert [(r.request_id, r.id) for r in out.collect()] == [(2, 14)]
     again.publish()
     assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) + 5
+
+
+def test_compaction_is_due_when_tombstones_outgrow_broadcast(spark, store, monkeypatch):
+    from kharcha.sources import store as store_module
+
+    assert not cycles.needs_compaction(store)
+    monkeypatch.setattr(cycles, "BROADCAST_TOMBSTONES", 1)
+    monkeypatch.setattr(store_module, "BROADCAST_TOMBSTONES", 1)
+    change = M.Change(store)
+    M.delete_expense_requests(change, spark.createDataFrame([(1, 4, 2), (2, 7, 3)], S.DELETE_REQUESTS))
+    change.publish()
+    assert cycles.needs_compaction(store)
+    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) - 2  # shuffled anti-join path
+    cycles.compact_ledger(store)
+    assert not cycles.needs_compaction(store)
+    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) - 2
