@@ -81,7 +81,7 @@ def register_users(
     """
     checked = validate_registrations(requests, admin)
     valid = checked.where(F.col("status") == "ok")
-    existing = users.select(F.col("username").alias("normalized_name")).distinct()
+    existing = users.select(F.col("username").alias("normalized_name"))
     fresh = valid.join(existing, "normalized_name", "left_anti")
     winners = fresh.groupBy("normalized_name").agg(F.min("request_id").alias("request_id"))
     accepted = assign_ids(
@@ -113,15 +113,20 @@ def match_credentials(users: DataFrame, requests: DataFrame, admin: str) -> Data
     ``invalid``, without telling an unknown name from a wrong password.
     """
     _check_admin(admin)
-    accounts = users.groupBy(F.col("username").alias("_name"), F.col("password_hash").alias("_digest")).agg(
-        F.min("id").alias("_uid")
-    )
     typed = requests.select(
         "request_id",
         (is_blank(F.col("username")) | is_blank(F.col("password"))).alias("_missing"),
         normalize_username(F.col("username")).alias("_name"),
         credential_digest(F.col("password")).alias("_digest"),
     )
+    # Only accounts named in the batch are grouped (a name could in principle
+    # be stored twice; the smallest id answers).
+    accounts = (
+        users.select(F.col("username").alias("_name"), F.col("password_hash").alias("_digest"), "id")
+        .join(typed.select("_name", "_digest"), ["_name", "_digest"], "left_semi")
+        .groupBy("_name", "_digest")
+        .agg(F.min("id").alias("_uid"))
+    )
     joined = typed.join(accounts, ["_name", "_digest"], "left")
     ok = ~F.col("_missing") & F.col("_uid").isNotNull()
     return joined.select(
@@ -144,7 +149,12 @@ def resolve_offboarding(users: DataFrame, ledger: DataFrame, requests: DataFrame
     rows carry the account id and the number of distinct ledger ids it owns.
     """
     named = requests.select("request_id", "username")
-    accounts = users.groupBy("username").agg(F.min("id").alias("_uid"))
+    accounts = (
+        users.select("username", "id")
+        .join(named.select("username"), "username", "left_semi")
+        .groupBy("username")
+        .agg(F.min("id").alias("_uid"))
+    )
     refused = F.coalesce(F.col("username") == F.lit(admin), F.lit(False))
     hits = named.where(~refused).join(accounts, "username", "inner")
     winners = hits.groupBy("username").agg(F.min("request_id").alias("request_id"), F.first("_uid").alias("_uid"))
@@ -190,7 +200,12 @@ def ensure_accounts(
     username, status, id`` with ``id`` the account the name maps to after
     the run.  Existing accounts keep their stored digest.
     """
-    existing = users.groupBy("username").agg(F.min("id").alias("_existing"))
+    existing = (
+        users.select("username", "id")
+        .join(seeds.select("username"), "username", "left_semi")
+        .groupBy("username")
+        .agg(F.min("id").alias("_existing"))
+    )
     marked = seeds.join(existing, "username", "left")
     firsts = (
         marked.where(F.col("_existing").isNull()).groupBy("username").agg(F.min("request_id").alias("request_id"))
