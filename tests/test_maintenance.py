@@ -398,3 +398,15 @@ def test_compaction_is_due_when_tombstones_outgrow_broadcast(spark, store, monke
     cycles.compact_ledger(store)
     assert not cycles.needs_compaction(store)
     assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) - 2
+
+
+def test_compaction_is_due_after_many_appends(spark, store, monkeypatch):
+    monkeypatch.setattr(cycles, "COMPACT_AFTER_SEGMENTS", 2)
+    for i in range(1, 3):
+        change = M.Change(store)
+        M.append_expense_requests(change, expense_requests(spark, [(i, 2, None, fx.PETS, "", 1.0, "Cash")]), fx.AS_OF)
+        change.publish()
+    assert cycles.needs_compaction(store)
+    cycles.compact_ledger(store)
+    assert not cycles.needs_compaction(store)
+    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) + 2
