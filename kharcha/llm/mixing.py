@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kharcha.llm.components import stored
 from kharcha.llm.running import running_start
 from kharcha.session import scratch_path
 
@@ -166,6 +167,26 @@ def mix_documents(
     ).select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
+def mixture(docs: DataFrame, **options) -> DataFrame:
+    """The documents of the mix, with all their columns, as often as the mix takes them.
+
+    A document comes as often as :func:`mix_documents` takes its words, rounded
+    to whole documents; those without words, which take no room, stay once.
+    Rows that repeat a ``doc_id`` share what the mix takes of them.
+    """
+    times = F.when(F.sum("size") == 0, F.count("*")).otherwise(F.round(F.count("*") * F.sum("taken") / F.sum("size")))
+    share = stored(
+        mix_documents(docs, **options).groupBy(F.col("doc_id").alias("_doc")).agg(F.count("*").alias("_rows"), times.cast("int").alias("_times")),
+        "mix-times",
+    )
+    whole = docs.select(F.struct("*").alias("_row")).join(share, F.col("_row.doc_id").eqNullSafe(F.col("_doc")))
+    # The copies due are dealt evenly to a doc_id's rows, which a hash of the row puts in order.
+    even = F.floor(F.col("_times") / F.col("_rows"))
+    lone = F.when(F.pmod(F.xxhash64("_row"), F.col("_rows")) < F.pmod(F.col("_times"), F.col("_rows")), 1).otherwise(0)
+    copies = F.sequence(F.lit(1), (even + lone).cast("int"))
+    return whole.where(even + lone > 0).select("_row", F.explode(copies)).select("_row.*")
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from every document."""
     return mix_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
