@@ -7,8 +7,9 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kharcha.llm import language, mixing, pieces, simhash
+from kharcha.llm import language, mixing, pieces, repeats, simhash
 from kharcha.llm.components import stored
 
 
@@ -22,6 +23,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return simhash.one_of_each(docs)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove long passages that occur more than once; ``n_chars`` follows the text."""
+    left = repeats.without_repeats(docs)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def in_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
     return mixing.mixture(docs)
@@ -35,6 +42,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", known_language),
     ("near_copies", without_near_copies),
+    ("repeats", without_repeats),
     ("mix", in_target_mix),
     ("tokens", encoded),
 ]
