@@ -131,9 +131,10 @@ def mix_documents(
     passed = F.floor(F.col("turn") / F.col("per_pass"))
     index = F.pmod(F.col("turn"), F.col("per_pass"))
     due = F.col("quota") - passed * F.col("source_size") - index * block
-    reads = (
+    reads = stored(
         schedule.join(targets.select("source_no", "source_size", "quota", "per_pass"), "source_no")
-        .select("source_no", index.cast("long").alias("block"), F.least(block, due).alias("upto"))
+        .select("source_no", index.cast("long").alias("block"), F.least(block, due).alias("upto")),
+        "schedule",
     )
 
     # A source's shuffled text: its documents in hash order, cut into blocks of equally many words.
