@@ -82,13 +82,20 @@ def cut_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["gram", "stretch", "times", "places", "body"])
 
 
-def settle(rows: list[tuple]) -> pd.DataFrame:
-    """Which strings of some stretches are repeated.
+#: Strings of an n-gram that is gathered in more than one place: hash, where it was seen, and how often.
+SEEN = np.dtype([("code", "u8"), ("gram", "i8"), ("stretch", "i8"), ("first", "i8"), ("times", "i8")])
 
-    Rows with ``times`` 0 say that the strings from ``first`` to ``last`` of a
-    stretch are.  For n-grams with more than one place the other rows give how
-    often a string, known by its ``code``, was seen here; where that is once,
-    ``first`` tells where it starts.
+
+def spans_of(gram: np.ndarray, stretch: np.ndarray, first: np.ndarray, last: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"gram": gram, "stretch": stretch, "first": first, "last": last, "part": -1, "seen": None})
+
+
+def settle(rows: list[tuple], parts: int) -> pd.DataFrame:
+    """Which strings of some stretches are repeated: those from ``first`` to ``last``.
+
+    Of n-grams with more than one place, the strings seen here are also
+    returned, packed in ``seen`` and dealt to ``parts`` by their hash, as they
+    may be repeated in another place.
     """
     gram, stretch, times, places = (np.array(c, np.int64) for c in list(zip(*rows))[:4])
     bodies = [r[4] for r in rows]
@@ -97,30 +104,46 @@ def settle(rows: list[tuple]) -> pd.DataFrame:
     edge = np.diff(np.r_[False, repeated, False].astype(np.int8))
     first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
     own = np.searchsorted(base, first, "right") - 1
-    out = [pd.DataFrame({"gram": gram[own], "stretch": stretch[own], "first": first - base[own], "last": last - base[own], "code": 0, "times": 0})]
-    if (places > 1).any():
-        at = np.flatnonzero((count > 0) & np.repeat(places > 1, np.diff(base)))
+    out = [spans_of(gram[own], stretch[own], first - base[own], last - base[own])]
+    at = np.flatnonzero((count > 0) & np.repeat(places > 1, np.diff(base)))
+    if len(at):
         many = at[count[at] > 1]
         at = np.r_[at[count[at] == 1], many[np.unique(code[many], return_index=True)[1]]]
         own = np.searchsorted(base, at, "right") - 1
-        place = at - base[own]
-        out.append(pd.DataFrame({"gram": gram[own], "stretch": stretch[own], "first": place, "last": place, "code": code[at].view(np.int64), "times": count[at]}))
+        seen = np.empty(len(at), SEEN)
+        for name, values in zip(SEEN.names, (code[at], gram[own], stretch[own], at - base[own], count[at])):
+            seen[name] = values
+        part = (seen["code"] % np.uint64(parts)).astype(np.int64)
+        seen, part = seen[np.argsort(part, kind="stable")], np.sort(part)
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        packed = [x.tobytes() for x in np.split(seen, cuts)]
+        out.append(pd.DataFrame({"gram": 0, "stretch": 0, "first": 0, "last": 0, "part": part[np.r_[0, cuts]], "seen": packed}))
     return pd.concat(out)
 
 
-def settle_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def settle_apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strings that occur once in each of several places."""
+    packed = [x for frame in frames for x in frame["seen"]]
+    if packed:
+        seen = np.frombuffer(b"".join(packed), SEEN)
+        _, string = np.unique(seen["code"], return_inverse=True)
+        late = seen[(np.bincount(string, weights=seen["times"])[string] > 1) & (seen["times"] == 1)]
+        yield spans_of(late["gram"], late["stretch"], late["first"], late["first"])
+
+
+def settle_groups(frames: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
     """Settle whole groups of stretches, about ``CHUNK`` bytes at a time; rows come group by group."""
     held: list[tuple] = []
     size, group = 0, None
     for frame in frames:
         for row in zip(frame["gram"], frame["stretch"], frame["times"], frame["places"], frame["body"], frame["place"]):
             if size >= CHUNK and (row[0], row[5]) != group:
-                yield settle(held)
+                yield settle(held, parts)
                 held, size = [], 0
             held.append(row)
             size, group = size + len(row[4]), (row[0], row[5])
     if held:
-        yield settle(held)
+        yield settle(held, parts)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -153,16 +176,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         cut_stretches, "gram long, stretch long, times long, places long, body binary"
     )
     place = F.pmod("stretch", "places").alias("place")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "gram long, stretch long, first long, last long, part long, seen binary"
     settled = stored(
         bodies.select("*", place).repartition("gram", "place").sortWithinPartitions("gram", "place")
-        .mapInPandas(settle_groups, "gram long, stretch long, first long, last long, code long, times long"),
+        .mapInPandas(lambda f: settle_groups(f, parts), schema),
         "settled",
     )
-    apart = settled.where("times > 0")
-    often = stored(apart.groupBy("gram", "code").agg(F.sum("times").alias("seen")).where("seen > 1").select("gram", "code"), "often")
-    late = apart.where("times = 1").join(often, ["gram", "code"], "left_semi")
+    late = settled.where("part >= 0").repartition("part").mapInPandas(settle_apart, schema)
     columns = ["gram", "stretch", "first", "last"]
-    repeated = stored(settled.where("times = 0").select(columns).union(late.select(columns)), "repeated")
+    repeated = stored(settled.where("part < 0").select(columns).union(late.select(columns)), "repeated")
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + STRING - 1).alias("last"))
     return (
         open_.join(repeated, ["gram", "stretch"])
