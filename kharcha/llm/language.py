@@ -144,13 +144,18 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     Only ``text`` and non-null ``lang`` of documents that aren't held out are
     used, and of a long text one piece.
     """
+    order = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 1)
+    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    # A hash below the limit leaves a few times as many documents as are wanted, of however many there are.
+    limits = labelled.groupBy("lang").agg((F.lit(4.0 * sample) / F.count("*") * F.lit(2.0**63)).alias("_limit"))
     length = F.length("text")
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(length - PIECE, F.lit(1)))
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    order = Window.partitionBy("lang").orderBy("_order", "piece")
     rows = (
-        labelled.select("lang", F.xxhash64(F.lit("sample"), "doc_id").alias("_order"), F.substring(F.col("text"), start.cast("int"), F.lit(PIECE)).alias("piece"))
-        .withColumn("_rank", F.row_number().over(order))
+        labelled.withColumn("_order", order)
+        .join(limits, "lang")
+        .where((F.col("_order") < F.col("_limit")) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", "_order", F.substring(F.col("text"), start.cast("int"), F.lit(PIECE)).alias("piece"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "piece")))
         .where(F.col("_rank") <= sample)
         .select("lang", "piece", "_order")
         .toPandas()
