@@ -145,21 +145,26 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     used, and of a long text one piece.
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 1)
-    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    # A hash below the limit leaves a few times as many documents as are wanted, of however many there are.
-    limits = labelled.groupBy("lang").agg((F.lit(4.0 * sample) / F.count("*") * F.lit(2.0**63)).alias("_limit"))
+    labelled = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    # Documents are chosen by their narrow columns; text is read for the chosen ones only.
+    chosen = (
+        labelled.select("doc_id", "lang", order.alias("_order"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id")))
+        .where(F.col("_rank") <= sample)
+        .select(F.col("doc_id").alias("_chosen"), "lang", "_order")
+        .distinct()
+    )
     length = F.length("text")
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(length - PIECE, F.lit(1)))
     rows = (
-        labelled.withColumn("_order", order)
-        .join(limits, "lang")
-        .where((F.col("_order") < F.col("_limit")) & F.col("text").rlike(r"\p{L}"))
-        .select("lang", "_order", F.substring(F.col("text"), start.cast("int"), F.lit(PIECE)).alias("piece"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "piece")))
-        .where(F.col("_rank") <= sample)
+        docs.where(F.col("text").rlike(r"\p{L}"))
+        .select("doc_id", F.substring(F.col("text"), start.cast("int"), F.lit(PIECE)).alias("piece"))
+        .join(chosen, F.col("doc_id") == F.col("_chosen"))
         .select("lang", "piece", "_order")
         .toPandas()
         .sort_values(["lang", "_order", "piece"])
+        .groupby("lang", sort=False)
+        .head(sample)
     )
     return LanguageModel(rows["piece"].tolist(), rows["lang"].tolist())
 
