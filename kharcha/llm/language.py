@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kharcha.llm.components import stored
+
 #: Lengths of the n-grams, in bytes of lower-cased UTF-8.
 GRAMS = (2, 3, 4)
 #: Bytes of a piece, and pieces scored in one matrix product.
@@ -147,12 +149,13 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     order = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 1)
     labelled = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
     # Documents are chosen by their narrow columns; text is read for the chosen ones only.
-    chosen = (
+    chosen = stored(
         labelled.select("doc_id", "lang", order.alias("_order"))
         .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id")))
         .where(F.col("_rank") <= sample)
         .select(F.col("doc_id").alias("_chosen"), "lang", "_order")
-        .distinct()
+        .distinct(),
+        "chosen",
     )
     length = F.length("text")
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(length - PIECE, F.lit(1)))

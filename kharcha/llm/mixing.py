@@ -126,6 +126,7 @@ def mix_documents(
     targets = spark.read.parquet(targets_path)
     slots = targets.agg(F.sum("n_slots")).first()[0] or 0
 
+    # Tables of slots and of documents grow with the corpus, so they are never broadcast, however small their files.
     # Words that each slot reads from its block: all of it, but for the source's last slot.
     schedule = source_schedule(targets.select("source_no", "n_slots"), slots)
     passed = F.floor(F.col("turn") / F.col("per_pass"))
@@ -155,13 +156,13 @@ def mix_documents(
         F.least(ends - F.col("block") * block, block).alias("_to"),
     )
     took = (
-        pieces.join(reads, ["source_no", "block"])
+        pieces.join(reads.hint("merge"), ["source_no", "block"])
         .groupBy("source_no", "start", "doc_id")
         .agg(F.sum(F.greatest(F.least("_to", "upto") - F.col("_from"), F.lit(0))).alias("taken"))
         .select(F.col("source_no").alias("_no"), F.col("start").alias("_start"), F.col("doc_id").alias("_doc"), "taken")
     )
     return laid.join(
-        took,
+        took.hint("merge"),
         (F.col("source_no") == F.col("_no")) & (F.col("start") == F.col("_start"))
         & F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("size") > 0),
         "left",
@@ -180,7 +181,7 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
         mix_documents(docs, **options).groupBy(F.col("doc_id").alias("_doc")).agg(F.count("*").alias("_rows"), times.cast("int").alias("_times")),
         "mix-times",
     )
-    whole = docs.select(F.struct("*").alias("_row")).join(share, F.col("_row.doc_id").eqNullSafe(F.col("_doc")))
+    whole = docs.select(F.struct("*").alias("_row")).join(share.hint("merge"), F.col("_row.doc_id").eqNullSafe(F.col("_doc")))
     # The copies due are dealt evenly to a doc_id's rows, which a hash of the row puts in order.
     even = F.floor(F.col("_times") / F.col("_rows"))
     lone = F.when(F.pmod(F.xxhash64("_row"), F.col("_rows")) < F.pmod(F.col("_times"), F.col("_rows")), 1).otherwise(0)

@@ -172,7 +172,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("gram", "stretch", "times", F.coalesce("places", F.lit(1)).alias("places"), "at.start", "at.starts")).alias("shown"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
-    bodies = docs.join(stored(by_doc, "shown"), same).select("text", "shown").mapInPandas(
+    bodies = docs.join(stored(by_doc, "shown").hint("merge"), same).select("text", "shown").mapInPandas(
         cut_stretches, "gram long, stretch long, times long, places long, body binary"
     )
     place = F.pmod("stretch", "places").alias("place")
@@ -239,7 +239,7 @@ def with_cuts(docs: DataFrame) -> DataFrame:
     whole = docs.select(F.struct("*").alias("_row"))
     text = F.col("_row.text").cast("string")
     same = F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_key"))
-    return whole.join(spans, same, "left").select("_row", cut(text, F.col("spans")).alias("_cut"))
+    return whole.join(spans.hint("merge"), same, "left").select("_row", cut(text, F.col("spans")).alias("_cut"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -160,7 +160,8 @@ def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MO
     found = near_duplicates(docs, words, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = stored(found.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows")), "kept")
     whole = docs.select(F.struct("*").alias("_row"))
-    stays = whole.join(kept, F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_kept")))
+    # A table of all documents grows with them, so it is never broadcast, however small its file.
+    stays = whole.join(kept.hint("merge"), F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_kept")))
     once = stays.where(F.col("_rows") == 1).select("_row")
     again = stays.where(F.col("_rows") > 1).groupBy("_kept").agg(F.min_by("_row", F.xxhash64("_row")).alias("_row"))
     return once.union(again.select("_row")).select("_row.*")
