@@ -28,7 +28,9 @@ def _job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
-def _value(default, text: str):
+def _value(default, text: str, annotation: str = ""):
+    if default is None and "int" in str(annotation):
+        return int(text)
     if isinstance(default, bool):
         return text.lower() in ("1", "true", "yes")
     if isinstance(default, int):
@@ -50,13 +52,14 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     fn = _job(args.job)
-    defaults = {k: p.default for k, p in inspect.signature(fn).parameters.items()}
+    parameters = inspect.signature(fn).parameters
+    defaults = {k: p.default for k, p in parameters.items()}
     kwargs = {}
     for item in args.param:
         name, _, text = item.partition("=")
         if name not in defaults:
             raise SystemExit(f"{args.job} has no parameter {name!r}")
-        kwargs[name] = _value(defaults[name], text)
+        kwargs[name] = _value(defaults[name], text, parameters[name].annotation)
     spark = build_session(master=args.master)
     fn(spark, args.root, **kwargs).write.parquet(args.output)
 

@@ -66,7 +66,11 @@ def period_label(year: Column, month: Column, style: str = "short") -> Column:
 
 def joined_label(col: Column) -> Column:
     """12-hour join-time label, such as ``05 Dec 2023, 12:07 AM``."""
-    return F.date_format(col, "dd MMM yyyy, hh:mm a")
+    # Clock time comes from the value's own fields, as formatting a zone-free time would shift it in some session zones.
+    hour = F.lpad((F.pmod(F.hour(col) + 11, F.lit(12)) + 1).cast("string"), 2, "0")
+    half = F.when(F.hour(col) < 12, "AM").otherwise("PM")
+    minute = F.lpad(F.minute(col).cast("string"), 2, "0")
+    return F.concat(F.date_format(col.cast("date"), "dd MMM yyyy"), F.lit(", "), hour, F.lit(":"), minute, F.lit(" "), half)
 
 
 def first_weekday(month_start: Column) -> Column:

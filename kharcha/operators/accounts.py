@@ -37,11 +37,11 @@ def _wall_clock(now) -> Column:
 
 
 def _new_accounts(rows: DataFrame, now: dt.datetime) -> DataFrame:
-    """Account rows from ``id, username, password`` (the password is hashed here)."""
+    """Account rows from ``id, username, password_hash``."""
     return rows.select(
         "id",
         "username",
-        credential_digest(F.col("password")).alias("password_hash"),
+        "password_hash",
         _wall_clock(now).alias("created_at"),
     )
 
@@ -85,7 +85,10 @@ def register_users(
     fresh = valid.join(existing, "normalized_name", "left_anti")
     winners = fresh.groupBy("normalized_name").agg(F.min("request_id").alias("request_id"))
     accepted = assign_ids(
-        fresh.join(winners, ["normalized_name", "request_id"], "left_semi").select("request_id", "normalized_name", "password"),
+        fresh.join(winners, ["normalized_name", "request_id"], "left_semi").select(
+            # Numbering writes its rows to the checkpoint folder, so the password is hashed before.
+            "request_id", "normalized_name", credential_digest(F.col("password")).alias("password_hash")
+        ),
         "request_id",
         last_id,
     )
@@ -123,7 +126,7 @@ def match_credentials(users: DataFrame, requests: DataFrame, admin: str) -> Data
     # be stored twice; the smallest id answers).
     accounts = (
         users.select(F.col("username").alias("_name"), F.col("password_hash").alias("_digest"), "id")
-        .join(typed.select("_name", "_digest"), ["_name", "_digest"], "left_semi")
+        .join(typed.select("_name", "_digest").distinct(), ["_name", "_digest"], "left_semi")
         .groupBy("_name", "_digest")
         .agg(F.min("id").alias("_uid"))
     )
@@ -151,7 +154,7 @@ def resolve_offboarding(users: DataFrame, ledger: DataFrame, requests: DataFrame
     named = requests.select("request_id", "username")
     accounts = (
         users.select("username", "id")
-        .join(named.select("username"), "username", "left_semi")
+        .join(named.select("username").distinct(), "username", "left_semi")
         .groupBy("username")
         .agg(F.min("id").alias("_uid"))
     )
@@ -211,7 +214,9 @@ def ensure_accounts(
         marked.where(F.col("_existing").isNull()).groupBy("username").agg(F.min("request_id").alias("request_id"))
     )
     inserted = assign_ids(
-        marked.join(firsts, ["username", "request_id"], "left_semi").select("request_id", "username", "password"),
+        marked.join(firsts, ["username", "request_id"], "left_semi").select(
+            "request_id", "username", credential_digest(F.col("password")).alias("password_hash")
+        ),
         "request_id",
         last_id,
     )

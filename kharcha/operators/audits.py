@@ -148,8 +148,9 @@ UNPIVOT (violations FOR rule IN (date_null, amount_null, amount_not_positive, ex
 def unknown_categories(ledger: DataFrame) -> DataFrame:
     """Stored category labels outside the picker list, with entry and owner counts."""
     return (
-        distinct_entries(ledger, ["user_id", "expense_type"])
-        .where(F.col("expense_type").isNotNull() & ~is_known_category(F.col("expense_type")))
+        distinct_entries(
+            ledger.where(F.col("expense_type").isNotNull() & ~is_known_category(F.col("expense_type"))), ["user_id", "expense_type"]
+        )
         .groupBy("expense_type")
         .agg(F.count(F.lit(1)).alias("entries"), F.countDistinct("user_id").alias("owners"))
     )
@@ -166,32 +167,13 @@ GROUP BY expense_type
 def duplicate_entry_ids(ledger: DataFrame) -> DataFrame:
     """Ids stored on more than one row, and whether all copies agree.
 
-    Each row is reduced to ``id`` plus two independent fingerprints of all
-    its other columns (64-bit xxHash and 32-bit Murmur3, each fed a NULL flag
-    per column so NULLs in different columns cannot alias), and one
-    aggregation keyed by id keeps the row count and the smallest and largest
-    fingerprints.  Copies agree when both fingerprints are constant, so the
-    shuffle carries about 20 bytes per row instead of whole rows.  Rows that
-    differ are always reported as such; two different rows could only pass
-    as equal through a simultaneous 64-bit and 32-bit hash collision.
+    Only the ids are counted for the whole ledger; whole rows are compared for
+    the few ids that occur more than once.
     """
-    cols = [c for c in LEDGER_COLUMNS if c != "id"]
-    parts = []
-    for c in cols:
-        parts += [F.col(c), F.col(c).isNull()]
-    prints = ledger.select("id", F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2"))
-    return (
-        prints.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("_h1").alias("_lo1"),
-            F.max("_h1").alias("_hi1"),
-            F.min("_h2").alias("_lo2"),
-            F.max("_h2").alias("_hi2"),
-        )
-        .where(F.col("copies") > 1)
-        .select("id", "copies", ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("identical"))
-    )
+    repeated = ledger.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    row = F.struct(*[c for c in LEDGER_COLUMNS if c != "id"])
+    kinds = ledger.join(repeated.select("id"), "id", "left_semi").groupBy("id", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    return kinds.groupBy("id").agg(F.sum("_n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical"))
 
 
 DUPLICATE_ENTRY_IDS_SQL = """

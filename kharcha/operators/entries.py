@@ -28,4 +28,5 @@ def distinct_entries(ledger: DataFrame, columns: Sequence[str] | None = None, di
     if "id" not in cols:
         cols = ["id", *cols]
     projected = ledger.select(*cols)
-    return projected if distinct else projected.dropDuplicates(["id"])
+    # Copies are whole-row copies, so comparing all columns keeps one row per id and lets Spark use a hash aggregate.
+    return projected if distinct else projected.distinct()

@@ -20,7 +20,8 @@ from kharcha.operators.audits import check_constraints
 from kharcha.operators.entries import distinct_entries
 from kharcha.plans import maintenance as M
 from kharcha.session import scratch_path
-from kharcha.sources.store import BROADCAST_TOMBSTONES, MONTH_COLUMN, TOMBSTONES, LedgerStore, Segment, Version
+from kharcha.sources.store import MONTH_COLUMN, LedgerStore, Segment, Version
+from kharcha.sources.tables import schema_conflicts
 
 # ---------------------------------------------------------------- creation and start-up
 
@@ -65,9 +66,11 @@ def upgrade_stored_ledger(store: LedgerStore) -> bool:
             rewritten.append(seg)
             continue
         raw = store.spark.read.parquet(seg.path)
-        upgraded = M.upgrade_legacy_schema(raw).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.EXPENSES.fields]
-        )
+        upgraded = M.upgrade_legacy_schema(raw)
+        if schema_conflicts(upgraded.schema, S.EXPENSES):
+            # An old export with text dates and floating amounts: bad ones become NULL, no row is lost.
+            upgraded = M.typed_legacy(raw)
+        upgraded = upgraded.select(*S.EXPENSES.fieldNames())
         new_seg = store.write_segment("expenses", upgraded, by_month=True)
         rewritten.append(new_seg)
         changed = True
@@ -83,9 +86,11 @@ def prepare_store_at_start(store: LedgerStore, seeds: DataFrame, now, last_id: i
     ``step, changed, rows_added``.
     """
     spark = store.spark
+    # A ledger that is already there may need the upgrade before its rows can be read.
+    present = store.has_table("expenses")
+    upgraded = present and upgrade_stored_ledger(store)
     init = init_tables(store)
     init_changed = init.where(F.col("created")).limit(1).count() > 0
-    upgraded = upgrade_stored_ledger(store)
     change = M.Change(store)
     outcomes = M.ensure_bootstrap_accounts(change, seeds, now, last_id)
     inserted = outcomes.where(F.col("status") == "inserted").count()
@@ -105,23 +110,13 @@ def prepare_store_at_start(store: LedgerStore, seeds: DataFrame, now, last_id: i
 def compact_ledger(store: LedgerStore) -> DataFrame:
     """Rewrite the ledger as one month-partitioned segment sorted by owner and date.
 
-    Tombstoned rows are folded in (the accounts table is rewritten too, since
-    owner tombstones hide accounts as well), and the tombstones are cleared.
-    Every remaining row is unchanged: copies, undated rows and orphans stay.
-    The new version is published only after both rewrites are complete.
+    Every row is unchanged: copies, undated rows and orphans stay.
+    The new version is published only after the rewrite is complete.
     Returns the rewritten ledger read back, with ``month_start``.
     """
     base = store.require_current()
     seg = store.write_segment("expenses", store.read("expenses", base), by_month=True)
-    tables = {"expenses": [seg]}
-    counts = {}
-    for tomb_table, _ in TOMBSTONES["expenses"]:
-        if base.tables.get(tomb_table):
-            tables[tomb_table] = []
-            counts[tomb_table] = 0
-    if base.tables.get("owner_tombstones") and "users" in base.tables:
-        tables["users"] = [store.write_segment("users", store.read("users", base))]
-    store.publish(base, tables, {}, note="compact ledger", counts=counts)
+    store.publish(base, {"expenses": [seg]}, {}, note="compact ledger")
     with_month = T.StructType(S.EXPENSES.fields + [T.StructField(MONTH_COLUMN, T.DateType(), True)])
     return store.spark.read.schema(with_month).parquet(seg.path)
 
@@ -133,16 +128,10 @@ COMPACT_AFTER_SEGMENTS = 256
 def needs_compaction(store: LedgerStore) -> bool:
     """Whether ``compact_ledger`` is due.
 
-    It is due once a tombstone table outgrows the bound under which reads
-    broadcast it (past that, every ledger read shuffles the ledger for the
-    anti-join), or once appends have left more than
-    ``COMPACT_AFTER_SEGMENTS`` ledger segments.  Reads only the manifest.
+    It is due once appends have left more than ``COMPACT_AFTER_SEGMENTS``
+    ledger segments.  Reads only the manifest.
     """
-    version = store.require_current()
-    too_many_tombstones = any(
-        version.counts.get(table, 0) > BROADCAST_TOMBSTONES for table, _ in TOMBSTONES["expenses"]
-    )
-    return too_many_tombstones or len(version.tables.get("expenses", [])) > COMPACT_AFTER_SEGMENTS
+    return len(store.require_current().tables.get("expenses", [])) > COMPACT_AFTER_SEGMENTS
 
 
 # ---------------------------------------------------------------- dashboards
@@ -267,7 +256,7 @@ def refresh_touched_months(store: LedgerStore, touched: DataFrame) -> DataFrame:
         delta = _monthly_rows(fresh, stamp).unionByName(_monthly_rows(gone, stamp, removed=True))
         segments.append(store.write_segment(MONTHLY_TABLE, delta))
     if len(segments) > FOLD_EVERY:
-        pending = Version(base.number, {**base.tables, MONTHLY_TABLE: segments}, base.last_ids, counts=base.counts)
+        pending = Version(base.number, {**base.tables, MONTHLY_TABLE: segments}, base.last_ids)
         segments = [store.write_segment(MONTHLY_TABLE, _monthly_rows(read_monthly_totals(store, pending), stamp))]
     store.publish(base, {MONTHLY_TABLE: segments}, {}, note="refresh touched months")
     return read_monthly_totals(store)

@@ -20,7 +20,7 @@ from kharcha.functions.money import amount_from_double
 from kharcha.operators import accounts, maintenance
 from kharcha.operators.audits import check_constraints
 from kharcha.schema import LEDGER_COLUMNS, LEGACY_CATEGORY, LEGACY_OWNER
-from kharcha.sources.store import LedgerStore, Segment, Version
+from kharcha.sources.store import DECLARED, LedgerStore, Segment, Version
 
 # Fold a request log into one segment once it spans more segments than this.
 LOG_FOLD_EVERY = 64
@@ -46,7 +46,6 @@ class Change:
         self.base = base if base is not None else store.require_current()
         self.tables = {t: list(segs) for t, segs in self.base.tables.items()}
         self.last_ids = dict(self.base.last_ids)
-        self.counts = dict(self.base.counts)
         self.touched: set[str] = set()
 
     @property
@@ -54,7 +53,7 @@ class Change:
         return self.store.spark
 
     def view(self) -> Version:
-        return Version(self.base.number, self.tables, self.last_ids, counts=self.counts)
+        return Version(self.base.number, self.tables, self.last_ids)
 
     def read(self, table: str, months: list | None = None) -> DataFrame | None:
         return self.store.read(table, self.view(), months)
@@ -69,18 +68,23 @@ class Change:
         self.tables[table] = segments
         self.touched.add(table)
 
-    def add_tombstones(self, table: str, keys: DataFrame) -> int:
-        """Record removed keys (one column) in tombstone ``table``; returns how many."""
-        seg = self.append(table, keys.toDF("key"))
-        added = self.spark.read.parquet(seg.path).count()
-        self.counts[table] = self.counts.get(table, 0) + added
-        return added
+    def remove(self, table: str, keys: DataFrame, column: str) -> None:
+        """Write ``table`` anew without the rows whose ``column`` is among ``keys`` (one column).
+
+        Deletes hit nearly every month, so the whole table is written once per
+        batch; rows added later are not affected.  Nothing is written if there
+        are no keys.
+        """
+        if keys.isEmpty():
+            return
+        left = self.read(table).join(keys.toDF(column), column, "left_anti").select(*DECLARED[table].fieldNames())
+        self.replace(table, [self.store.write_segment(table, left, by_month=table == "expenses")])
 
     def publish(self, note: str = "") -> Version | None:
         """Publish the change; nothing is published when no table changed."""
         if not self.touched and self.last_ids == self.base.last_ids:
             return None
-        return self.store.publish(self.base, self.tables, self.last_ids, note, self.counts)
+        return self.store.publish(self.base, self.tables, self.last_ids, note)
 
 
 # ---------------------------------------------------------------- helpers
@@ -179,13 +183,13 @@ def append_expense_requests(change: Change, requests: DataFrame, as_of, last_id:
 
 
 def delete_expense_requests(change: Change, requests: DataFrame) -> DataFrame:
-    """Apply owner-checked deletes by recording the removed ids as tombstones."""
+    """Apply owner-checked deletes and write the surviving ledger."""
     rng = request_range(requests)
     fresh = _fresh(change, "delete_requests", rng)
     todo = requests if fresh else unhandled_requests(change, "delete_requests", requests, rng)
     resolved = maintenance.resolve_deletes(change.read("expenses"), todo)
     logged = _log(change, "delete_requests", resolved, rng)
-    change.add_tombstones("expense_tombstones", logged.where(F.col("status") == "deleted").select("id"))
+    change.remove("expenses", logged.where(F.col("status") == "deleted").select("id"), "id")
     return _outcomes_for(change, "delete_requests", requests, rng, logged, fresh)
 
 
@@ -205,7 +209,7 @@ def register_accounts(change: Change, requests: DataFrame, admin: str, now, last
 def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame:
     """Remove named accounts and every ledger row they own, in one version.
 
-    One owner tombstone hides both the account and all of its ledger rows.
+    An entry accepted later for a removed owner stays in the ledger.
     """
     users = change.read("users")
     rng = request_range(requests)
@@ -213,7 +217,9 @@ def offboard_users(change: Change, requests: DataFrame, admin: str) -> DataFrame
     todo = requests if fresh else unhandled_requests(change, "user_delete_requests", requests, rng)
     resolved = accounts.resolve_offboarding(users, change.read("expenses"), todo, admin).drop("username")
     logged = _log(change, "user_delete_requests", resolved, rng)
-    change.add_tombstones("owner_tombstones", logged.where(F.col("status") == "deleted").select("user_id"))
+    gone = logged.where(F.col("status") == "deleted").select("user_id")
+    change.remove("users", gone, "id")
+    change.remove("expenses", gone, "user_id")
     return _outcomes_for(change, "user_delete_requests", requests, rng, logged, fresh)
 
 
@@ -256,7 +262,12 @@ def migrate_legacy(legacy: DataFrame) -> DataFrame:
     rounded half-up to cents from their shortest text (NaN, NULL or too large
     give NULL).  ``status`` is ``bad_amount``, then ``bad_date``, else ``ok``.
     """
-    upgraded = upgrade_legacy_schema(legacy).dropDuplicates(["id"])
+    return typed_legacy(legacy.dropDuplicates(["id"]))
+
+
+def typed_legacy(legacy: DataFrame) -> DataFrame:
+    """Every legacy export row in the current ledger schema, with a status (see :func:`migrate_legacy`)."""
+    upgraded = upgrade_legacy_schema(legacy)
     parsed = parse_iso_date(F.col("date"))
     amount = amount_from_double(F.col("amount"))
     return upgraded.select(

@@ -3,8 +3,8 @@
 Plain Parquet has no transactions, so changes are published as versions::
 
     root/data/<table>/seg=<id>/      Parquet written once by one job, never changed
-    root/versions/v00000007.json     manifest: the segments of every table,
-                                     tombstone counts and the last ids issued
+    root/versions/v00000007.json     manifest: the segments of every table
+                                     and the last ids issued
 
 A job writes its new segments first and then publishes a manifest.  The
 manifest is written under a temporary name and renamed into place, so
@@ -16,15 +16,8 @@ rename, keep one writer per store.)  Old segments and manifests are never
 deleted by the store.
 
 The ledger is laid out by calendar month (``month_start``) and sorted by
-owner and date inside each month.  Appends add a segment.  Deletes are
-merge-on-read: they add the removed ids (or removed owners) to a tombstone
-table, and every read drops tombstoned rows with an anti-join.  The
-tombstone row count is kept in the manifest; while it is under
-``BROADCAST_TOMBSTONES`` the anti-join broadcasts the tombstones, so reading
-the ledger never shuffles it.  ``compact`` folds the tombstones into a fresh
-month-partitioned copy and clears them; run it before the tombstones outgrow
-the broadcast bound.  A delete therefore costs a write proportional to the
-requests, never a rewrite of the months it touches.
+owner and date inside each month.  Appends add a segment.  Deletes write the
+surviving rows as new segments, so reads need no join.
 
 Small metadata files go through the Hadoop FileSystem API of the session,
 so the same code runs on local disk, HDFS or an object store.
@@ -35,7 +28,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +39,6 @@ from kharcha.sources.tables import read_declared
 
 DECLARED = {"users": S.USERS, "expenses": S.EXPENSES}
 
-# Tombstone tables (one ``key`` column) and the column of each table they remove.
-TOMBSTONES = {
-    "expenses": (("expense_tombstones", "id"), ("owner_tombstones", "user_id")),
-    "users": (("owner_tombstones", "id"),),
-}
-# Largest tombstone table (rows of 8-byte keys, about 32 MB) that reads broadcast.
-BROADCAST_TOMBSTONES = 4_000_000
 _VERSION = re.compile(r"^v(\d{8})\.json$")
 MONTH_COLUMN = "month_start"
 SEGMENT_COLUMN = "seg"
@@ -137,7 +123,6 @@ class Version:
     tables: dict[str, list[Segment]]
     last_ids: dict[str, int]
     note: str = ""
-    counts: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -145,7 +130,6 @@ class Version:
                 "version": self.number,
                 "tables": {t: [s.to_json() for s in segs] for t, segs in self.tables.items()},
                 "last_ids": self.last_ids,
-                "counts": self.counts,
                 "note": self.note,
             },
             indent=1,
@@ -161,7 +145,6 @@ class Version:
             tables,
             {k: int(v) for k, v in d["last_ids"].items()},
             d.get("note", ""),
-            {k: int(v) for k, v in d.get("counts", {}).items()},
         )
 
 
@@ -211,7 +194,6 @@ class LedgerStore:
         tables: dict[str, list[Segment]],
         last_ids: dict[str, int],
         note: str = "",
-        counts: dict[str, int] | None = None,
     ) -> Version:
         """Publish a new version on top of ``base`` (which must still be current)."""
         number = (base.number if base else 0) + 1
@@ -219,9 +201,7 @@ class LedgerStore:
         merged_tables.update(tables)
         merged_ids = dict(base.last_ids) if base else {}
         merged_ids.update(last_ids)
-        merged_counts = dict(base.counts) if base else {}
-        merged_counts.update(counts or {})
-        new = Version(number, merged_tables, merged_ids, note, merged_counts)
+        new = Version(number, merged_tables, merged_ids, note)
         pending = f"{self._versions_dir()}/_pending-{uuid.uuid4().hex}.json"
         self.files.write_text(pending, new.to_json())
         if not self.files.rename(pending, f"{self._versions_dir()}/v{number:08d}.json"):
@@ -329,20 +309,7 @@ class LedgerStore:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return self._drop_tombstoned(table, out, version)
-
-    def _drop_tombstoned(self, table: str, df: DataFrame, version: Version) -> DataFrame:
-        columns = df.columns
-        for tomb_table, column in TOMBSTONES.get(table, ()):
-            segs = version.tables.get(tomb_table)
-            if not segs:
-                continue
-            keys = self.read(tomb_table, version)
-            keys = keys.select(F.col("key").alias(column))
-            if version.counts.get(tomb_table, BROADCAST_TOMBSTONES + 1) <= BROADCAST_TOMBSTONES:
-                keys = F.broadcast(keys)
-            df = df.join(keys, column, "left_anti")
-        return df.select(*columns)
+        return out
 
     def has_table(self, table: str, version: Version | None = None) -> bool:
         version = version or self.current()

@@ -7,6 +7,8 @@ different type fails loudly instead of being coerced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -53,9 +55,23 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, check:
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
 
+def file_conflicts(spark: SparkSession, path: str, declared: T.StructType) -> list[str]:
+    """Conflicts with ``declared`` in any of the files at ``path``; reads each file's footer only."""
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        found = pool.map(lambda f: schema_conflicts(spark.read.parquet(f).schema, declared), files)
+        return [f"{file}: {'; '.join(problems)}" for file, problems in zip(files, found) if problems]
+
+
 def load_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored ledger row, unchanged, with the declared column order and types."""
-    return read_declared(spark, path, S.EXPENSES)
+    """Every stored ledger row, unchanged, with the declared column order and types.
+
+    A folder is refused if any one of its files lacks a column or has another type.
+    """
+    problems = file_conflicts(spark, path, S.EXPENSES)
+    if problems:
+        raise SchemaConflict("; ".join(problems))
+    return read_declared(spark, path, S.EXPENSES, check=False)
 
 
 def scan_ledger(spark: SparkSession, path: str) -> DataFrame:

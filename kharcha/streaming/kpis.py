@@ -77,7 +77,7 @@ def stream_month_kpis(
         seg = store.write_segment(TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         segments = [*base.tables.get(TABLE, []), seg]
         if len(segments) > FOLD_EVERY:
-            pending = Version(base.number, {**base.tables, TABLE: segments}, base.last_ids, counts=base.counts)
+            pending = Version(base.number, {**base.tables, TABLE: segments}, base.last_ids)
             folded = _latest(store.read(TABLE, pending)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             segments = [store.write_segment(TABLE, folded)]
         store.publish(base, {TABLE: segments}, {}, note=f"month figures stream batch {batch_id}")

@@ -14,7 +14,7 @@ from kharcha import schema as S
 from kharcha.operators import accounts, maintenance, reports
 from kharcha.plans import cycles
 from kharcha.plans import maintenance as M
-from kharcha.sources.store import LedgerStore, Segment
+from kharcha.sources.store import LedgerStore, Segment, adopt_tables
 from tests import fixtures as fx
 
 NOW = dt.datetime(2024, 3, 10, 9, 0)
@@ -150,7 +150,6 @@ def test_delete_last_row_of_a_month_then_compact(spark, store):
     after = sorted(tuple(r)[:8] for r in compacted.collect())
     assert before == after
     assert not [r for r in compacted.collect() if r.date and (r.date.year, r.date.month) == (2024, 2)]
-    assert store.current().counts.get("expense_tombstones") == 0
 
 
 def test_offboarding_removes_accounts_and_entries(spark, store):
@@ -384,20 +383,53 @@ def test_request_log_folds_and_keeps_every_outcome(spark, store, monkeypatch):
     assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) + 5
 
 
-def test_compaction_is_due_when_tombstones_outgrow_broadcast(spark, store, monkeypatch):
-    from kharcha.sources import store as store_module
-
-    assert not cycles.needs_compaction(store)
-    monkeypatch.setattr(cycles, "BROADCAST_TOMBSTONES", 1)
-    monkeypatch.setattr(store_module, "BROADCAST_TOMBSTONES", 1)
+def test_entries_accepted_after_their_owner_left_stay(spark, store):
     change = M.Change(store)
-    M.delete_expense_requests(change, spark.createDataFrame([(1, 4, 2), (2, 7, 3)], S.DELETE_REQUESTS))
+    M.offboard_users(change, spark.createDataFrame([(1, "asha")], S.USER_DELETE_REQUESTS), fx.ADMIN)
     change.publish()
-    assert cycles.needs_compaction(store)
-    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) - 2  # shuffled anti-join path
+    owner = 2
+    assert store.read("expenses").where(f"user_id = {owner}").count() == 0
+    change = M.Change(store)
+    form = expense_requests(spark, [(1, owner, None, fx.PETS, "", 1.0, "Cash")])
+    M.append_expense_requests(change, form, fx.AS_OF)
+    change.publish()
+    assert store.read("expenses").where(f"user_id = {owner}").count() == 1
     cycles.compact_ledger(store)
-    assert not cycles.needs_compaction(store)
-    assert store.read("expenses").count() == len(fx.EXPENSE_ROWS) - 2
+    assert store.read("expenses").where(f"user_id = {owner}").count() == 1
+
+
+def test_plain_passwords_reach_no_file(spark, store):
+    secret = "made-up-test-password"
+    change = M.Change(store)
+    forms = spark.createDataFrame([(1, "newcomer", secret, secret)], S.REGISTRATION_REQUESTS)
+    M.register_accounts(change, forms, fx.ADMIN, NOW)
+    M.ensure_bootstrap_accounts(change, spark.createDataFrame([(1, "starter", secret)], S.CREDENTIAL_REQUESTS), NOW)
+    change.publish()
+    folders = [store.root, spark.sparkContext.getCheckpointDir().removeprefix("file:")]
+    files = [os.path.join(d, f) for top in folders for d, _, names in os.walk(top) for f in names]
+    assert files
+    for file in files:
+        with open(file, "rb") as data:
+            assert secret.encode() not in data.read()
+
+
+def test_start_with_an_old_export_of_text_dates(spark, workdir):
+    old = spark.createDataFrame(
+        [(1, "2019-02-30", "Sat", "tea", float("nan"), "Cash"), (2, "2019-03-01", "Fri", "rice", 12.345, "Cash")],
+        "id long, date string, day string, description string, amount double, mode string",
+    )
+    path = os.path.join(workdir, "old")
+    old.write.parquet(path)
+    fx.users(spark).write.parquet(os.path.join(workdir, "users"))
+    store = adopt_tables(spark, os.path.join(workdir, "store"), {"expenses": path, "users": os.path.join(workdir, "users")}, {"expenses": 2, "users": 9})
+    seeds = spark.createDataFrame([], S.CREDENTIAL_REQUESTS)
+    first = {r.step: r.changed for r in cycles.prepare_store_at_start(store, seeds, NOW).collect()}
+    rows = {r.id: (r.date, r.amount, r.user_id) for r in store.read("expenses").collect()}
+    assert first["upgrade_schema"]
+    assert rows[1] == (None, None, 1)
+    assert (str(rows[2][0]), str(rows[2][1])) == ("2019-03-01", "12.35")
+    again = {r.step: r.changed for r in cycles.prepare_store_at_start(store, seeds, NOW).collect()}
+    assert not any(again.values())
 
 
 def test_compaction_is_due_after_many_appends(spark, store, monkeypatch):

@@ -55,7 +55,7 @@ def test_checkpointed_entries_are_not_shuffled_again(spark):
     assert plan(headline).count("Exchange hashpartitioning") == 1  # only the per-owner aggregation
 
 
-def test_store_reads_prune_months_and_broadcast_tombstones(spark, workdir):
+def test_store_reads_prune_months_and_need_no_join_after_deletes(spark, workdir):
     store = LedgerStore(spark, os.path.join(workdir, "store"))
     seg = store.write_segment("expenses", fx.ledger(spark), by_month=True)
     store.publish(None, {"expenses": [seg], "users": [store.write_segment("users", fx.users(spark))]}, {"expenses": 12})
@@ -65,7 +65,7 @@ def test_store_reads_prune_months_and_broadcast_tombstones(spark, workdir):
     M.delete_expense_requests(change, spark.createDataFrame([(1, 4, 2)], S.DELETE_REQUESTS))
     change.publish()
     text = plan(store.read("expenses"))
-    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    assert "Join" not in text
 
 
 def test_calendar_reports_keep_groups_bounded(spark):
@@ -87,3 +87,9 @@ def test_many_appended_segments_read_as_one_scan(spark, workdir):
     df = store.read("expenses")
     assert df.count() == len(fx.EXPENSE_ROWS)
     assert plan(df).count("FileScan") == 1
+
+
+def test_breakdowns_use_hash_aggregates(spark):
+    ledger = fx.ledger(spark)
+    for report in (reports.category_totals, reports.mode_totals, reports.category_share, reports.mode_share):
+        assert "SortAggregate" not in plan(report(ledger))
