@@ -24,7 +24,7 @@ from kharcha.llm.components import stored
 #: Bytes of a repeated string, and of the n-grams that stand for it.
 STRING, GRAM = bwt.LETTER * bwt.DEPTH, 32
 #: Bytes of a text that are hashed together, and of the stretches whose transforms are merged together.
-BLOCK, CHUNK = 1 << 22, 1 << 20
+BLOCK, CHUNK = 1 << 22, 1 << 19
 #: Different stretches with one n-gram that are gathered in one place; more are spread over several.
 TOGETHER = 256
 
