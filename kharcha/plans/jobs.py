@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kharcha.operators import audits, calendars, reports
+from kharcha.operators import audits, calendars, habits, reports
 from kharcha.plans import params as P
 from kharcha.sources.tables import load_ledger, load_users, table_path
 
@@ -208,3 +208,23 @@ def accounts_without_expenses(spark: SparkSession, root: str, admin: str = P.ADM
 def username_normalization_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored names sign-in can never match (empty or not normalised)."""
     return audits.username_normalization_audit(_users(spark, root))
+
+
+def double_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Entries that look like the same form sent twice in a row."""
+    return habits.double_submissions(_ledger(spark, root))
+
+
+def unusual_expenses(spark: SparkSession, root: str, factor: int = 10) -> DataFrame:
+    """Entries far above what their owner normally spends in that category."""
+    return habits.unusual_expenses(_ledger(spark, root), factor)
+
+
+def recurring_expenses(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
+    """Regular monthly expenses, with how long they ran and what they cost."""
+    return habits.recurring_expenses(_ledger(spark, root), min_months)
+
+
+def signup_retention(spark: SparkSession, root: str, admin: str = P.ADMIN, as_of=P.AS_OF) -> DataFrame:
+    """Accounts of each sign-up month that still record expenses in every month since."""
+    return habits.signup_retention(_users(spark, root), _ledger(spark, root), admin, as_of)
