@@ -38,7 +38,8 @@ def running_start(
     )
     return (
         sliced.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
-        .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_of")))
+        # Merged, as either side may be far larger than the planner expects of exploded rows.
+        .join(offsets.hint("merge"), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_of")))
         .withColumn(name, (F.col("_offset") + F.col("_inside")).cast("long"))
         .drop("_slice", "_inside", "_group", "_of", "_offset")
     )
