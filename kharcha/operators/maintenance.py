@@ -161,13 +161,15 @@ def resolve_deletes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
         )
         .checkpoint(eager=True)
     )
-    matched = requests.join(per_id, "id", "left").withColumn(
+    # Requests without an id name no entry; in the joins they would all meet in one task.
+    named, unnamed = requests.where(F.col("id").isNotNull()), requests.where(F.col("id").isNull())
+    matched = named.join(per_id, "id", "left").withColumn(
         "_match", F.coalesce(F.col("user_id") == F.col("owner"), F.lit(False))
     )
     first = matched.where("_match").groupBy("id").agg(F.min("request_id").alias("_winner"))
     resolved = matched.join(first, "id", "left")
     deleted = F.coalesce(F.col("request_id") == F.col("_winner"), F.lit(False))
-    return resolved.select(
+    outcomes = resolved.select(
         "request_id",
         "id",
         "user_id",
@@ -176,6 +178,16 @@ def resolve_deletes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(deleted, F.col("_id_rows")).otherwise(F.lit(0)).cast("bigint").alias("removed_rows"),
         F.when(deleted, F.col("_date")).alias("entry_date"),
     )
+    nothing = unnamed.select(
+        "request_id",
+        "id",
+        "user_id",
+        F.lit("not_found").alias("status"),
+        F.lit(None).cast("bigint").alias("owner"),
+        F.lit(0).cast("bigint").alias("removed_rows"),
+        F.lit(None).cast("date").alias("entry_date"),
+    )
+    return outcomes.union(nothing)
 
 
 def apply_deletes(ledger: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -140,6 +140,13 @@ def test_deletes_owner_checked_once(spark, store):
     assert store.read("expenses").count() == 10
 
 
+def test_requests_without_id_stay_out_of_the_joins(spark, store):
+    rows = [(i, None, 2) for i in range(1, 200)] + [(200, 4, 2)]
+    out = maintenance.resolve_deletes(store.read("expenses"), spark.createDataFrame(rows, S.DELETE_REQUESTS))
+    assert "isnull(id" in out._jdf.queryExecution().executedPlan().toString()
+    assert status_of(out) == {i: "not_found" for i in range(1, 200)} | {200: "deleted"}
+
+
 def test_delete_last_row_of_a_month_then_compact(spark, store):
     reqs = spark.createDataFrame([(1, 2, 2)], S.DELETE_REQUESTS)  # the only February 2024 entry
     change = M.Change(store)
