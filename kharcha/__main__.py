@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 import sys
 
 from kharcha.plans import jobs, store_jobs
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
         if name not in defaults:
             raise SystemExit(f"{args.job} has no parameter {name!r}")
         kwargs[name] = _value(defaults[name], text, parameters[name].annotation)
+    logging.basicConfig()
+    logging.getLogger("kharcha").setLevel(logging.INFO)
     spark = build_session(master=args.master)
     fn(spark, args.root, **kwargs).write.parquet(args.output)
 

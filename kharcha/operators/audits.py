@@ -91,34 +91,23 @@ UNION ALL SELECT 'expenses_user_id_orphan', CAST(COUNT(*) AS BIGINT) FROM expens
   WHERE e.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = e.user_id)
 """
 
-STORED_VALUE_RULES = [
-    "date_null",
-    "amount_null",
-    "amount_not_positive",
-    "expense_type_null",
-    "expense_type_unknown",
-    "mode_null",
-    "mode_unknown",
-    "description_null",
-]
-
 
 def stored_value_audit(ledger: DataFrame) -> DataFrame:
     """Entries whose stored values the entry form could never have produced."""
-    e = distinct_entries(ledger)
-    counts = e.agg(
-        F.count_if(F.col("date").isNull()).alias("date_null"),
-        F.count_if(F.col("amount").isNull()).alias("amount_null"),
-        F.count_if(F.col("amount") <= 0).alias("amount_not_positive"),
-        F.count_if(F.col("expense_type").isNull()).alias("expense_type_null"),
-        F.count_if(F.col("expense_type").isNotNull() & ~is_known_category(F.col("expense_type"))).alias(
-            "expense_type_unknown"
-        ),
-        F.count_if(F.col("mode").isNull()).alias("mode_null"),
-        F.count_if(F.col("mode").isNotNull() & ~is_known_mode(F.col("mode"))).alias("mode_unknown"),
-        F.count_if(F.col("description").isNull()).alias("description_null"),
-    )
-    return _rule_rows(counts, STORED_VALUE_RULES)
+    broken = {
+        "date_null": F.col("date").isNull(),
+        "amount_null": F.col("amount").isNull(),
+        "amount_not_positive": F.col("amount") <= 0,
+        "expense_type_null": F.col("expense_type").isNull(),
+        "expense_type_unknown": ~is_known_category(F.col("expense_type")),
+        "mode_null": F.col("mode").isNull(),
+        "mode_unknown": ~is_known_mode(F.col("mode")),
+        "description_null": F.col("description").isNull(),
+    }
+    # Only ids and flags are shuffled to count copies once, and only those of faulty rows.
+    flags = ledger.select("id", *[F.coalesce(rule, F.lit(False)).alias(name) for name, rule in broken.items()])
+    faulty = flags.where(" or ".join(broken)).distinct()
+    return _rule_rows(faulty.agg(*[F.count_if(name).alias(name) for name in broken]), list(broken))
 
 
 def _category_list_sql() -> str:

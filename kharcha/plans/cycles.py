@@ -243,11 +243,11 @@ def refresh_touched_months(store: LedgerStore, touched: DataFrame) -> DataFrame:
     segments = list(base.tables.get(MONTHLY_TABLE, []))
     if months:
         ledger = store.read("expenses", base, months=months)
+        dated = ledger.where(F.col("date").isNotNull()).withColumns({"year": F.year("date"), "month": F.month("date")})
         fresh = (
-            distinct_entries(ledger.where(F.col("date").isNotNull()), ["user_id", "date", "amount"])
-            .groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month"))
+            distinct_entries(dated.join(touched, MONTHLY_KEYS, "left_semi"), [*MONTHLY_KEYS, "amount"])
+            .groupBy(*MONTHLY_KEYS)
             .agg(money_sum(F.col("amount")).alias("amount"))
-            .join(touched, MONTHLY_KEYS, "left_semi")
             .withColumn("period", period_label(F.col("year"), F.col("month"), "short"))
         )
         gone = touched.join(fresh.select(*MONTHLY_KEYS), MONTHLY_KEYS, "left_anti").select(

@@ -8,12 +8,17 @@ default to :mod:`kharcha.plans.params`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kharcha.operators import audits, calendars, habits, reports
+from kharcha.operators import audits, calendars, habits, reports, suggestions
 from kharcha.plans import params as P
+from kharcha.session import scratch_path
 from kharcha.sources.tables import load_ledger, load_users, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return load_ledger(spark, table_path(root, "expenses"))
@@ -228,3 +233,14 @@ def recurring_expenses(spark: SparkSession, root: str, min_months: int = 3) -> D
 def signup_retention(spark: SparkSession, root: str, admin: str = P.ADMIN, as_of=P.AS_OF) -> DataFrame:
     """Accounts of each sign-up month that still record expenses in every month since."""
     return habits.signup_retention(_users(spark, root), _ledger(spark, root), admin, as_of)
+
+
+def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
+    """A category for every entry without one; logs how often suggestions are right on entries kept out of the learning."""
+    ledger = _ledger(spark, root)
+    path = scratch_path(spark, "description-counts")
+    suggestions.description_counts(ledger).write.parquet(path)
+    counts = spark.read.parquet(path)
+    tested = suggestions.suggestion_accuracy(counts).first()
+    log.info("%s of %s held-out entries would get the right category", tested["right"], tested["entries"])
+    return suggestions.suggest_categories(ledger, counts)

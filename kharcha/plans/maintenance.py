@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kharcha.functions.dates import parse_iso_date
 from kharcha.functions.money import amount_from_double
-from kharcha.operators import accounts, maintenance
+from kharcha.operators import accounts, maintenance, repairs
 from kharcha.operators.audits import check_constraints
 from kharcha.schema import LEDGER_COLUMNS, LEGACY_CATEGORY, LEGACY_OWNER
 from kharcha.sources.store import DECLARED, LedgerStore, Segment, Version
@@ -238,6 +238,17 @@ def ensure_bootstrap_accounts(change: Change, seeds: DataFrame, now, last_id: in
     return logged.drop("run")
 
 
+def repair_ledger(change: Change) -> DataFrame:
+    """Write the ledger anew with mended entries.
+
+    Returns every mended entry, and whether it changed or needs a person, from
+    the replaced ledger files, which the store keeps.
+    """
+    mended = repairs.repair_entries(change.read("expenses"))
+    change.replace("expenses", [change.store.write_segment("expenses", mended.select(*LEDGER_COLUMNS), by_month=True)])
+    return mended
+
+
 # ---------------------------------------------------------------- legacy ledgers
 
 

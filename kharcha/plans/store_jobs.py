@@ -154,6 +154,14 @@ def migrate_legacy_ledger(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "user_id", "date", "day", "expense_type", "description", "amount", "mode", "status")
 
 
+def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Mend entries that the entry form could never have produced, and mark what needs a person."""
+    change = M.Change(open_store(spark, root, "repair"))
+    mended = M.repair_ledger(change)
+    change.publish("repair ledger")
+    return mended
+
+
 def upgrade_ledger_schema(spark: SparkSession, root: str) -> DataFrame:
     """Upgrade the legacy export's columns and publish it as a new version of its own table."""
     store = adopt_tables(spark, scratch_path(spark, "upgrade"), {"legacy_expenses": table_path(root, "legacy_expenses")})

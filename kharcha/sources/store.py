@@ -275,6 +275,9 @@ class LedgerStore:
         if month is not None and months is not None:
             wanted = [m for m in months if m is not None]
             only = month.isin(wanted) if wanted else F.lit(False)
+            if wanted and not by_month:
+                # The plain range reaches the Parquet scan, which a computed month does not.
+                only = only & F.col("date").between(F.lit(min(wanted)), F.last_day(F.lit(max(wanted))))
             if any(m is None for m in months):
                 only = only | month.isNull()
             df = df.where(only)

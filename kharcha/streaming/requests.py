@@ -95,8 +95,9 @@ def stream_delete_requests(
 ) -> StreamingQuery:
     """Apply owner-checked delete requests from ``source`` as they arrive.
 
-    Each micro-batch rewrites only the ledger months that lose rows and is
-    published as a complete new version before the next one starts.
+    Each micro-batch that removes entries writes the surviving ledger, and is
+    published as a complete new version before the next one starts; so let
+    micro-batches be large.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
