@@ -51,17 +51,22 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, digests: bool = False) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` of every row, and if asked for the ``digest`` of its text."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"].astype("Int64"),
-                "fingerprint": np.array([fingerprint(t, words) for t in frame["text"]], np.int64),
-            })
+            prints = np.array([fingerprint(t, words) for t in frame["text"]], np.int64)
+            yield frame.drop(columns="text").assign(doc_id=frame["doc_id"].astype("Int64"), fingerprint=prints)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(batches, "doc_id long, fingerprint long")
+    digest = [text_digest(F.col("text")).alias("digest")] if digests else []
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *digest)
+    return rows.mapInPandas(batches, f"doc_id long, {'digest string, ' if digests else ''}fingerprint long")
+
+
+def text_digest(text: Column) -> Column:
+    """Tells texts apart; a null text counts as an empty one."""
+    return F.md5(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +128,17 @@ def posting_keys(print_: Column) -> Column:
     return F.array(*keys)
 
 
+def with_roots(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """``distinct``, one row for each ``fingerprint``, with the ``root`` that all fingerprints of its component share."""
+    if not 0 <= most_bits <= 3:
+        raise ValueError("the index finds all fingerprints that differ in 3 bits at most")
+    postings = distinct.select("fingerprint", F.explode(posting_keys(F.col("fingerprint"))).alias("posting"))
+    links = postings.repartition("posting").mapInPandas(lambda f: link_postings(f, most_bits), "node long, other long")
+    roots = component_roots(links)
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    return stored(rooted.select(*distinct.columns, F.coalesce("root", "fingerprint").alias("root")), "rooted")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -133,17 +149,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
     ``doc_id`` take part but name no component; a component without any
     ``doc_id`` has a null one.  Other columns are ignored.
     """
-    if not 0 <= most_bits <= 3:
-        raise ValueError("the index finds all fingerprints that differ in 3 bits at most")
     known = stored(fingerprints(docs, words), "fingerprints")
-    distinct = known.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    postings = distinct.select("fingerprint", F.explode(posting_keys(F.col("fingerprint"))).alias("posting"))
-    links = postings.repartition("posting").mapInPandas(lambda f: link_postings(f, most_bits), "node long, other long")
-    roots = component_roots(links)
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id"
-    )
-    rooted = stored(rooted, "rooted")
+    rooted = with_roots(known.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), most_bits)
     first = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "first")
     named = stored(rooted.join(first, "root").select("fingerprint", "component_id"), "named")
     return known.join(named, "fingerprint").select(
@@ -155,15 +162,27 @@ def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MO
     """The documents without near copies: of every component the row with the smallest ``doc_id`` stays.
 
     All columns are kept.  A repeated row stays once.  Rows without ``doc_id``
-    stay only if their whole component has none.
+    stay only if their whole component has none, and then one of them does.
+    Texts that aren't near copies all stay, whether they share a ``doc_id`` or
+    have none.
     """
-    found = near_duplicates(docs, words, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(found.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows")), "kept")
-    whole = docs.select(F.struct("*").alias("_row"))
+    known = stored(
+        fingerprints(docs, words, digests=True).groupBy("fingerprint", "doc_id", "digest").agg(F.count("*").alias("rows")), "fingerprints"
+    )
+    # Structs compare field by field: rows with a doc_id come first, then the smallest one, then the text's digest.
+    choice = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest", "rows")
+    rooted = with_roots(known.groupBy("fingerprint").agg(F.min(choice).alias("first")), most_bits)
+    kept = stored(
+        rooted.groupBy("root").agg(F.min("first").alias("first")).select(
+            F.col("first.doc_id").alias("_kept"), F.col("first.digest").alias("_text"), F.col("first.rows").alias("_rows")
+        ),
+        "kept",
+    )
+    whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), text_digest(F.col("text")).alias("_digest"))
     # A table of all documents grows with them, so it is never broadcast, however small its file.
-    stays = whole.join(kept.hint("merge"), F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_kept")))
+    stays = whole.join(kept.hint("merge"), F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_digest") == F.col("_text")))
     once = stays.where(F.col("_rows") == 1).select("_row")
-    again = stays.where(F.col("_rows") > 1).groupBy("_kept").agg(F.min_by("_row", F.xxhash64("_row")).alias("_row"))
+    again = stays.where(F.col("_rows") > 1).groupBy("_kept", "_text").agg(F.min_by("_row", F.xxhash64("_row")).alias("_row"))
     return once.union(again.select("_row")).select("_row.*")
 
 

@@ -52,6 +52,14 @@ def test_one_document_of_each_group_stays(documents):
     assert simhash.one_of_each(docs.where("false")).count() == 0
 
 
+def test_unrelated_texts_stay_without_or_with_one_doc_id(documents):
+    texts = ["a b c d", "quite another text", "some third one here", "and the fourth of them"]
+    rows = [(None, t) for t in texts] + [(None, texts[0]), (None, None), (None, "")]
+    rows += [(4, "said under four"), (4, "this too has number four"), (4, "said under four"), (6, "this too has number four"), (None, "said under four")]
+    kept = Counter((r.doc_id, r.text or "") for r in simhash.one_of_each(documents(rows)).collect())
+    assert kept == Counter([(None, t) for t in texts] + [(None, ""), (4, "said under four"), (4, "this too has number four")])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 400).selectExpr("id as node", "id - 1 as other")
     assert {r.root for r in components.component_roots(edges).collect()} == {0}
