@@ -35,9 +35,13 @@ BLOCKS = set(
 #: Elements that the start of another one ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tbody", "td", "tfoot", "th", "thead", "tr"}
+#: Elements that leave the head open.
+IN_HEAD = set("base link meta noscript object script style template title".split())
+#: Elements that are never furniture by role or name.
+MAIN_PARTS = {"html", "body", "article", "main"}
 #: Elements, roles and names of page furniture.
 FURNITURE = set(
-    "aside button dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split()
+    "aside button dialog footer head iframe menu nav noscript object option script select style svg template textarea title".split()
 )
 ROLES = {"banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search", "alert"}
 NAMES = re.compile(
@@ -48,10 +52,12 @@ NAMES = re.compile(
 
 
 class Node:
-    __slots__ = ("tag", "label", "path", "furniture", "nodes", "text")
+    __slots__ = ("tag", "label", "path", "furniture", "doubtful", "number", "above", "size", "nodes", "text")
 
-    def __init__(self, tag: str, label: str, path: str, furniture: bool):
+    def __init__(self, tag: str, label: str, path: str, furniture: bool, doubtful: bool = False, number: int = 0, above: int = 0):
         self.tag, self.label, self.path, self.furniture = tag, label, path, furniture
+        # A doubtful node looks like furniture, but may turn out to enclose the content.
+        self.doubtful, self.number, self.above, self.size = doubtful, number, above, 0
         self.nodes: list[Node] = []
         self.text = ""
 
@@ -62,22 +68,52 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", "", False)
-        self.open = [self.root]
+        self.open, self.made = [self.root], [self.root]
         self.blocks: list[tuple[Node, str]] = []
         self.words: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_furniture()
 
     def end_block(self) -> None:
         if self.words:
             text = " ".join("".join(self.words).split())
             if text:
                 self.blocks.append((self.open[-1], text))
-                self.open[-1].text += " " + text
+                self.open[-1].size += len(text)
             self.words = []
 
+    def drop_furniture(self) -> None:
+        """Settle which doubtful nodes are furniture, and leave only the text outside of it.
+
+        A node that encloses the first article or main element isn't, nor one
+        with most of the article's text, or of the page's if it has no article.
+        """
+        made = self.made
+        for node in reversed(made[1:]):
+            made[node.above].size += node.size
+        first = {tag: next((n for n in made if n.tag == tag and n.size and not n.doubtful), None) for tag in ("main", "article")}
+        around = set()
+        for node in filter(None, first.values()):
+            while node.number:
+                around.add(node.number)
+                node = made[node.above]
+        core = first["article"] or first["main"] or self.root
+        inside = {core.number}
+        for node in made[1:]:
+            if node.above in inside:
+                inside.add(node.number)
+            encloses = node.number in around or (node.number in inside and 2 * node.size > core.size)
+            looks = node.doubtful and node.tag not in MAIN_PARTS and not encloses
+            node.furniture = node.furniture or made[node.above].furniture or looks
+        self.blocks = [(n, t) for n, t in self.blocks if not n.furniture]
+        for node, text in self.blocks:
+            node.text += " " + text
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self.leave({"head"}, set())
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -98,12 +134,13 @@ class Page(HTMLParser):
             above.furniture
             or tag in FURNITURE
             or (tag == "header" and not any(n.tag in ("article", "main") for n in self.open))
-            or (names.get("role") or "").lower() in ROLES
             or "hidden" in names
-            or (tag not in ("html", "body", "article", "main") and bool(name) and bool(NAMES.search(name)))
         )
+        doubtful = tag == "form" or (names.get("role") or "").lower() in ROLES or bool(name and NAMES.search(name))
         label = f"{tag}.{(names.get('class') or '').split(' ')[0]}"
-        node = Node(tag, label, f"{above.path}/{label}" if len(self.open) < DEEPEST else above.path, furniture)
+        path = f"{above.path}/{label}" if len(self.open) < DEEPEST else above.path
+        node = Node(tag, label, path, furniture, doubtful, len(self.made), above.number)
+        self.made.append(node)
         self.open[min(len(self.open), DEEPEST) - 1].nodes.append(node)
         self.open.append(node)
 
@@ -122,6 +159,8 @@ class Page(HTMLParser):
             self.leave({tag}, {"article", "main"} if tag not in ("html", "body", "article", "main", "div", "section") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.leave({"head"}, set())
         if not self.open[-1].furniture:
             self.words.append(data)
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from kharcha.llm import language, pieces, quality, wrappers
@@ -98,6 +99,18 @@ def test_page_texts(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><body><nav>Home</nav><p>{}</p></body></html>",
+    "<title>t</title><head><meta charset=utf-8><p>{}</p>",
+    "<body><form action=/><nav>Home</nav><div>{}</div><input><button>Go</button></form></body>",
+    "<div class='content no-sidebar'><article><p>{}</p></article><div class=sidebar>Links</div></div>",
+    "<article><div class='with-sidebar'><p>{}</p></div><div class=comments>First!</div></article>",
+    "<div class='ad'>Buy many more of these than there are words in the article</div><article><p>{}</p></article>",
+])
+def test_marks_around_the_content_leave_its_text(html):
+    assert wrappers.main_text(html.format("Fish and chips are back")) == "Fish and chips are back"
+
+
 def test_tree_matching_aligns_in_order():
     a = wrappers.Page("<div><ul><li>1<li>2</ul><p>x</p></div>").root
     b = wrappers.Page("<div><p>y</p><ul><li>1</ul><p>z</p></div>").root
