@@ -2,13 +2,14 @@
 
 Pages of one host share a template.  The trees of a few pages are aligned by
 simple tree matching; aligned nodes with the same text everywhere belong to the
-template, the others are slots.  The node that holds nearly all text of the
+template, the others are slots.  The smallest node around the text of all
 slots is where the host's pages keep their content.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +23,7 @@ from kharcha.llm.components import stored
 
 #: Pages of a host that are aligned; text must be the same in so many different pages to be template.
 PAGES, LEAST_PAGES = 8, 4
-#: Share of the slots' text that the content node holds.
+#: Share of the slots' text in an article or main element that bounds the content.
 MOST_TEXT = 0.9
 #: Elements nested deeper are put beside each other.
 DEEPEST = 60
@@ -197,7 +198,7 @@ def mark(path: str, text: str) -> int:
 def induce(htmls: list[str]) -> tuple[str | None, list[int]]:
     """The path of the content node of a host's pages, and marks of the template's texts within it."""
     pages = [Page(h) for h in dict.fromkeys(htmls)]
-    if not pages:
+    if len(pages) < LEAST_PAGES:
         return None, []
     first = pages[0]
     same: dict[int, int] = {}
@@ -207,25 +208,34 @@ def induce(htmls: list[str]) -> tuple[str | None, list[int]]:
                 same[id(a)] = same.get(id(a), 1) + 1
     constant = {id(n) for p in [first] for n, _ in p.blocks if same.get(id(n), 1) >= max(LEAST_PAGES, len(pages))}
     template = [mark(n.path, t) for n, t in first.blocks if id(n) in constant]
-    known, size = set(template), {}
+    known, size, titles = set(template), Counter(), Counter()
     for page in pages:
         for node, text in page.blocks:
             if mark(node.path, text) not in known:
                 parts = node.path.split("/")
                 for depth in range(1, len(parts) + 1):
                     path = "/".join(parts[:depth])
-                    size[path] = size.get(path, 0) + len(text)
-    total = size.get("", 0)
+                    size[path] += len(text)
+                    titles[path] += parts[-1].startswith("h1.")
+    tag = {p: p.rpartition("/")[2].split(".")[0] for p in size}
+    # What lies beside an article or main element is left out only if no headline is there.
+    bounds = [p for p, n in size.items() if tag[p] in ("article", "main") and n >= MOST_TEXT * size[""] and titles[p] == titles[""]]
+    if bounds:
+        return min(bounds, key=lambda p: p.count("/")), template
     # Paragraphs of one label share a path, so a content node is never a single paragraph.
-    holds = [p for p, n in size.items() if n >= MOST_TEXT * total and p.rpartition("/")[2].split(".")[0] in ("", "html", "body", "main", "article", "section", "div", "td")]
+    holds = [p for p, n in size.items() if n == size[""] and tag[p] in ("", "html", "body", "section", "div", "td")]
     return max(holds, key=lambda p: p.count("/"), default=None), template
 
 
 def main_text(html: str | None, content: str | None = None, template: frozenset[int] = frozenset()) -> str:
-    """The page's blocks of text under its content node, joined by spaces, without template and furniture."""
-    blocks = Page(html or "").blocks
-    inside = [(n, t) for n, t in blocks if content is not None and (n.path + "/").startswith(content + "/")]
-    return " ".join(t for n, t in inside or blocks if not template or mark(n.path, t) not in template)
+    """The page's blocks of text under its content node, joined by spaces, without template and furniture.
+
+    A page that has most of its text elsewhere is laid out in another way, and all its blocks count.
+    """
+    blocks = [(n, t) for n, t in Page(html or "").blocks if not template or mark(n.path, t) not in template]
+    inside = [t for n, t in blocks if content is not None and (n.path + "/").startswith(content + "/")]
+    every = [t for _, t in blocks]
+    return " ".join(inside if 2 * sum(map(len, inside)) > sum(map(len, every)) else every)
 
 
 def extract(pages: DataFrame) -> DataFrame:

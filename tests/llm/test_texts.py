@@ -111,6 +111,20 @@ def test_marks_around_the_content_leave_its_text(html):
     assert wrappers.main_text(html.format("Fish and chips are back")) == "Fish and chips are back"
 
 
+@pytest.mark.parametrize("html", [
+    "<article><h1>Head {0}</h1><div class=lead>Lead {0}</div><div class=body><p>{1}</p></div></article>",
+    "<div><h1>Head {0}</h1><p>Lead {0}</p></div><article><p>{1}</p></article>",
+])
+@pytest.mark.parametrize("count", [1, 8])
+def test_headline_and_lead_stay(html, count):
+    bodies = [" ".join(texts_of("en", 20, i)) for i in range(count)]
+    pages = [f"<body><div>Our paper</div>{html.format(i, b)}</body>" for i, b in enumerate(bodies)]
+    content, template = wrappers.induce(pages)
+    ours = "Our paper " if count == 1 else ""
+    for i, body in enumerate(bodies):
+        assert wrappers.main_text(pages[i], content, frozenset(template)) == f"{ours}Head {i} Lead {i} {body}"
+
+
 def test_tree_matching_aligns_in_order():
     a = wrappers.Page("<div><ul><li>1<li>2</ul><p>x</p></div>").root
     b = wrappers.Page("<div><p>y</p><ul><li>1</ul><p>z</p></div>").root
