@@ -195,9 +195,21 @@ def mark(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path} {text}".encode("utf-8", "replace")) - (1 << 63)
 
 
+def different(pages: list[Page]) -> list[Page]:
+    """The pages without copies: of those that have most of their text in common, the first."""
+    found: list[tuple[Page, Counter[str], int]] = []
+    for page in pages:
+        texts = Counter(t for _, t in page.blocks)
+        size = sum(len(t) for _, t in page.blocks)
+        if not any(2 * sum(len(t) * n for t, n in (texts & seen).items()) > max(size, length) for _, seen, length in found):
+            found.append((page, texts, size))
+    return [page for page, _, _ in found]
+
+
 def induce(htmls: list[str]) -> tuple[str | None, list[int]]:
     """The path of the content node of a host's pages, and marks of the template's texts within it."""
-    pages = [Page(h) for h in dict.fromkeys(htmls)]
+    # Copies of one article would make it look like template.
+    pages = different([Page(h) for h in dict.fromkeys(htmls)])
     if len(pages) < LEAST_PAGES:
         return None, []
     first = pages[0]
@@ -206,7 +218,7 @@ def induce(htmls: list[str]) -> tuple[str | None, list[int]]:
         for a, b in matched(first.root, other.root)[1]:
             if a.text and a.text == b.text:
                 same[id(a)] = same.get(id(a), 1) + 1
-    constant = {id(n) for p in [first] for n, _ in p.blocks if same.get(id(n), 1) >= max(LEAST_PAGES, len(pages))}
+    constant = {id(n) for p in [first] for n, _ in p.blocks if same.get(id(n), 1) == len(pages)}
     template = [mark(n.path, t) for n, t in first.blocks if id(n) in constant]
     known, size, titles = set(template), Counter(), Counter()
     for page in pages:
@@ -241,8 +253,8 @@ def main_text(html: str | None, content: str | None = None, template: frozenset[
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
-    The wrapper of a host comes from a few of its pages, identical pages
-    counting once.  Pages without host, of hosts with too few different pages,
+    The wrapper of a host comes from a few of its pages, those with mostly the
+    same text counting once.  Pages without host, of hosts with too few different pages,
     or without the host's content node are freed of page furniture only.  A
     null page has an empty text.  Repeated rows are each returned; other
     columns are ignored.

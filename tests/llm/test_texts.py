@@ -125,6 +125,13 @@ def test_headline_and_lead_stay(html, count):
         assert wrappers.main_text(pages[i], content, frozenset(template)) == f"{ours}Head {i} Lead {i} {body}"
 
 
+def test_copies_of_one_article_are_no_template():
+    body = " ".join(texts_of("en", 3, 1))
+    pages = [f"<script>var n={i}</script><nav>Menu {i}</nav><div>Offer {i}</div><article><p>{body}</p></article>" for i in range(8)]
+    content, template = wrappers.induce(pages)
+    assert all(body in wrappers.main_text(p, content, frozenset(template)) for p in pages)
+
+
 def test_tree_matching_aligns_in_order():
     a = wrappers.Page("<div><ul><li>1<li>2</ul><p>x</p></div>").root
     b = wrappers.Page("<div><p>y</p><ul><li>1</ul><p>z</p></div>").root
