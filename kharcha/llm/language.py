@@ -144,30 +144,29 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from at most ``sample`` documents of each language, chosen by a hash of ``doc_id``.
 
     Only ``text`` and non-null ``lang`` of documents that aren't held out are
-    used, and of a long text one piece.
+    used, and of a long text one piece.  Repeated rows count once.
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 1)
     labelled = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
     # Documents are chosen by their narrow columns; text is read for the chosen ones only.
     chosen = stored(
         labelled.select("doc_id", "lang", order.alias("_order"))
+        .distinct()
         .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id")))
         .where(F.col("_rank") <= sample)
-        .select(F.col("doc_id").alias("_chosen"), "lang", "_order")
-        .distinct(),
+        .select("doc_id", "lang", "_order"),
         "chosen",
     )
     length = F.length("text")
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(length - PIECE, F.lit(1)))
     rows = (
         docs.where(F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", F.substring(F.col("text"), start.cast("int"), F.lit(PIECE)).alias("piece"))
-        .join(chosen, F.col("doc_id") == F.col("_chosen"))
-        .select("lang", "piece", "_order")
+        .select("doc_id", "lang", F.substring(F.col("text"), start.cast("int"), F.lit(PIECE)).alias("piece"))
+        .join(chosen, ["doc_id", "lang"])
+        .groupBy("lang", "_order", "doc_id")
+        .agg(F.min("piece").alias("piece"))
         .toPandas()
         .sort_values(["lang", "_order", "piece"])
-        .groupby("lang", sort=False)
-        .head(sample)
     )
     return LanguageModel(rows["piece"].tolist(), rows["lang"].tolist())
 

@@ -33,6 +33,14 @@ def test_language_of_held_out_texts(documents):
     assert language.identify(docs.where("false")).count() == 0
 
 
+def test_repeated_documents_count_once_in_the_sample(documents, monkeypatch):
+    monkeypatch.setattr(language, "LanguageModel", lambda texts, langs: list(zip(texts, langs)))
+    rows = [(i, f"number {'x' * i}", "en" if i % 2 else "de") for i in range(40)]
+    learned = language.fit(documents(rows * 10), sample=5)
+    assert len(learned) == len(set(learned)) == 10
+    assert set(learned) <= {r[1:] for r in rows}
+
+
 def test_quality_sorts_good_poor_and_toxic(spark, documents):
     pick = random.Random(3)
     rows, rated = [], []
