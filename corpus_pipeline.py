@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from kharcha.llm import language, mixing, pieces, repeats, simhash
 from kharcha.llm.components import stored
 
+#: Words of a repeated passage that goes, and a length in bytes that so many words hardly ever stay below.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 200
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
@@ -24,8 +27,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long passages that occur more than once; ``n_chars`` follows the text."""
-    left = repeats.without_repeats(docs)
+    """Remove passages of over 50 words that occur more than once; ``n_chars`` follows the text."""
+    left = repeats.without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -1,6 +1,6 @@
 """Repeated strings in a collection, from merged Burrows-Wheeler transforms.
 
-Texts are read in letters of ``LETTER`` bytes, from every byte on.  The
+Texts are read in letters of several bytes, from every byte on.  The
 suffixes of each shard are sorted on their own, which gives the shard's
 transform: the letter before each suffix.  The transforms are then merged by
 refining how the shards interleave: one pass over the letters before the
@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Bytes of a letter, and letters of the strings looked for.
-LETTER, DEPTH = 100, 4
+#: Letters of the strings looked for.
+DEPTH = 4
 #: Suffixes of a shard.
 SHARD = 1 << 18
 
@@ -47,20 +47,20 @@ def in_order(key: np.ndarray) -> np.ndarray:
 class Shard:
     """The suffixes of some texts in order of their first letters, with the letter before each."""
 
-    def __init__(self, letter: np.ndarray, use: np.ndarray, start: int):
-        """``letter`` is 0 where none starts; ``use`` marks the suffixes that count."""
+    def __init__(self, letter: np.ndarray, size: int, use: np.ndarray, start: int):
+        """``letter``, of ``size`` bytes, is 0 where none starts; ``use`` marks the suffixes that count."""
         suffix = np.flatnonzero(use)
-        padded = np.r_[letter, np.zeros(LETTER * DEPTH, letter.dtype)]
+        padded = np.r_[letter, np.zeros(size * DEPTH, letter.dtype)]
         # Nothing follows a place without letter, whatever lies behind it.
         keys = [letter[suffix]]
         for step in range(1, DEPTH):
-            keys.append(np.where(keys[-1] > 0, padded[suffix + step * LETTER], 0))
+            keys.append(np.where(keys[-1] > 0, padded[suffix + step * size], 0))
         order = in_order(keys.pop())
         while keys:
             order = order[in_order(keys.pop()[order])]
         self.ended = int((letter[suffix] == 0).sum())
         suffix = suffix[order]
-        self.before = np.where(suffix >= LETTER, letter[suffix - LETTER], 0)
+        self.before = np.where(suffix >= size, letter[suffix - size], 0)
         self.suffix = suffix + start
 
 
@@ -87,20 +87,21 @@ def merge(shards: list[Shard]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([s.suffix for s in shards])[row], interval
 
 
-def repeated_starts(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where strings of ``LETTER * DEPTH`` bytes start that occur more than once in the texts.
+def repeated_starts(texts: list[bytes], weights: np.ndarray, string: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings of ``string`` bytes, a multiple of ``DEPTH``, start that occur more than once in the texts.
 
     A text counts as often as its weight.  Returns, for the texts joined by one
     byte each, whether a repeated string starts at each byte, a hash of the
     string that starts there, and how often the string occurs (0 where none starts).
     """
+    size = string // DEPTH
     data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     sizes = np.array([len(t) + 1 for t in texts])
     ends = np.cumsum(sizes)
     left = np.repeat(ends - 1, sizes) - np.arange(len(data))
     hashes = np.zeros(len(data), np.uint64)
-    hashes[: len(data) - LETTER + 1] = codes(data, LETTER)
-    whole = np.flatnonzero(left >= LETTER)
+    hashes[: len(data) - size + 1] = codes(data, size)
+    whole = np.flatnonzero(left >= size)
     weight = np.repeat(weights, sizes)
     # Letters are numbered from 1; one that occurs once is in no repeated string and ends its text.
     _, number = np.unique(hashes[whole], return_inverse=True)
@@ -108,24 +109,24 @@ def repeated_starts(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray
     letter = np.zeros(len(data), np.int64)
     letter[whole[often]] = number[often] + 1
     use = letter > 0
-    use[LETTER:] |= letter[:-LETTER] > 0
+    use[size:] |= letter[:-size] > 0
 
     shards, at = [], 0
     while at < len(data):
         end = int(ends[min(np.searchsorted(ends, at + SHARD), len(ends) - 1)])
-        shards.append(Shard(letter[at:end], use[at:end], at))
+        shards.append(Shard(letter[at:end], size, use[at:end], at))
         at = end
     suffix, interval = merge(shards)
-    string = left[suffix] >= LETTER * DEPTH
+    whole = left[suffix] >= string
     for step in range(DEPTH):
-        string &= letter[np.minimum(suffix + step * LETTER, len(data) - 1)] > 0
-    suffix, interval = suffix[string], interval[string]
+        whole &= letter[np.minimum(suffix + step * size, len(data) - 1)] > 0
+    suffix, interval = suffix[whole], interval[whole]
     count = np.zeros(len(data), np.int64)
     if len(suffix):
         count[suffix] = np.bincount(interval, weights=weight[suffix])[interval]
-    starts = np.flatnonzero((left >= LETTER * DEPTH) & (count == 0))
+    starts = np.flatnonzero((left >= string) & (count == 0))
     count[starts] = weight[starts]
     code = hashes.copy()
     for step in range(1, DEPTH):
-        code[: len(data) - step * LETTER] = mixed(code[: len(data) - step * LETTER] * ODD + hashes[step * LETTER :])
+        code[: len(data) - step * size] = mixed(code[: len(data) - step * size] * ODD + hashes[step * size :])
     return count > 1, code, count

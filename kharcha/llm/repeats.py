@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from kharcha.llm import bwt
 from kharcha.llm.components import stored
 
-#: Bytes of a repeated string, and of the n-grams that stand for it.
-STRING, GRAM = bwt.LETTER * bwt.DEPTH, 32
+#: Bytes of a repeated string unless another length is asked for, and of the n-grams that stand for it.
+STRING, GRAM = 400, 32
 #: Bytes of a text that are hashed together, and of the stretches whose transforms are merged together.
 BLOCK, CHUNK = 1 << 22, 1 << 19
 #: Different stretches with one n-gram that are gathered in one place; more are spread over several.
@@ -40,29 +40,29 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[:count], upto[width - 1 : width - 1 + count])
 
 
-def stretches(body: bytes) -> Iterator[tuple[np.ndarray, list[int], np.ndarray, np.ndarray, np.ndarray]]:
+def stretches(body: bytes, string: int) -> Iterator[tuple[np.ndarray, list[int], np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of neighbouring strings with the same smallest n-gram.
 
     Gives the n-grams' hashes, a hash of each stretch of text, where it starts,
     how many strings start in it, and whether the n-gram comes again within it.
     """
-    for at in range(0, len(body) - STRING + 1, BLOCK):
-        part = body[at : at + BLOCK + STRING - 1]
+    for at in range(0, len(body) - string + 1, BLOCK):
+        part = body[at : at + BLOCK + string - 1]
         grams = bwt.codes(np.frombuffer(part, np.uint8), GRAM)
-        least = smallest_ahead(grams, STRING - GRAM + 1)
+        least = smallest_ahead(grams, string - GRAM + 1)
         edge = np.flatnonzero(least[1:] != least[:-1]) + 1
         first, last = np.r_[0, edge], np.r_[edge, len(least)] - 1
         met = np.r_[0, np.cumsum(grams[: len(least)] == least)]
         digest = xxhash.xxh3_64_intdigest
-        whole = [digest(part[a : b + STRING]) for a, b in zip(first.tolist(), last.tolist())]
+        whole = [digest(part[a : b + string]) for a, b in zip(first.tolist(), last.tolist())]
         yield least[first], whole, first + at, last - first + 1, met[last] > met[first]
 
 
-def find_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def find_stretches(frames: Iterator[pd.DataFrame], string: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         out: list[list[np.ndarray]] = [[], [], [], [], [], []]
         for i, text in enumerate(frame["text"]):
-            for found in stretches((text or "").encode("utf-8", "replace")):
+            for found in stretches((text or "").encode("utf-8", "replace"), string):
                 for column, values in zip(out, (*found, np.full(len(found[0]), i))):
                     column.append(np.asarray(values, np.uint64) if column is out[1] else values)
         if out[0]:
@@ -73,12 +73,12 @@ def find_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def cut_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def cut_stretches(frames: Iterator[pd.DataFrame], string: int) -> Iterator[pd.DataFrame]:
     """The bytes of the stretches that each document was chosen to show."""
     for frame in frames:
         for text, shown in zip(frame["text"], frame["shown"]):
             body = text.encode("utf-8", "replace")
-            rows = [(s["gram"], s["stretch"], s["times"], s["places"], body[s["start"] : s["start"] + s["starts"] + STRING - 1]) for s in shown]
+            rows = [(s["gram"], s["stretch"], s["times"], s["places"], body[s["start"] : s["start"] + s["starts"] + string - 1]) for s in shown]
             yield pd.DataFrame(rows, columns=["gram", "stretch", "times", "places", "body"])
 
 
@@ -90,7 +90,7 @@ def spans_of(gram: np.ndarray, stretch: np.ndarray, first: np.ndarray, last: np.
     return pd.DataFrame({"gram": gram, "stretch": stretch, "first": first, "last": last, "part": -1, "seen": None})
 
 
-def settle(rows: list[tuple], parts: int) -> pd.DataFrame:
+def settle(rows: list[tuple], parts: int, string: int) -> pd.DataFrame:
     """Which strings of some stretches are repeated: those from ``first`` to ``last``.
 
     Of n-grams with more than one place, the strings seen here are also
@@ -99,7 +99,7 @@ def settle(rows: list[tuple], parts: int) -> pd.DataFrame:
     """
     gram, stretch, times, places = (np.array(c, np.int64) for c in list(zip(*rows))[:4])
     bodies = [r[4] for r in rows]
-    repeated, code, count = bwt.repeated_starts(bodies, times)
+    repeated, code, count = bwt.repeated_starts(bodies, times, string)
     base = np.r_[0, np.cumsum([len(b) + 1 for b in bodies])]
     edge = np.diff(np.r_[False, repeated, False].astype(np.int8))
     first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
@@ -131,28 +131,28 @@ def settle_apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield spans_of(late["gram"], late["stretch"], late["first"], late["first"])
 
 
-def settle_groups(frames: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+def settle_groups(frames: Iterator[pd.DataFrame], parts: int, string: int) -> Iterator[pd.DataFrame]:
     """Settle whole groups of stretches, about ``CHUNK`` bytes at a time; rows come group by group."""
     held: list[tuple] = []
     size, group = 0, None
     for frame in frames:
         for row in zip(frame["gram"], frame["stretch"], frame["times"], frame["places"], frame["body"], frame["place"]):
             if size >= CHUNK and (row[0], row[5]) != group:
-                yield settle(held, parts)
+                yield settle(held, parts, string)
                 held, size = [], 0
             held.append(row)
             size, group = size + len(row[4]), (row[0], row[5])
     if held:
-        yield settle(held, parts)
+        yield settle(held, parts, string)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``spans`` (first and last byte) for documents with repeated strings.
+def repeated_spans(docs: DataFrame, string: int) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``spans`` (first and last byte) for documents with repeated strings of ``string`` bytes.
 
     ``docs`` has ``doc_id``, ``text_key`` (a hash of the text) and ``text``.
     """
     found = stored(
-        docs.mapInPandas(find_stretches, "gram long, stretch long, doc_id long, text_key long, start long, starts long, again boolean"),
+        docs.mapInPandas(lambda f: find_stretches(f, string), "gram long, stretch long, doc_id long, text_key long, start long, starts long, again boolean"),
         "stretches",
     )
     known = stored(found.groupBy("gram").agg(F.count("*").alias("seen"), F.max("again").alias("again")).where("seen > 1 or again").select("gram"), "grams")
@@ -173,20 +173,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
     bodies = docs.join(stored(by_doc, "shown").hint("merge"), same).select("text", "shown").mapInPandas(
-        cut_stretches, "gram long, stretch long, times long, places long, body binary"
+        lambda f: cut_stretches(f, string), "gram long, stretch long, times long, places long, body binary"
     )
     place = F.pmod("stretch", "places").alias("place")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "gram long, stretch long, first long, last long, part long, seen binary"
     settled = stored(
         bodies.select("*", place).repartition("gram", "place").sortWithinPartitions("gram", "place")
-        .mapInPandas(lambda f: settle_groups(f, parts), schema),
+        .mapInPandas(lambda f: settle_groups(f, parts, string), schema),
         "settled",
     )
     late = settled.where("part >= 0").repartition("part").mapInPandas(settle_apart, schema)
     columns = ["gram", "stretch", "first", "last"]
     repeated = stored(settled.where("part < 0").select(columns).union(late.select(columns)), "repeated")
-    span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + STRING - 1).alias("last"))
+    span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + string - 1).alias("last"))
     return (
         open_.join(repeated, ["gram", "stretch"])
         .groupBy("doc_id", "text_key")
@@ -194,17 +194,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-def removed(body: bytes, first: np.ndarray, last: np.ndarray) -> tuple[bytes, int]:
-    """What is left of ``body`` without the spans, and the number of gaps they make."""
+def removed(body: bytes, first: np.ndarray, last: np.ndarray, words: int) -> tuple[bytes, int]:
+    """What is left of ``body`` without the spans, and the number of gaps they make; gaps of fewer ``words`` are not made."""
     change = np.zeros(len(body) + 1, np.int32)
     np.add.at(change, first, 1)
     np.add.at(change, last + 1, -1)
-    gone = np.cumsum(change[:-1]) > 0
-    left = np.frombuffer(body, np.uint8)[~gone].tobytes()
-    return left, int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
+    edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(change) > 0].astype(np.int8))).tolist()
+    gaps = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if not words or len(body[a:b].split()) >= words]
+    kept = zip([0, *(b for _, b in gaps)], [*(a for a, _ in gaps), len(body)])
+    return b"".join([body[a:b] for a, b in kept]), len(gaps)
 
 
-def cut(text: Column, spans: Column) -> Column:
+def cut(text: Column, spans: Column, words: int) -> Column:
     """``text`` without ``spans``, with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     A character that a span cuts in two goes as a whole from the text; the digest is of the exact bytes.
@@ -215,8 +216,8 @@ def cut(text: Column, spans: Column) -> Column:
             out = []
             for text, first, last in zip(texts, firsts, lasts):
                 body = (text or "").encode("utf-8", "replace")
-                left, gaps = (body, 0) if first is None else removed(body, np.asarray(first), np.asarray(last))
-                kept = text if first is None else left.decode("utf-8", "ignore")
+                left, gaps = (body, 0) if first is None else removed(body, np.asarray(first), np.asarray(last), words)
+                kept = text if not gaps else left.decode("utf-8", "ignore")
                 out.append((kept, len(body), len(body) - len(left), gaps, hashlib.sha256(left).hexdigest()))
             yield pd.DataFrame(out, columns=["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
@@ -224,31 +225,34 @@ def cut(text: Column, spans: Column) -> Column:
     return F.pandas_udf(run, schema)(text, spans["first"], spans["last"])
 
 
-def with_cuts(docs: DataFrame) -> DataFrame:
+def with_cuts(docs: DataFrame, string: int = STRING, words: int = 0) -> DataFrame:
     """Every row as ``_row``, and as ``_cut`` its text without repeated strings, with figures (see :func:`cut`).
 
-    Every byte goes that lies in a string of 400 bytes that also starts
+    Every byte goes that lies in a string of ``string`` bytes that also starts
     elsewhere, in another document or the same one.  Strings don't cross
     documents and are judged on the texts as given, so all copies of a passage
-    go.  A null text stays null and counts as empty; texts under 400 bytes stay
-    as they are.  Repeated rows are copies of each other.
+    go.  With ``words``, what would go in one piece stays if it has fewer words.
+    A null text stays null and counts as empty; texts shorter than a string
+    stay as they are.  Repeated rows are copies of each other.
     """
+    if string % bwt.DEPTH or string < 2 * GRAM:
+        raise ValueError(f"string must be a multiple of {bwt.DEPTH} and at least {2 * GRAM}")
     text = F.col("text").cast("string")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    spans = stored(repeated_spans(keyed), "spans").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "spans")
+    spans = stored(repeated_spans(keyed, string), "spans").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "spans")
     whole = docs.select(F.struct("*").alias("_row"))
     text = F.col("_row.text").cast("string")
     same = F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_key"))
-    return whole.join(spans.hint("merge"), same, "left").select("_row", cut(text, F.col("spans")).alias("_cut"))
+    return whole.join(spans.hint("merge"), same, "left").select("_row", cut(text, F.col("spans"), words).alias("_cut"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, and no text that occurs more than once in long strings."""
-    found = with_cuts(docs)
+def without_repeats(docs: DataFrame, string: int = STRING, words: int = 0) -> DataFrame:
+    """The documents, with all their columns, without the text that occurs more than once (see :func:`with_cuts`)."""
+    found = with_cuts(docs, string, words)
     return found.select(*[(F.col("_cut.text") if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of what is left."""
+    """How much of every document is repeated elsewhere, and what is left, with its digest."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return with_cuts(docs).select("_row.doc_id", "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans", "_cut.kept_sha256")
+    return with_cuts(docs).select("_row.doc_id", "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans", "_cut.kept_sha256", "_cut.text")

@@ -65,15 +65,16 @@ def test_components_of_a_long_chain(spark):
     assert {r.root for r in components.component_roots(edges).collect()} == {0}
 
 
-def whole_counts(texts, weights):
+def whole_counts(texts, weights, string):
     seen = Counter()
     for text, weight in zip(texts, weights):
-        for i in range(len(text) - 399):
-            seen[text[i : i + 400]] += weight
+        for i in range(len(text) - string + 1):
+            seen[text[i : i + string]] += weight
     return seen
 
 
-def test_merged_transforms_count_every_string(monkeypatch):
+@pytest.mark.parametrize("string", [400, 200])
+def test_merged_transforms_count_every_string(monkeypatch, string):
     monkeypatch.setattr(bwt, "SHARD", 3000)
     pick = random.Random(2)
     base = [bytes(pick.choices(b"abcd ", k=1200)) for _ in range(3)]
@@ -82,15 +83,15 @@ def test_merged_transforms_count_every_string(monkeypatch):
         start = pick.randrange(300)
         texts.append(bytes(pick.choices(b"xyz", k=pick.randrange(150))) + pick.choice(base)[start : start + pick.randrange(1100)])
     weights = np.array([pick.choice([1, 1, 2]) for _ in texts])
-    seen = whole_counts(texts, weights)
-    wanted = [seen[t[i : i + 400]] if i + 400 <= len(t) else 0 for t in texts for i in range(len(t) + 1)]
-    repeated, _, count = bwt.repeated_starts(texts, weights)
+    seen = whole_counts(texts, weights, string)
+    wanted = [seen[t[i : i + string]] if i + string <= len(t) else 0 for t in texts for i in range(len(t) + 1)]
+    repeated, _, count = bwt.repeated_starts(texts, weights, string)
     assert count.tolist() == wanted
     assert repeated.tolist() == [w > 1 for w in wanted]
 
 
-@pytest.mark.parametrize("together", [256, 2])
-def test_repeated_passages_match_brute_force(documents, monkeypatch, together):
+@pytest.mark.parametrize(("together", "string"), [(256, 400), (2, 400), (256, 200), (2, 200)])
+def test_repeated_passages_match_brute_force(documents, monkeypatch, together, string):
     monkeypatch.setattr(repeats, "TOGETHER", together)
     pick = random.Random(4)
     passage = "".join(pick.choices("abcdeé ", k=700))
@@ -99,16 +100,23 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch, together):
         before, after = ("".join(pick.choices("uvwxyz ", k=pick.randrange(900))) for _ in range(2))
         rows.append((i, before + passage[pick.randrange(200) :] * pick.choice([0, 1, 1, 2]) + after))
     bodies = [(t or "").encode() for _, t in rows]
-    seen = whole_counts(bodies, [1] * len(bodies))
+    seen = whole_counts(bodies, [1] * len(bodies), string)
     wanted = []
-    for (doc_id, _), body in zip(rows, bodies):
+    for (doc_id, text), body in zip(rows, bodies):
         gone = np.zeros(len(body) + 2, bool)
-        for i in range(len(body) - 399):
-            if seen[body[i : i + 400]] > 1:
-                gone[i + 1 : i + 401] = True
+        for i in range(len(body) - string + 1):
+            if seen[body[i : i + string]] > 1:
+                gone[i + 1 : i + string + 1] = True
         left = bytes(b for b, g in zip(body, gone[1:]) if not g)
-        wanted.append((doc_id, len(body), int(gone.sum()), int((gone[1:] > gone[:-1]).sum()), hashlib.sha256(left).hexdigest()))
+        wanted.append((doc_id, len(body), int(gone.sum()), int((gone[1:] > gone[:-1]).sum()), hashlib.sha256(left).hexdigest(), text if not gone.any() else left.decode("utf-8", "ignore")))
     docs = documents(rows)
-    found = repeats.with_cuts(docs).select("_row.doc_id", "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans", "_cut.kept_sha256")
+    found = repeats.with_cuts(docs, string).select("_row.doc_id", "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans", "_cut.kept_sha256", "_cut.text")
     assert Counter(map(tuple, found.collect())) == Counter(wanted)
     assert repeats.without_repeats(docs).columns == docs.columns
+
+
+def test_short_repeats_stay_if_a_number_of_words_is_asked_for(documents):
+    short, long = " ".join(["repeated"] * 3 + [f"w{i:06d}" for i in range(40)]), " ".join(f"x{i}" for i in range(90))
+    docs = documents([(1, f"one {short}."), (2, f"two {short}!"), (3, f"three {long}."), (4, f"four {long}!")])
+    kept = {r.doc_id: r.text for r in repeats.without_repeats(docs, 200, 51).collect()}
+    assert kept == {1: f"one {short}.", 2: f"two {short}!", 3: "three.", 4: "four!"}
