@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kharcha.operators import audits, calendars, habits, reports, suggestions
 from kharcha.plans import params as P
 from kharcha.session import scratch_path
-from kharcha.sources.tables import load_ledger, load_users, table_path
+from kharcha.sources.tables import load_ledger, load_users, read_ledger, table_path
 
 log = logging.getLogger(__name__)
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return load_ledger(spark, table_path(root, "expenses"))
+    return read_ledger(spark, table_path(root, "expenses"))
 
 
 def _users(spark: SparkSession, root: str) -> DataFrame:
@@ -32,8 +32,8 @@ def _users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_ledger_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored ledger row with the declared column order and types."""
-    return _ledger(spark, root)
+    """Every stored ledger row with the declared column order and types; refused if any file disagrees."""
+    return load_ledger(spark, table_path(root, "expenses"))
 
 
 def transaction_history(spark: SparkSession, root: str) -> DataFrame:

@@ -19,12 +19,12 @@ from kharcha.plans import maintenance as M
 from kharcha.plans import params as P
 from kharcha.session import scratch_path
 from kharcha.sources.store import LedgerStore, adopt_tables, path_exists
-from kharcha.sources.tables import load_ledger, load_legacy, load_requests, load_users, table_path
+from kharcha.sources.tables import load_legacy, load_requests, load_users, read_ledger, table_path
 
 
 def default_last_entry_id(spark: SparkSession, root: str) -> int:
     """Greatest ledger id ever issued: the max id of the ledger and the legacy export."""
-    ids = load_ledger(spark, table_path(root, "expenses")).select("id")
+    ids = read_ledger(spark, table_path(root, "expenses")).select("id")
     legacy = table_path(root, "legacy_expenses")
     if path_exists(spark, legacy):
         ids = ids.unionByName(load_legacy(spark, legacy).select(F.col("id").cast("bigint")))
@@ -68,7 +68,7 @@ def reconcile_sign_ins(spark: SparkSession, root: str, admin: str = P.ADMIN) ->
 
 def resolve_delete_requests(spark: SparkSession, root: str) -> DataFrame:
     """Dry run: which delete requests would remove an entry, in arrival order."""
-    ledger = load_ledger(spark, table_path(root, "expenses"))
+    ledger = read_ledger(spark, table_path(root, "expenses"))
     return (
         maintenance.resolve_deletes(ledger, _requests(spark, root, "delete_requests"))
         .select("request_id", "id", "user_id", "status", "owner")
@@ -99,7 +99,7 @@ def user_count(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFram
 def directory_with_spend(spark: SparkSession, root: str, admin: str = P.ADMIN) -> DataFrame:
     """The admin directory with each account's all-time spend."""
     return accounts.directory_with_spend(
-        load_users(spark, table_path(root, "users")), load_ledger(spark, table_path(root, "expenses")), admin
+        load_users(spark, table_path(root, "users")), read_ledger(spark, table_path(root, "expenses")), admin
     )
 
 

@@ -7,7 +7,8 @@ from kharcha.sources.tables import (
     load_requests,
     load_users,
     read_declared,
+    read_ledger,
     table_path,
 )
 
-__all__ = ["SchemaConflict", "load_ledger", "load_legacy", "load_requests", "load_users", "read_declared", "table_path"]
+__all__ = ["SchemaConflict", "load_ledger", "load_legacy", "load_requests", "load_users", "read_declared", "read_ledger", "table_path"]

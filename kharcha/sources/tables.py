@@ -7,9 +7,9 @@ different type fails loudly instead of being coerced.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kharcha import schema as S
@@ -55,28 +55,51 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, check:
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
 
-def file_conflicts(spark: SparkSession, path: str, declared: T.StructType) -> list[str]:
-    """Conflicts with ``declared`` in any of the files at ``path``; reads each file's footer only."""
-    files = spark.read.schema(declared).parquet(path).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        found = pool.map(lambda f: schema_conflicts(spark.read.parquet(f).schema, declared), files)
-        return [f"{file}: {'; '.join(problems)}" for file, problems in zip(files, found) if problems]
+#: Values, by column type, that no ledger row holds; they stand in for columns that a file lacks.
+ABSENT = {"bigint": f"{1 - (1 << 63)}L", "string": "'\U0010FFFF'", "date": "DATE'9999-12-31'", "decimal(18,2)": "-9999999999999999.99BD"}
+
+
+def files_without_columns(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """``file`` of the rows whose file lacks a declared column.
+
+    Such columns read as a default value that is never stored.  Parquet's
+    statistics rule that value out wherever the column exists, so of complete
+    files only the footers are read, in one distributed scan.
+    """
+    fields, absent = [], F.lit(False)
+    for field in declared.fields:
+        value = ABSENT[field.dataType.simpleString()]
+        fields.append(T.StructField(field.name, field.dataType, True, {"CURRENT_DEFAULT": value, "EXISTS_DEFAULT": value}))
+        absent = absent | (F.col(field.name) == F.expr(value))
+    return spark.read.schema(T.StructType(fields)).parquet(path).where(absent).select(F.col("_metadata.file_path").alias("file"))
 
 
 def load_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Every stored ledger row, unchanged, with the declared column order and types.
 
-    A folder is refused if any one of its files lacks a column or has another type.
+    A folder is refused if any one of its files has a column of another type,
+    or has rows but lacks a column.  Both checks are distributed jobs over the
+    files' footers.  Reports on a ledger that was checked when it was written
+    use :func:`read_ledger`.
     """
-    problems = file_conflicts(spark, path, S.EXPENSES)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "MERGE" not in str(error.java_exception):
+            raise
+        raise SchemaConflict(f"{path}: its files disagree: {error.java_exception.getMessage()}") from error
+    problems = schema_conflicts(merged, S.EXPENSES)
     if problems:
-        raise SchemaConflict("; ".join(problems))
+        raise SchemaConflict(f"{path}: " + "; ".join(problems))
+    incomplete = files_without_columns(spark, path, S.EXPENSES).first()
+    if incomplete:
+        raise SchemaConflict(f"{incomplete['file']}: a declared column is missing")
     return read_declared(spark, path, S.EXPENSES, check=False)
 
 
-def scan_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger as typed rows ready for every report (same as :func:`load_ledger`)."""
-    return load_ledger(spark, path)
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger as typed rows for a report; of its files' schemas only one is checked."""
+    return read_declared(spark, path, S.EXPENSES)
 
 
 def load_users(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from kharcha.__main__ import _value
 from kharcha.functions.dates import joined_label
 from kharcha.operators import audits
-from kharcha.sources.tables import SchemaConflict, load_ledger
+from kharcha.sources.tables import SchemaConflict, load_ledger, read_ledger
 from tests import fixtures as fx
 
 
@@ -22,6 +22,17 @@ def test_one_bad_file_among_good_ones_is_refused(spark, workdir, change):
         load_ledger(spark, path)
 
 
+def test_all_files_are_checked_in_a_few_jobs(spark, workdir):
+    path = os.path.join(workdir, "expenses.parquet")
+    fx.ledger(spark).repartition(40).write.parquet(path)
+    spark.sparkContext.setJobGroup("footers", "")
+    load_ledger(spark, path)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("footers")
+    spark.sparkContext.setJobGroup("reports", "")
+    read_ledger(spark, path)
+    assert len(jobs) <= 6 and len(spark.sparkContext.statusTracker().getJobIdsForGroup("reports")) <= 1
+
+
 def test_join_time_is_shown_as_stored_in_any_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     rows = spark.sql("select timestamp_ntz'2023-03-12 02:30:00' as t union all select timestamp_ntz'2023-12-05 00:07:00'")
