@@ -17,6 +17,8 @@ from kharcha.schema import EXPENSE_CATEGORIES, LEGACY_CATEGORY, is_known_categor
 
 #: One in so many entries is kept out of the learning when suggestions are tested.
 HELD_OUT = 10
+#: Parts of the ledger that are tested in turn when accuracy is reported per category.
+FOLDS = 4
 
 
 def description_counts(ledger: DataFrame) -> DataFrame:
@@ -87,3 +89,43 @@ def suggestion_accuracy(counts: DataFrame) -> DataFrame:
     right = F.coalesce(F.sum(F.when(F.col("expense_type") == F.col("suggested_type"), F.col("held"))), F.lit(0))
     entries = F.coalesce(F.sum("held"), F.lit(0))
     return tested.join(found, "description").agg(entries.alias("entries"), right.alias("right"), F.try_divide(right, entries).alias("share"))
+
+
+def with_folds(ledger: DataFrame, folds: int) -> DataFrame:
+    """``description``, ``expense_type`` and ``n`` entries of each ``fold``, into which entries are dealt by their id."""
+    named = ledger.where(is_known_category(F.col("expense_type"))).withColumn("description", normalize_username(F.col("description")))
+    return (
+        distinct_entries(named.where("description != ''"), ["description", "expense_type"])
+        .groupBy("description", "expense_type", (F.crc32(F.col("id").cast("string")) % folds).alias("fold"))
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def category_accuracy(counts: DataFrame, folds: int) -> DataFrame:
+    """How often suggestions are right, for each of the picker categories.
+
+    ``counts`` comes from :func:`with_folds`.  The entries of each fold get
+    suggestions learned from the other folds.  ``tested`` entries are stored
+    with the category, ``suggested`` ones get it, and for ``correct`` ones both hold.
+    """
+    results = None
+    for fold in range(folds):
+        tested = counts.where(F.col("fold") == fold)
+        learned = counts.where(F.col("fold") != fold).groupBy("description", "expense_type").agg(F.sum("n").alias("n"))
+        found = suggestions(tested.select("description").distinct(), learned)
+        own = tested.join(found, "description").select("expense_type", "suggested_type", "n")
+        results = own if results is None else results.union(own)
+    pairs = results.groupBy("expense_type", "suggested_type").agg(F.sum("n").alias("n"))
+    roles = F.array(
+        F.struct(F.col("expense_type").alias("category"), F.lit(True).alias("is_own")), F.struct(F.col("suggested_type").alias("category"), F.lit(False).alias("is_own"))
+    )
+    right = F.col("is_own") & (F.col("expense_type") == F.col("suggested_type"))
+    sums = pairs.select("*", F.inline(roles)).groupBy("category").agg(
+        *[F.sum(F.when(which, F.col("n")).otherwise(0)).alias(name) for name, which in (("tested", F.col("is_own")), ("suggested", ~F.col("is_own")), ("correct", right))]
+    )
+    categories = counts.sparkSession.createDataFrame([(c,) for c in EXPENSE_CATEGORIES], "category string")
+    filled = categories.join(sums, "category", "left").na.fill(0)
+    return filled.select(
+        F.col("category").alias("expense_type"), "tested", "suggested", "correct",
+        F.try_divide("correct", "suggested").alias("share_correct"), F.try_divide("correct", "tested").alias("share_found"),
+    )

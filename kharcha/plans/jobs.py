@@ -12,7 +12,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kharcha.operators import audits, calendars, habits, reports, suggestions
+from kharcha.operators import audits, budgets, calendars, habits, payees, reports, suggestions
+from kharcha.operators.links import stored
 from kharcha.plans import params as P
 from kharcha.session import scratch_path
 from kharcha.sources.tables import load_ledger, load_users, read_ledger, table_path
@@ -244,3 +245,36 @@ def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
     tested = suggestions.suggestion_accuracy(counts).first()
     log.info("%s of %s held-out entries would get the right category", tested["right"], tested["entries"])
     return suggestions.suggest_categories(ledger, counts)
+
+
+def suggestion_accuracy(spark: SparkSession, root: str, folds: int = suggestions.FOLDS) -> DataFrame:
+    """How often suggested categories are right, for each picker category."""
+    return suggestions.category_accuracy(stored(suggestions.with_folds(_ledger(spark, root), folds), "description-folds"), folds)
+
+
+# ---------------------------------------------------------------- budgets
+
+
+def yearly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each owner's spending by year, month and category, with subtotals."""
+    return budgets.yearly_statement(_ledger(spark, root))
+
+
+def trip_costs(spark: SparkSession, root: str, gap_days: int = 3) -> DataFrame:
+    """What each owner's trips cost in all."""
+    return budgets.trip_costs(_ledger(spark, root), gap_days)
+
+
+def typical_amounts(spark: SparkSession, root: str, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
+    """Quartiles of the amounts in each category, answered from stored monthly sketches."""
+    return budgets.typical_amounts(stored(budgets.amount_sketches(_ledger(spark, root)), "amount-sketches"), first_month, last_month)
+
+
+def forecast_spending(spark: SparkSession, root: str, month=P.FORECAST_MONTH) -> DataFrame:
+    """What each owner will likely spend per category in a month, and how far such forecasts were off."""
+    return budgets.forecast_spending(_ledger(spark, root), month)
+
+
+def payee_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each owner's spending per payee, typing errors in descriptions aside."""
+    return payees.payee_totals(_ledger(spark, root))

@@ -18,6 +18,8 @@ YEAR, MONTH = AS_OF.year, AS_OF.month
 CALENDAR_YEAR = 2024
 # Range replayed by the month-figure history.
 HISTORY_FIRST, HISTORY_LAST = dt.date(2025, 2, 20), dt.date(2025, 3, 10)
+# First day of the month that is forecast.
+FORECAST_MONTH = dt.date(2025, 3, 1)
 # Name of the administrator account.
 ADMIN = "admin"
 # Clock value stamped on accounts created by maintenance jobs.

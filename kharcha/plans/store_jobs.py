@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kharcha.operators import accounts, maintenance
+from kharcha.operators import accounts, comparisons, maintenance, sign_ins
 from kharcha.plans import cycles
 from kharcha.plans import maintenance as M
 from kharcha.plans import params as P
@@ -66,6 +66,12 @@ def reconcile_sign_ins(spark: SparkSession, root: str, admin: str = P.ADMIN) ->
     return accounts.match_credentials(users, _requests(spark, root, "credential_requests"), admin)
 
 
+def password_guessing(spark: SparkSession, root: str, admin: str = P.ADMIN, min_failures: int = 3) -> DataFrame:
+    """Series of failed sign-ins on one name, and whether a right password followed."""
+    users = load_users(spark, table_path(root, "users"))
+    return sign_ins.password_guessing(users, _requests(spark, root, "credential_requests"), admin, min_failures)
+
+
 def resolve_delete_requests(spark: SparkSession, root: str) -> DataFrame:
     """Dry run: which delete requests would remove an entry, in arrival order."""
     ledger = read_ledger(spark, table_path(root, "expenses"))
@@ -162,6 +168,18 @@ def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
     return mended
 
 
+def compare_ledger_versions(spark: SparkSession, root: str, as_of=P.AS_OF, last_id: int | None = None) -> DataFrame:
+    """What appends, deletes and repairs changed in the ledger, entry by entry."""
+    store = open_store(spark, root, "compare")
+    first = store.require_current()
+    change = M.Change(store)
+    M.append_expense_requests(change, _requests(spark, root, "expense_requests"), as_of, last_id)
+    M.delete_expense_requests(change, _requests(spark, root, "delete_requests"))
+    M.repair_ledger(change)
+    last = change.publish("append, delete and repair")
+    return comparisons.compare_ledgers(store.read("expenses", first), store.read("expenses", last))
+
+
 def upgrade_ledger_schema(spark: SparkSession, root: str) -> DataFrame:
     """Upgrade the legacy export's columns and publish it as a new version of its own table."""
     store = adopt_tables(spark, scratch_path(spark, "upgrade"), {"legacy_expenses": table_path(root, "legacy_expenses")})

@@ -174,9 +174,11 @@ class LedgerStore:
 
     def current(self) -> Version | None:
         numbers = self.version_numbers()
-        if not numbers:
-            return None
-        return Version.from_json(self.files.read_text(f"{self._versions_dir()}/v{numbers[-1]:08d}.json"))
+        return self.version(numbers[-1]) if numbers else None
+
+    def version(self, number: int) -> Version:
+        """A published version by its number."""
+        return Version.from_json(self.files.read_text(f"{self._versions_dir()}/v{number:08d}.json"))
 
     def ensure_started(self) -> Version:
         """The current version, publishing an empty first version if there is none."""
