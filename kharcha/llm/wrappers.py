@@ -45,11 +45,15 @@ FURNITURE = set(
     "aside button dialog footer head iframe menu nav noscript object option script select style svg template textarea title".split()
 )
 ROLES = {"banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search", "alert"}
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
-    re.IGNORECASE,
+NAME = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe)"
 )
+NAMES = re.compile(rf"(?:^|[\s_-]){NAME}(?:$|[\s_-])", re.IGNORECASE)
+#: Inside an article, only a class or id that is such a name as a whole counts, as others tell what the text is about.
+WHOLE_NAMES = re.compile(rf"(?:^|\s){NAME}(?:$|\s)", re.IGNORECASE)
+#: Elements whose ids are often made from their text.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 
 
 class Node:
@@ -122,8 +126,10 @@ class Page(HTMLParser):
                 self.words += " " if tag == "br" else ""
             return
         names = dict(attrs)
-        name = f"{names.get('class') or ''} {names.get('id') or ''}".strip()
-        if tag not in BLOCKS and tag not in FURNITURE and not (name and NAMES.search(name)):
+        within = any(n.tag in ("article", "main") for n in self.open)
+        name = f"{names.get('class') or ''} {'' if within and tag in TITLED else names.get('id') or ''}".strip()
+        named = bool(name and (WHOLE_NAMES if within else NAMES).search(name))
+        if tag not in BLOCKS and tag not in FURNITURE and not named:
             return
         self.end_block()
         if tag in ENDS_PARAGRAPH:
@@ -134,10 +140,10 @@ class Page(HTMLParser):
         furniture = (
             above.furniture
             or tag in FURNITURE
-            or (tag == "header" and not any(n.tag in ("article", "main") for n in self.open))
+            or (tag == "header" and not within)
             or "hidden" in names
         )
-        doubtful = tag == "form" or (names.get("role") or "").lower() in ROLES or bool(name and NAMES.search(name))
+        doubtful = tag == "form" or (names.get("role") or "").lower() in ROLES or named
         label = f"{tag}.{(names.get('class') or '').split(' ')[0]}"
         path = f"{above.path}/{label}" if len(self.open) < DEEPEST else above.path
         node = Node(tag, label, path, furniture, doubtful, len(self.made), above.number)

@@ -91,6 +91,16 @@ def page(body, extra=""):
     )
 
 
+def test_names_inside_an_article_drop_no_text():
+    parts = {
+        '<h2 id="related-work">Related work</h2>': "Related work", '<h2 id="cookies">Baking cookies</h2>': "Baking cookies",
+        '<section id="share-prices">Prices</section>': "Prices", '<p class="notice-period">A month</p>': "A month",
+        '<section id="comments">First!</section>': None, '<div class="box related">More to read</div>': None, '<div class="share">Send</div>': None,
+    }
+    page = wrappers.Page(f'<div class="site-menu">Home</div><article><p>{"Long text. " * 20}</p>{"".join(parts)}</article>')
+    assert [text for _, text in page.blocks][1:] == [text for text in parts.values() if text]
+
+
 def test_page_texts(spark):
     pick = random.Random(8)
     bodies = [f"<p>{' '.join(pick.choices(WORDS['en'], k=60))}<p>Fish &amp;\n <b>chi</b>ps<br>{i}" for i in range(12)]
