@@ -20,7 +20,7 @@ from kharcha.operators.audits import check_constraints
 from kharcha.operators.entries import distinct_entries
 from kharcha.plans import maintenance as M
 from kharcha.session import scratch_path
-from kharcha.sources.store import MONTH_COLUMN, LedgerStore, Segment, Version
+from kharcha.sources.store import MONTH_COLUMN, LedgerStore, Segment
 from kharcha.sources.tables import schema_conflicts
 
 # ---------------------------------------------------------------- creation and start-up
@@ -172,36 +172,18 @@ def refresh_dashboards(store: LedgerStore, as_of) -> DataFrame:
 
 MONTHLY_TABLE = "monthly_totals"
 MONTHLY_KEYS = ["user_id", "year", "month"]
-# Fold the stored monthly totals into one segment once they span this many.
-FOLD_EVERY = 32
 
 
-def _monthly_rows(rows: DataFrame, written_in: int, removed: bool = False) -> DataFrame:
-    return rows.select(
-        *MONTHLY_KEYS,
-        "period",
-        "amount",
-        F.lit(removed).alias("removed"),
-        F.lit(written_in).cast("bigint").alias("written_in"),
-    )
-
-
-def read_monthly_totals(store: LedgerStore, version=None) -> DataFrame:
-    """The stored monthly totals: each owner-month's newest row, removed months left out."""
-    rows = store.read(MONTHLY_TABLE, version)
-    newest = rows.groupBy(*MONTHLY_KEYS).agg(
-        F.max_by(F.struct("period", "amount", "removed"), F.col("written_in")).alias("r")
-    )
-    return newest.where(~F.col("r.removed")).select(
-        *MONTHLY_KEYS, F.col("r.period").alias("period"), F.col("r.amount").alias("amount")
-    )
+def read_monthly_totals(store: LedgerStore) -> DataFrame:
+    """The stored monthly totals."""
+    return store.read(MONTHLY_TABLE)
 
 
 def store_monthly_totals(store: LedgerStore) -> DataFrame:
     """Write ``monthly_totals`` of the current ledger as the stored table."""
     base = store.require_current()
     totals = reports.monthly_totals(store.read("expenses", base))
-    seg = store.write_segment(MONTHLY_TABLE, _monthly_rows(totals, base.number + 1))
+    seg = store.write_segment(MONTHLY_TABLE, totals.select(*MONTHLY_KEYS, "period", "amount"))
     store.publish(base, {MONTHLY_TABLE: [seg]}, {}, note="monthly totals")
     return read_monthly_totals(store)
 
@@ -231,16 +213,14 @@ def refresh_touched_months(store: LedgerStore, touched: DataFrame) -> DataFrame:
     """Update stored monthly totals for the ``touched`` owner-months only.
 
     Only the calendar months that appear in ``touched`` are read from the
-    ledger (partition pruning).  The recomputed rows, and a removal marker for
-    each touched owner-month left without entries, are appended as one new
-    segment; rows of untouched months stay as written.  Reads keep each
-    owner-month's newest row, and every ``FOLD_EVERY`` refreshes the table is
-    folded back into one segment.  Returns the stored table after the update.
+    ledger (partition pruning).  Their totals are computed anew and take the
+    place of the stored ones; a touched month left without entries disappears,
+    and rows of untouched months stay as they are.  The table, far smaller than
+    the ledger, is written whole, so reads need no merging.  Returns the stored
+    table after the update.
     """
     base = store.require_current()
-    stamp = base.number + 1
     months = [dt.date(r[0], r[1], 1) for r in touched.select("year", "month").distinct().collect()]
-    segments = list(base.tables.get(MONTHLY_TABLE, []))
     if months:
         ledger = store.read("expenses", base, months=months)
         dated = ledger.where(F.col("date").isNotNull()).withColumns({"year": F.year("date"), "month": F.month("date")})
@@ -250,15 +230,9 @@ def refresh_touched_months(store: LedgerStore, touched: DataFrame) -> DataFrame:
             .agg(money_sum(F.col("amount")).alias("amount"))
             .withColumn("period", period_label(F.col("year"), F.col("month"), "short"))
         )
-        gone = touched.join(fresh.select(*MONTHLY_KEYS), MONTHLY_KEYS, "left_anti").select(
-            *MONTHLY_KEYS, F.lit(None).cast("string").alias("period"), F.lit(None).cast(S.TOTAL).alias("amount")
-        )
-        delta = _monthly_rows(fresh, stamp).unionByName(_monthly_rows(gone, stamp, removed=True))
-        segments.append(store.write_segment(MONTHLY_TABLE, delta))
-    if len(segments) > FOLD_EVERY:
-        pending = Version(base.number, {**base.tables, MONTHLY_TABLE: segments}, base.last_ids)
-        segments = [store.write_segment(MONTHLY_TABLE, _monthly_rows(read_monthly_totals(store, pending), stamp))]
-    store.publish(base, {MONTHLY_TABLE: segments}, {}, note="refresh touched months")
+        untouched = store.read(MONTHLY_TABLE, base).join(touched, MONTHLY_KEYS, "left_anti")
+        seg = store.write_segment(MONTHLY_TABLE, untouched.unionByName(fresh))
+        store.publish(base, {MONTHLY_TABLE: [seg]}, {}, note="refresh touched months")
     return read_monthly_totals(store)
 
 
@@ -288,7 +262,8 @@ def apply_daily_changes(
     app = M.append_expense_requests(change, batches["expense_requests"], as_of)
     dele = M.delete_expense_requests(change, batches["delete_requests"])
     off = M.offboard_users(change, batches["user_delete_requests"], admin)
-    audit = check_constraints(change.read("users"), change.read("expenses"))
+    after = change.view()  # entry deletes and account removals write the ledger once, here
+    audit = check_constraints(store.read("users", after), store.read("expenses", after))
     change.append("audit", audit)
     change.publish("daily changes")
     parts = [

@@ -47,44 +47,60 @@ class Change:
         self.tables = {t: list(segs) for t, segs in self.base.tables.items()}
         self.last_ids = dict(self.base.last_ids)
         self.touched: set[str] = set()
+        self.removals: dict[str, list[tuple[str, DataFrame]]] = {}
 
     @property
     def spark(self):
         return self.store.spark
 
     def view(self) -> Version:
+        """The working copy as a version, with all removals written."""
+        for table in list(self.removals):
+            self.settle(table)
         return Version(self.base.number, self.tables, self.last_ids)
 
     def read(self, table: str, months: list | None = None) -> DataFrame | None:
-        return self.store.read(table, self.view(), months)
+        rows = self.store.read(table, Version(self.base.number, self.tables, self.last_ids), months)
+        for column, keys in self.removals.get(table, []):
+            rows = rows.join(keys, column, "left_anti").select(*rows.columns)
+        return rows
 
     def append(self, table: str, df: DataFrame, by_month: bool = False) -> Segment:
+        self.settle(table)
         seg = self.store.write_segment(table, df, by_month=by_month)
         self.tables.setdefault(table, []).append(seg)
         self.touched.add(table)
         return seg
 
     def replace(self, table: str, segments: list[Segment]) -> None:
+        """Let ``segments``, written from what :meth:`read` gives, take the place of the table."""
+        self.removals.pop(table, None)
         self.tables[table] = segments
         self.touched.add(table)
 
     def remove(self, table: str, keys: DataFrame, column: str) -> None:
-        """Write ``table`` anew without the rows whose ``column`` is among ``keys`` (one column).
+        """Take the rows whose ``column`` is among ``keys`` (one column) out of ``table``.
 
-        Deletes hit nearly every month, so the whole table is written once per
-        batch; rows added later are not affected.  Nothing is written if there
-        are no keys.
+        Removals hit nearly every month, so they are gathered and the whole
+        table is written once for all of them, before rows are added to it or
+        the change is published.  Rows added later are not affected.  Nothing
+        is written if there are no keys.
         """
-        if keys.isEmpty():
-            return
-        left = self.read(table).join(keys.toDF(column), column, "left_anti").select(*DECLARED[table].fieldNames())
-        self.replace(table, [self.store.write_segment(table, left, by_month=table == "expenses")])
+        if not keys.isEmpty():
+            self.removals.setdefault(table, []).append((column, keys.toDF(column)))
+
+    def settle(self, table: str) -> None:
+        """Write ``table`` without the rows removed so far."""
+        if table in self.removals:
+            left = self.read(table).select(*DECLARED[table].fieldNames())
+            self.replace(table, [self.store.write_segment(table, left, by_month=table == "expenses")])
 
     def publish(self, note: str = "") -> Version | None:
         """Publish the change; nothing is published when no table changed."""
+        tables = self.view().tables
         if not self.touched and self.last_ids == self.base.last_ids:
             return None
-        return self.store.publish(self.base, self.tables, self.last_ids, note)
+        return self.store.publish(self.base, tables, self.last_ids, note)
 
 
 # ---------------------------------------------------------------- helpers
@@ -183,7 +199,7 @@ def append_expense_requests(change: Change, requests: DataFrame, as_of, last_id:
 
 
 def delete_expense_requests(change: Change, requests: DataFrame) -> DataFrame:
-    """Apply owner-checked deletes and write the surviving ledger."""
+    """Apply owner-checked deletes to the ledger."""
     rng = request_range(requests)
     fresh = _fresh(change, "delete_requests", rng)
     todo = requests if fresh else unhandled_requests(change, "delete_requests", requests, rng)

@@ -5,13 +5,10 @@ The ledger stream may deliver a row more than once, however late.  Spark's
 streaming ``dropDuplicates`` on ``id`` keeps the ids seen so far in state
 (use the RocksDB state store for large ledgers), and a streaming aggregation
 per owner keeps the running sums.  In update mode each micro-batch emits
-only the owners whose figures changed; they are appended to a store table
-tagged with the micro-batch id, and a read keeps each owner's newest row.
-Every ``FOLD_EVERY`` micro-batches the table is folded back into one
-segment, so a micro-batch writes in proportion to the owners it changed and
-reads stay bounded.  Restarts resume from the checkpoint with both states
-intact, so nothing is counted twice; a replayed micro-batch writes the same
-rows again under the same id, which reads resolve to the same figures.
+only the owners whose figures changed.  One join puts them in the place of
+their old rows, and the table, one row for each owner, is written whole.
+Restarts resume from the checkpoint with both states intact, so nothing is
+counted twice; a replayed micro-batch puts the same figures in place again.
 """
 
 from __future__ import annotations
@@ -23,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kharcha import schema as S
 from kharcha.functions.dates import as_date, in_range, month_bounds
 from kharcha.functions.money import money_sum
-from kharcha.sources.store import LedgerStore, Version
+from kharcha.sources.store import LedgerStore
 
 TABLE = "live_month_kpis"
-FOLD_EVERY = 32
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -63,10 +60,12 @@ def stream_month_kpis(
     available_now: bool = True,
     rocksdb_state: bool = True,
 ) -> StreamingQuery:
-    """Keep the ``live_month_kpis`` store table current as ledger files land in ``source``."""
+    """Keep the ``live_month_kpis`` store table current as ledger files land in ``source``.
+
+    Every micro-batch writes one row for each owner, so let a batch take many
+    files (by default all that have arrived).
+    """
     spark = store.spark
-    if rocksdb_state:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(S.EXPENSES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -74,28 +73,30 @@ def stream_month_kpis(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         base = store.require_current()
-        seg = store.write_segment(TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        segments = [*base.tables.get(TABLE, []), seg]
-        if len(segments) > FOLD_EVERY:
-            pending = Version(base.number, {**base.tables, TABLE: segments}, base.last_ids)
-            folded = _latest(store.read(TABLE, pending)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            segments = [store.write_segment(TABLE, folded)]
-        store.publish(base, {TABLE: segments}, {}, note=f"month figures stream batch {batch_id}")
+        seg = store.write_segment(TABLE, with_changed(store.read(TABLE, base), batch))
+        store.publish(base, {TABLE: [seg]}, {}, note=f"month figures stream batch {batch_id}")
 
     writer = figures.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    if rocksdb_state:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()  # the query keeps the settings it starts with
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """Each owner's row from the newest micro-batch (owners are few next to entries)."""
-    cols = ["month_total", "month_txn_count", "daily_avg", "all_time_total"]
-    newest = rows.groupBy("user_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return newest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+def with_changed(known: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """``known`` figures with those of the ``changed`` owners in place of their old ones."""
+    if known is None:
+        return changed
+    old, new = known.select(F.struct("*").alias("old")), changed.select(F.struct("*").alias("new"))
+    both = old.join(new, F.col("old.user_id").eqNullSafe(F.col("new.user_id")), "full_outer")
+    return both.select(F.coalesce("new", "old").alias("row")).select("row.*")
 
 
 def live_month_kpis(store: LedgerStore) -> DataFrame | None:
     """Current figures of every owner seen so far."""
-    rows = store.read(TABLE)
-    return None if rows is None else _latest(rows)
+    return store.read(TABLE)

@@ -269,6 +269,21 @@ def test_empty_batch_changes_nothing(spark, store):
     assert store.current().last_ids["expenses"] == fx.LAST_ENTRY_ID
 
 
+def test_removals_write_the_ledger_once(spark, store):
+    change = M.Change(store)
+    ids = {r.id for r in change.read("expenses").collect()}
+    change.remove("expenses", spark.createDataFrame([(1,)], "k long"), "id")
+    change.remove("expenses", spark.createDataFrame([(2,)], "k long"), "id")
+    folder = store.table_dir("expenses")
+    assert len(os.listdir(folder)) == 1  # nothing written so far
+    assert {r.id for r in change.read("expenses").collect()} == ids - {1, 2}
+    again = store.read("expenses").where("id = 1").select(*S.EXPENSES.fieldNames())
+    change.append("expenses", again, by_month=True)  # a row added after the removal stays
+    change.publish()
+    assert len(os.listdir(folder)) == 3
+    assert {r.id for r in store.read("expenses").collect()} == ids - {2}
+
+
 def test_refresh_touched_months_keeps_untouched_rows(spark, store):
     before = {tuple(r[:3]): r.amount for r in cycles.store_monthly_totals(store).collect()}
     change = M.Change(store)

@@ -105,15 +105,22 @@ def test_approximate_active_users_within_five_percent(spark):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_live_figures_fold_keeps_newest_rows(spark, workdir, monkeypatch):
-    monkeypatch.setattr(kpis, "FOLD_EVERY", 2)
-    store = LedgerStore(spark, os.path.join(workdir, "fold"))
+def test_live_figures_hold_one_row_for_each_owner(spark, workdir):
+    store = LedgerStore(spark, os.path.join(workdir, "batches"))
     store.ensure_started()
     ledger = fx.ledger(spark)
     landing, ckpt = os.path.join(workdir, "landing"), os.path.join(workdir, "ckpt")
     for lo in range(1, 12, 3):
         land(ledger.where(f"id >= {lo} AND id < {lo + 3}"), landing)
+    provider = spark.conf.get(kpis.STATE_STORE)
     kpis.stream_month_kpis(store, landing, ckpt, fx.AS_OF, files_per_batch=1).awaitTermination()
-    assert len(store.current().tables[kpis.TABLE]) <= 2
-    live = {r.user_id: tuple(r) for r in kpis.live_month_kpis(store).collect()}
-    assert live == {r.user_id: tuple(r) for r in reports.month_kpis(ledger, fx.AS_OF).collect()}
+    assert spark.conf.get(kpis.STATE_STORE) == provider
+    live = sorted(map(tuple, kpis.live_month_kpis(store).collect()))
+    assert live == sorted(map(tuple, reports.month_kpis(ledger, fx.AS_OF).collect()))
+
+
+def test_changed_figures_replace_old_ones(spark):
+    known = spark.createDataFrame([(1, 10), (2, 20), (None, 30)], "user_id long, n long")
+    changed = spark.createDataFrame([(2, 21), (None, 31), (3, 40)], "user_id long, n long")
+    assert {tuple(r) for r in kpis.with_changed(known, changed).collect()} == {(1, 10), (2, 21), (None, 31), (3, 40)}
+    assert kpis.with_changed(None, changed) is changed
