@@ -27,6 +27,10 @@ POSITION_SETS = [s for s in combinations(range(8), 4) if s[0] ^ s[1] ^ s[2] ^ s[
 CHUNK = 1 << 16
 #: Links held before they are reduced to a forest.
 MOST_LINKS = 1 << 21
+#: Fingerprints of a posting list that are compared pair by pair; longer lists are split first.
+LONG_LIST = 512
+#: Fingerprints from split lists that are compared together.
+TOGETHER = 1 << 18
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -86,18 +90,11 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[child], nodes[root[child]]
 
 
-def link_postings(frames: Iterator[pd.DataFrame], most_bits: int) -> Iterator[pd.DataFrame]:
-    """Links between fingerprints of one partition that share a posting list."""
-    parts = [(f["posting"].to_numpy(), f["fingerprint"].to_numpy()) for f in frames]
-    if not parts:
-        return
-    posting, prints = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(posting, kind="stable")
-    posting, prints = posting[order], prints[order]
+def near_pairs(sizes: np.ndarray, prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints of one list, as a forest; ``prints`` holds lists of the given ``sizes`` one after another."""
     octets = prints.view(np.uint8).reshape(-1, 8)
-    _, starts, sizes = np.unique(posting, return_index=True, return_counts=True)
-    left = np.repeat(starts + sizes, sizes) - np.arange(len(posting)) - 1
-    near, held = [], 0
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(prints)) - 1
+    near, held = [(prints[:0], prints[:0])], 0
     row, step = np.flatnonzero(left > 0), 1
     while len(row):
         # Each row against the one ``step`` further in its list: tally shared bytes, then compare bits.
@@ -112,9 +109,60 @@ def link_postings(frames: Iterator[pd.DataFrame], most_bits: int) -> Iterator[pd
             held = len(near[0][0])
         step += 1
         row = row[left[row] >= step]
-    if near:
-        node, other = forest(*(np.concatenate(x) for x in zip(*near)))
-        yield pd.DataFrame({"node": node, "other": other})
+    return forest(*(np.concatenate(x) for x in zip(*near)))
+
+
+def split_list(prints: np.ndarray, most_bits: int) -> Iterator[np.ndarray]:
+    """Lists of at most ``LONG_LIST`` of these distinct fingerprints; any two that differ in ``most_bits`` bits or fewer share one.
+
+    The bits in which the fingerprints vary are dealt into one group more than
+    bits may differ, so near fingerprints agree in a whole group.  Each group
+    splits the list by its value, again and again while a part is long.
+    """
+    todo = [prints]
+    while todo:
+        part = todo.pop()
+        if len(part) <= LONG_LIST:
+            yield part
+            continue
+        varying = np.bitwise_or.reduce(part ^ part[0]).view(np.uint64)
+        places = np.flatnonzero((varying >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(np.uint64)
+        for group in range(most_bits + 1):
+            key = part.view(np.uint64) & np.bitwise_or.reduce(np.uint64(1) << places[group :: most_bits + 1])
+            order = np.argsort(key, kind="stable")
+            cuts = np.flatnonzero(np.diff(key[order])) + 1
+            todo += [p for p in np.split(part[order], cuts) if len(p) > 1]
+
+
+def link_postings(frames: Iterator[pd.DataFrame], most_bits: int) -> Iterator[pd.DataFrame]:
+    """Links between fingerprints of one partition that share a posting list."""
+    parts = [(f["posting"].to_numpy(), f["fingerprint"].to_numpy()) for f in frames]
+    if not parts:
+        return
+    posting, prints = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(posting, kind="stable")
+    posting, prints = posting[order], prints[order]
+    _, starts, sizes = np.unique(posting, return_index=True, return_counts=True)
+    long = sizes > LONG_LIST
+    found = [near_pairs(sizes[~long], prints[~np.repeat(long, sizes)], most_bits)]
+    held, count = [], 0
+
+    def flush() -> None:
+        found.append(near_pairs(np.array([len(p) for p in held]), np.concatenate(held), most_bits))
+        if sum(len(a) for a, _ in found) > MOST_LINKS:
+            found[:] = [forest(*(np.concatenate(x) for x in zip(*found)))]
+
+    for start, size in zip(starts[long], sizes[long]):
+        for part in split_list(prints[start : start + size], most_bits):
+            held.append(part)
+            count += len(part)
+            if count >= TOGETHER:
+                flush()
+                held, count = [], 0
+    if held:
+        flush()
+    node, other = forest(*(np.concatenate(x) for x in zip(*found)))
+    yield pd.DataFrame({"node": node, "other": other})
 
 
 def posting_keys(print_: Column) -> Column:

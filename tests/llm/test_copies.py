@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -44,6 +45,36 @@ def test_near_duplicates_match_brute_force(documents):
     assert found == {n: root[n][0] for n in nodes}
 
 
+def joined(pairs):
+    """The smallest member of each node's component."""
+    root = {}
+
+    def top(x):
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    for a, b in pairs:
+        a, b = top(a), top(b)
+        root[max(a, b)] = min(a, b)
+    return {x: top(x) for x in root}
+
+
+@pytest.mark.parametrize("most_bits", [0, 1, 3])
+def test_long_posting_lists_lose_no_link(most_bits):
+    pick = np.random.default_rng(5)
+    # Made-up fingerprints: four common bytes, the others random or within a few bits of another one.
+    prints = pick.integers(0, 1 << 32, 2000)
+    near = prints[:1500] ^ (1 << pick.integers(0, 32, 1500)) ^ (1 << pick.integers(0, 32, 1500))
+    prints = np.unique(np.r_[prints, near, pick.integers(0, 1 << 12, 1500)]) - (1 << 62)
+    lists = np.r_[np.zeros(len(prints), np.int64), np.ones(300, np.int64)]
+    frame = pd.DataFrame({"posting": lists, "fingerprint": np.r_[prints, prints[:300]]})
+    found = joined(p for f in simhash.link_postings(iter([frame]), most_bits) for p in zip(f["node"].tolist(), f["other"].tolist()))
+    differ = np.bitwise_count((prints[:, None] ^ prints[None]).view(np.uint64))
+    a, b = np.nonzero(np.triu(differ <= most_bits, 1))
+    assert found == joined(zip(prints[a].tolist(), prints[b].tolist()))
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents([(3, "a b c d"), (2, "a b c d"), (2, "a b c d"), (5, "quite another text"), (9, None)])
     kept = simhash.one_of_each(docs)
