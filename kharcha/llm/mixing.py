@@ -91,11 +91,13 @@ def mix_documents(
     """How much of every document the mix takes.
 
     Returns ``doc_id``, ``size`` (words), ``source_size`` and ``target`` of its
-    source, and ``taken`` (words read, repeats counted).  A source's taken words
-    equal its target up to rounding to a word; a document is read ``most`` times
-    at most.  The result depends on the rows alone, so reruns agree.
+    source, ``taken`` (words read, repeats counted), and ``first_position`` and
+    ``last_position``, the slots of the mix in which its first and its last
+    reading start.  Slots are numbered in their order, with gaps.  A source's
+    taken words equal its target up to rounding to a word; a document is read
+    ``most`` times at most.  The result depends on the rows alone, so reruns agree.
 
-    A null or empty text has size 0 and is taken 0 times.  Null sources form a
+    A null or empty text has size 0 and is taken 0 times; what isn't taken has no position.  Null sources form a
     source of their own.  Repeated rows are laid out one after another and may
     be taken differently.  Other columns are ignored.
     """
@@ -134,7 +136,7 @@ def mix_documents(
     due = F.col("quota") - passed * F.col("source_size") - index * block
     reads = stored(
         schedule.join(targets.select("source_no", "source_size", "quota", "per_pass"), "source_no")
-        .select("source_no", index.cast("long").alias("block"), F.least(block, due).alias("upto")),
+        .select("source_no", index.cast("long").alias("block"), F.least(block, due).alias("upto"), "position"),
         "schedule",
     )
 
@@ -155,38 +157,57 @@ def mix_documents(
         F.greatest(F.col("start") - F.col("block") * block, F.lit(0)).alias("_from"),
         F.least(ends - F.col("block") * block, block).alias("_to"),
     )
+    words = F.greatest(F.least("_to", "upto") - F.col("_from"), F.lit(0))
+    starts = F.when((words > 0) & (F.col("block") == F.floor(F.col("start") / block)), F.col("position"))
     took = (
         pieces.join(reads.hint("merge"), ["source_no", "block"])
         .groupBy("source_no", "start", "doc_id")
-        .agg(F.sum(F.greatest(F.least("_to", "upto") - F.col("_from"), F.lit(0))).alias("taken"))
-        .select(F.col("source_no").alias("_no"), F.col("start").alias("_start"), F.col("doc_id").alias("_doc"), "taken")
+        .agg(F.sum(words).alias("taken"), F.min(starts).alias("first_position"), F.max(starts).alias("last_position"))
+        .withColumnsRenamed({"source_no": "_no", "start": "_start", "doc_id": "_doc"})
     )
     return laid.join(
         took.hint("merge"),
         (F.col("source_no") == F.col("_no")) & (F.col("start") == F.col("_start"))
         & F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("size") > 0),
         "left",
-    ).select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    ).select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_position", "last_position"
+    )
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, with all their columns, as often as the mix takes them.
+    """The documents of the mix, with all their columns, as often as the mix takes them and in its order.
 
     A document comes as often as :func:`mix_documents` takes its words, rounded
     to whole documents; those without words, which take no room, stay once.
-    Rows that repeat a ``doc_id`` share what the mix takes of them.
+    Rows that repeat a ``doc_id`` share what the mix takes of them.  The copies
+    of a document lie between its first and its last reading, so every stretch
+    of the written mix holds the sources in nearly their target proportions.
+    Documents without a place in the schedule are spread over the whole mix.
     """
     times = F.when(F.sum("size") == 0, F.count("*")).otherwise(F.round(F.count("*") * F.sum("taken") / F.sum("size")))
     share = stored(
-        mix_documents(docs, **options).groupBy(F.col("doc_id").alias("_doc")).agg(F.count("*").alias("_rows"), times.cast("int").alias("_times")),
+        mix_documents(docs, **options).groupBy(F.col("doc_id").alias("_doc")).agg(
+            F.count("*").alias("_rows"),
+            times.cast("int").alias("_times"),
+            F.min("first_position").alias("_first"),
+            F.max("last_position").alias("_last"),
+        ),
         "mix-times",
     )
+    end = share.agg(F.coalesce(F.max("_last"), F.lit(0))).first()[0]
     whole = docs.select(F.struct("*").alias("_row")).join(share.hint("merge"), F.col("_row.doc_id").eqNullSafe(F.col("_doc")))
     # The copies due are dealt evenly to a doc_id's rows, which a hash of the row puts in order.
     even = F.floor(F.col("_times") / F.col("_rows"))
-    lone = F.when(F.pmod(F.xxhash64("_row"), F.col("_rows")) < F.pmod(F.col("_times"), F.col("_rows")), 1).otherwise(0)
-    copies = F.sequence(F.lit(1), (even + lone).cast("int"))
-    return whole.where(even + lone > 0).select("_row", F.explode(copies)).select("_row.*")
+    lone = F.when(F.pmod(F.col("_hash"), F.col("_rows")) < F.pmod(F.col("_times"), F.col("_rows")), 1).otherwise(0)
+    dealt = whole.withColumn("_hash", F.xxhash64("_row")).withColumn("_copies", (even + lone).cast("int")).where("_copies > 0")
+    copies = dealt.select("_row", "_rows", "_first", "_last", "_hash", "_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    # Where between the first and the last reading: one document's copies from end to end, anything else by chance.
+    chance = F.pmod(F.xxhash64("_hash", "_copy"), F.lit(1 << 20)) / F.lit(1 << 20)
+    along = F.when(F.col("_first").isNull() | (F.col("_rows") > 1), chance).otherwise((F.col("_copy") - 1) / F.greatest(F.col("_copies") - 1, F.lit(1)))
+    first, last = F.coalesce("_first", F.lit(0)), F.coalesce("_last", F.lit(end))
+    placed = copies.select("_row", (first + (last - first) * along).alias("_place"), "_hash")
+    return placed.repartitionByRange("_place", "_hash").sortWithinPartitions("_place", "_hash").select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

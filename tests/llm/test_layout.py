@@ -70,6 +70,19 @@ def test_the_mix_meets_its_targets(documents):
     assert mixing.mix_documents(docs.where("false")).count() == 0
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_in_proportion(documents, workdir):
+    rows = [(i, " ".join(["w"] * (20 + i % 60)), None, f"s{i % 3}") for i in range(6000)]
+    docs = documents(rows + [(9000 + i, None, None, "s0") for i in range(30)] + [(None, "a b c", None, "s1")] * 20)
+    mixing.mixture(docs, block_words=64).write.parquet(f"{workdir}/mix")
+    mix = docs.sparkSession.read.parquet(f"{workdir}/mix").orderBy(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    mixed = [(r.source, len((r.text or "").split())) for r in mix.select("source", "text", "_metadata.file_path", "_metadata.row_index").collect()]
+    words = lambda part, source: sum(n for s, n in part if s == source) / sum(n for _, n in part)
+    stretches = [mixed[i : i + 500] for i in range(0, len(mixed) - 499, 500)]
+    assert len(stretches) > 10
+    for source in ("s0", "s1", "s2"):
+        assert all(abs(words(part, source) - words(mixed, source)) < 0.08 for part in stretches)
+
+
 def test_schedule_spreads_sources_evenly(spark):
     targets = spark.createDataFrame([(1, 600), (2, 300), (3, 100)], "source_no long, n_slots long")
     rows = sorted(mixing.source_schedule(targets, 1000).collect(), key=lambda r: r.position)
