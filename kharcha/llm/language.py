@@ -148,9 +148,14 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 1)
     labelled = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    # Hashes spread evenly, so twice the sample lies below a bound known from the number of a language's documents, and
+    # only those are ranked.  One row for each language is broadcast; the model holds as many.
+    totals = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.approx_count_distinct("doc_id").alias("_docs"))
+    low = order / F.lit(2.0**63) * F.col("_docs") < 2 * sample + 50
+    likely = labelled.join(F.broadcast(totals), F.col("lang") == F.col("_lang")).where(low)
     # Documents are chosen by their narrow columns; text is read for the chosen ones only.
     chosen = stored(
-        labelled.select("doc_id", "lang", order.alias("_order"))
+        likely.select("doc_id", "lang", order.alias("_order"))
         .distinct()
         .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id")))
         .where(F.col("_rank") <= sample)
