@@ -24,7 +24,9 @@ from kharcha.llm.components import stored
 #: Bytes of a repeated string unless another length is asked for, and of the n-grams that stand for it.
 STRING, GRAM = 400, 32
 #: Bytes of a text that are hashed together, and of the stretches whose transforms are merged together.
-BLOCK, CHUNK = 1 << 22, 1 << 19
+BLOCK, CHUNK = 1 << 20, 1 << 19
+#: Stretches that are returned together.
+MOST_STRETCHES = 1 << 16
 #: Different stretches with one n-gram that are gathered in one place; more are spread over several.
 TOGETHER = 256
 
@@ -59,18 +61,32 @@ def stretches(body: bytes, string: int) -> Iterator[tuple[np.ndarray, list[int],
 
 
 def find_stretches(frames: Iterator[pd.DataFrame], string: int) -> Iterator[pd.DataFrame]:
+    """The stretches of every document, whose own columns are repeated for each."""
     for frame in frames:
-        out: list[list[np.ndarray]] = [[], [], [], [], [], []]
-        for i, text in enumerate(frame["text"]):
+        held, count = [], 0
+        for doc_id, key, text in zip(frame["doc_id"].astype("Int64"), frame["text_key"], frame["text"]):
             for found in stretches((text or "").encode("utf-8", "replace"), string):
-                for column, values in zip(out, (*found, np.full(len(found[0]), i))):
-                    column.append(np.asarray(values, np.uint64) if column is out[1] else values)
-        if out[0]:
-            gram, stretch, start, starts, again, row = (np.concatenate(c) for c in out)
-            yield pd.DataFrame({
-                "gram": gram.view(np.int64), "stretch": stretch.view(np.int64), "doc_id": frame["doc_id"].astype("Int64").to_numpy()[row],
-                "text_key": frame["text_key"].to_numpy()[row], "start": start, "starts": starts, "again": again,
-            })
+                held.append((doc_id, key, *found))
+                count += len(found[0])
+                if count >= MOST_STRETCHES:
+                    yield stretch_rows(held)
+                    held, count = [], 0
+        if held:
+            yield stretch_rows(held)
+
+
+def stretch_rows(held: list[tuple]) -> pd.DataFrame:
+    doc_id, key, gram, stretch, start, starts, again = zip(*held)
+    sizes = [len(g) for g in gram]
+    return pd.DataFrame({
+        "gram": np.concatenate(gram).view(np.int64),
+        "stretch": np.concatenate([np.array(s, np.uint64) for s in stretch]).view(np.int64),
+        "doc_id": pd.array(doc_id, "Int64").repeat(sizes),
+        "text_key": np.repeat(np.array(key, np.int64), sizes),
+        "start": np.concatenate(start),
+        "starts": np.concatenate(starts),
+        "again": np.concatenate(again),
+    })
 
 
 def cut_stretches(frames: Iterator[pd.DataFrame], string: int) -> Iterator[pd.DataFrame]:
