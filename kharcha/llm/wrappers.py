@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import product, takewhile
 
 import numpy as np
 import pandas as pd
@@ -57,12 +58,13 @@ TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 
 
 class Node:
-    __slots__ = ("tag", "label", "path", "furniture", "doubtful", "number", "above", "size", "nodes", "text")
+    __slots__ = ("tag", "label", "path", "furniture", "doubtful", "number", "above", "size", "within", "shape", "nodes", "text")
 
     def __init__(self, tag: str, label: str, path: str, furniture: bool, doubtful: bool = False, number: int = 0, above: int = 0):
         self.tag, self.label, self.path, self.furniture = tag, label, path, furniture
         # A doubtful node looks like furniture, but may turn out to enclose the content.
         self.doubtful, self.number, self.above, self.size = doubtful, number, above, 0
+        self.within, self.shape = tag in ("article", "main"), -1
         self.nodes: list[Node] = []
         self.text = ""
 
@@ -126,7 +128,7 @@ class Page(HTMLParser):
                 self.words += " " if tag == "br" else ""
             return
         names = dict(attrs)
-        within = any(n.tag in ("article", "main") for n in self.open)
+        within = self.open[-1].within
         name = f"{names.get('class') or ''} {'' if within and tag in TITLED else names.get('id') or ''}".strip()
         named = bool(name and (WHOLE_NAMES if within else NAMES).search(name))
         if tag not in BLOCKS and tag not in FURNITURE and not named:
@@ -147,6 +149,7 @@ class Page(HTMLParser):
         label = f"{tag}.{(names.get('class') or '').split(' ')[0]}"
         path = f"{above.path}/{label}" if len(self.open) < DEEPEST else above.path
         node = Node(tag, label, path, furniture, doubtful, len(self.made), above.number)
+        node.within |= within
         self.made.append(node)
         self.open[min(len(self.open), DEEPEST) - 1].nodes.append(node)
         self.open.append(node)
@@ -172,29 +175,84 @@ class Page(HTMLParser):
             self.words.append(data)
 
 
-def matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes of two trees that can be aligned in order and level, and which."""
-    if a.label != b.label:
-        return 0, []
-    left, right = a.nodes, b.nodes
-    # Leaves with one label match alike, so only nodes that have nodes are compared in depth.
-    below = {(i, j): matched(x, y) for i, x in enumerate(left) if x.nodes for j, y in enumerate(right) if y.nodes and x.label == y.label}
-    best = np.zeros((len(left) + 1, len(right) + 1), np.int64).tolist()
-    for i, x in enumerate(left):
-        row, above = best[i + 1], best[i]
-        for j, y in enumerate(right):
-            own = below[i, j][0] if (i, j) in below else int(x.label == y.label)
-            row[j + 1] = max(row[j], above[j + 1], above[j] + own)
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += below[i, j][1] if (i, j) in below else [(left[i], right[j])]
-    return best[-1][-1] + 1, pairs
+class TreeMatching:
+    """Simple tree matching: aligns the most nodes of two trees that can be aligned in order and level.
+
+    Trees of one shape match alike, so each two shapes are compared once.
+    Memory grows with the number of nodes, however many lie side by side.
+    """
+
+    def __init__(self) -> None:
+        self.number: dict[tuple[str, tuple[int, ...]], int] = {}
+        self.label: list[str] = []
+        self.below: list[np.ndarray] = []
+        self.size: list[int] = []
+        self.known: dict[tuple[int, int], int] = {}
+
+    def shape(self, node: Node) -> int:
+        """The number of the node's shape: its label and the shapes below it."""
+        if node.shape < 0:
+            below = tuple(self.shape(n) for n in node.nodes)
+            node.shape = self.number.setdefault((node.label, below), len(self.label))
+            if node.shape == len(self.label):
+                self.label.append(node.label)
+                self.below.append(np.array(below, np.int64))
+                self.size.append(1 + sum(self.size[s] for s in below))
+        return node.shape
+
+    def most(self, a: int, b: int) -> int:
+        """How many nodes of two shapes can be aligned."""
+        if a == b:
+            return self.size[a]
+        if self.label[a] != self.label[b]:
+            return 0
+        if (a, b) not in self.known:
+            left, right = sorted((self.below[a], self.below[b]), key=len)
+            self.known[a, b] = self.known[b, a] = 1 + int(self.upto(left, right)[-1])
+        return self.known[a, b]
+
+    def upto(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many nodes of neighbours ``left`` can be aligned with those of the first 0, 1, 2, ... of ``right``."""
+        kinds, kind = np.unique(right, return_inverse=True)
+        gain = {a: np.array([self.most(a, b) for b in kinds.tolist()], np.int32) for a in np.unique(left).tolist()}
+        if max((int(g.max(initial=0)) for g in gain.values()), default=0) < 2:
+            # Leaves: a bit for each on the right, cleared where one node more can be aligned.
+            match = {a: int.from_bytes(np.packbits(g[kind] > 0, bitorder="little").tobytes(), "little") for a, g in gain.items()}
+            every = bits = (1 << len(right)) - 1
+            for a in left.tolist():
+                step = bits & match[a]
+                bits = ((bits + step) | (bits - step)) & every
+            packed = np.frombuffer(bits.to_bytes(len(right) // 8 + 1, "little"), np.uint8)
+            return np.r_[0, np.cumsum(1 - np.unpackbits(packed, count=len(right), bitorder="little").astype(np.int32))]
+        best = np.zeros(len(right) + 1, np.int32)
+        for a in left.tolist():
+            if gain[a].any():
+                np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gain[a][kind]), out=best[1:])
+        return best
+
+    def align(self, a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
+        """The aligned nodes of two trees."""
+        self.shape(a), self.shape(b)
+        todo = [([a], [b])]
+        while todo:
+            left, right = todo.pop()
+            # Neighbours of one shape at either end can always be aligned; at the far end only equal texts are.
+            tail = sum(1 for _ in takewhile(lambda p: p[0].shape == p[1].shape and p[0].text == p[1].text, zip(reversed(left), reversed(right))))
+            ends = list(zip(left[len(left) - tail :], right[len(right) - tail :]))
+            left, right = left[: len(left) - tail], right[: len(right) - tail]
+            ends += takewhile(lambda p: p[0].shape == p[1].shape, zip(left, right))
+            left, right = left[len(ends) - tail :], right[len(ends) - tail :]
+            if len(left) == 1 or len(right) == 1:
+                pairs = [p for p in product(left, right) if p[0].label == p[1].label]
+                ends += pairs if len(pairs) < 2 else [max(pairs, key=lambda p: self.most(p[0].shape, p[1].shape))]
+            elif left and right:
+                # The best place to cut the right side where the left one is halved.
+                half = len(left) // 2
+                x, y = np.array([n.shape for n in left]), np.array([n.shape for n in right])
+                cut = int(np.argmax(self.upto(x[:half], y) + self.upto(x[half:][::-1], y[::-1])[::-1]))
+                todo += [(left[:half], right[:cut]), (left[half:], right[cut:])]
+            yield from ends
+            todo += [(x.nodes, y.nodes) for x, y in ends if x.nodes and y.nodes]
 
 
 def mark(path: str, text: str) -> int:
@@ -218,10 +276,10 @@ def induce(htmls: list[str]) -> tuple[str | None, list[int]]:
     pages = different([Page(h) for h in dict.fromkeys(htmls)])
     if len(pages) < LEAST_PAGES:
         return None, []
-    first = pages[0]
+    first, matching = pages[0], TreeMatching()
     same: dict[int, int] = {}
     for other in pages[1:]:
-        for a, b in matched(first.root, other.root)[1]:
+        for a, b in matching.align(first.root, other.root):
             if a.text and a.text == b.text:
                 same[id(a)] = same.get(id(a), 1) + 1
     constant = {id(n) for p in [first] for n, _ in p.blocks if same.get(id(n), 1) == len(pages)}

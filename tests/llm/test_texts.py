@@ -150,9 +150,53 @@ def test_copies_of_one_article_are_no_template():
     assert all(body in wrappers.main_text(p, content, frozenset(template)) for p in pages)
 
 
+def most_aligned(a, b):
+    """Simple tree matching as it is defined, for small trees."""
+    if a.label != b.label:
+        return 0
+    best = [[0] * (len(b.nodes) + 1) for _ in range(len(a.nodes) + 1)]
+    for i, x in enumerate(a.nodes):
+        for j, y in enumerate(b.nodes):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + most_aligned(x, y))
+    return best[-1][-1] + 1
+
+
+def random_tree(pick, depth=4):
+    if not depth:
+        return "<p>" + pick.choice("abc")
+    return "".join(
+        f"<{tag}>{random_tree(pick, depth - 1)}</{tag}>" if tag != "p" else "<p>" + pick.choice("abc")
+        for tag in pick.choices(["div", "section", "p", "h2"], k=pick.randrange(5))
+    )
+
+
 def test_tree_matching_aligns_in_order():
     a = wrappers.Page("<div><ul><li>1<li>2</ul><p>x</p></div>").root
     b = wrappers.Page("<div><p>y</p><ul><li>1</ul><p>z</p></div>").root
-    size, pairs = wrappers.matched(a, b)
-    assert size == 5
+    pairs = list(wrappers.TreeMatching().align(a, b))
+    assert len(pairs) == 5
     assert {(x.label, x.text.strip(), y.text.strip()) for x, y in pairs if x.text} in ({("li.", "1", "1"), ("p.", "x", "z")}, {("li.", "2", "1"), ("p.", "x", "z")})
+
+
+def test_tree_matching_aligns_the_most_nodes():
+    pick, matching = random.Random(4), wrappers.TreeMatching()
+    for _ in range(400):
+        a, b = (wrappers.Page(random_tree(pick)).root for _ in range(2))
+        pairs = list(matching.align(a, b))
+        assert len(pairs) == most_aligned(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs)
+        partner = {id(x): y for x, y in pairs}
+        for x, y in pairs:
+            assert x.label == y.label
+            places = [y.nodes.index(partner[id(n)]) for n in x.nodes if id(n) in partner]
+            assert places == sorted(places)
+
+
+def test_very_long_pages_are_aligned():
+    def long_page(i):
+        pick = random.Random(i)
+        blocks = (f"<{tag}>{i} {j}</{tag}>" for j, tag in enumerate(pick.choices(["p", "p", "h2"], k=5000)))
+        return f"<article>{''.join(blocks)}<p>Read on in our app</article>"
+
+    content, template = wrappers.induce([long_page(i) for i in range(4)])
+    assert content.endswith("article.") and len(template) == 1
