@@ -15,7 +15,7 @@ import numpy as np
 #: Letters of the strings looked for.
 DEPTH = 4
 #: Suffixes of a shard.
-SHARD = 1 << 18
+SHARD = 1 << 16
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -24,7 +24,7 @@ from kharcha.llm.components import stored
 #: Bytes of a repeated string unless another length is asked for, and of the n-grams that stand for it.
 STRING, GRAM = 400, 32
 #: Bytes of a text that are hashed together, and of the stretches whose transforms are merged together.
-BLOCK, CHUNK = 1 << 20, 1 << 19
+BLOCK, CHUNK = 1 << 17, 1 << 17
 #: Stretches that are returned together.
 MOST_STRETCHES = 1 << 16
 #: Different stretches with one n-gram that are gathered in one place; more are spread over several.
