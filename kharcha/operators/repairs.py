@@ -21,12 +21,13 @@ def as_offered(stored: Column, offered: tuple[str, ...], ignored: str = "") -> C
     return F.coalesce(F.try_element_at(labels, normalize_username(plain)), stored)
 
 
-def repair_entries(ledger: DataFrame) -> DataFrame:
+def repair_entries(ledger: DataFrame, distinct: bool = False) -> DataFrame:
     """One mended row per ledger id, with ``repaired`` and ``needs_review``.
 
     ``id``, ``user_id``, ``date`` and ``amount`` are never changed, so totals
     stay as they are, and mending a mended ledger changes nothing.
     ``needs_review`` marks entries that still hold a value the form refuses.
+    With ``distinct=True`` every row is mended, copies too, and none is dropped.
     """
     mended = {
         "day": F.coalesce(weekday_name(F.col("date")), F.col("day")),
@@ -39,7 +40,7 @@ def repair_entries(ledger: DataFrame) -> DataFrame:
         same = same & F.col(name).eqNullSafe(value)
     fine = F.col("date").isNotNull() & (F.col("amount") > 0) & is_known_category(F.col("expense_type")) & is_known_mode(F.col("mode"))
     return (
-        distinct_entries(ledger)
+        distinct_entries(ledger, distinct=distinct)
         .withColumns({"repaired": ~same, **mended})
         .withColumn("needs_review", ~F.coalesce(fine, F.lit(False)))
         .select(*LEDGER_COLUMNS, "repaired", "needs_review")

@@ -6,6 +6,9 @@ from decimal import Decimal
 
 from kharcha import schema as S
 from kharcha.operators import habits
+from kharcha.plans import maintenance as M
+from kharcha.plans import store_jobs
+from tests.conftest import sf_dir
 
 DAY = dt.date(2024, 2, 29)
 
@@ -29,3 +32,10 @@ def test_repeats_are_followed_across_slices(spark):
     assert {r.id: r.original_id for r in found.collect()} == {
         size - 1: 6, size + 3: 6, size + 4: 6, 3 * size: 6, 3 * size + 2: 3 * size + 1, 4 * size: 3 * size + 1,
     }
+
+
+def test_mended_entries_are_read_from_the_new_version(spark):
+    change = M.Change(store_jobs.open_store(spark, sf_dir("0.001"), "repair-test"))
+    mended = M.repair_ledger(change)
+    assert all("/data/expenses/seg=" in f for f in mended.inputFiles())
+    assert mended.count() == change.read("expenses").count() == mended.select("id").distinct().count()
