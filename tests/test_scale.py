@@ -5,7 +5,7 @@ from decimal import Decimal
 
 
 from kharcha import schema as S
-from kharcha.operators import habits
+from kharcha.operators import comparisons, habits
 from kharcha.plans import maintenance as M
 from kharcha.plans import store_jobs
 from tests.conftest import sf_dir
@@ -34,6 +34,13 @@ def test_repeats_are_followed_across_slices(spark):
     }
 
 
+def test_entries_that_agree_are_filtered_before_the_shuffle(spark):
+    old, new = ledger_of(spark, [(i, 1, "a") for i in range(50)]), ledger_of(spark, [(i, 1, "a" if i % 9 else "b") for i in range(1, 50)])
+    found = comparisons.compare_ledgers(old, new)
+    assert plan_of(found).count("_bits") > 0
+    assert {r.id: r.change for r in found.collect()} == {0: "removed", 9: "changed", 18: "changed", 27: "changed", 36: "changed", 45: "changed"}
+
+
 def test_mended_entries_are_read_from_the_new_version(spark):
     change = M.Change(store_jobs.open_store(spark, sf_dir("0.001"), "repair-test"))
     mended = M.repair_ledger(change)
