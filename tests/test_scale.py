@@ -3,9 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from kharcha import schema as S
-from kharcha.operators import comparisons, habits
+from kharcha.operators import comparisons, habits, payees
 from kharcha.plans import maintenance as M
 from kharcha.plans import store_jobs
 from tests.conftest import sf_dir
@@ -22,6 +23,25 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_descriptions_with_a_near_one_are_taken_apart(spark):
+    names = ["monthly rent", "cinema tickets", "bus to the airport", "vegetables", "monthly rnet", "dentist, second visit"]
+    spellings = spark.createDataFrame([(1, i, name) for i, name in enumerate(names)], "user_id long, node long, spelling string")
+    assert {r.node for r in payees.meeting_places(spellings).collect()} == {0, 4}
+
+
+def test_one_error_is_found_at_every_place_and_length(spark):
+    rows = []
+    for size in (*range(5, 14), 31, 32, 33, 97, 130):
+        name = "".join(chr(97 + i * 7 % 26) for i in range(size))
+        for at in range(size):
+            for kind, other in enumerate((name[:at] + "!" + name[at:], name[:at] + "!" + name[at + 1 :], name[:at] + name[at : at + 2][::-1] + name[at + 2 :], name + "!")):
+                if other != name:
+                    owner = size * 1000 + at * 4 + kind
+                    rows += [(2 * len(rows), owner, name), (2 * len(rows) + 1, owner, other)]
+    found = payees.payee_totals(ledger_of(spark, rows))
+    assert found.where(F.size("spellings") != 2).count() == 0 and found.count() == len(rows) // 2
+
+
 def test_repeats_are_followed_across_slices(spark):
     size = habits.SLICE_IDS
     ids = [5, 6, size - 1, size + 3, size + 4, 3 * size, 3 * size + 1, 3 * size + 2, 4 * size, 5 * size]
