@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kharcha.functions.dates import as_date
 from kharcha.operators.entries import distinct_entries
+from kharcha.operators.links import stored
 
 MONEY = "decimal(28,2)"
 #: The picker category that marks an entry as travel.
@@ -28,17 +29,20 @@ def yearly_statement(ledger: DataFrame) -> DataFrame:
     all categories.  Entries without category count only in the latter.
     """
     keys = ["user_id", "year", "month", "expense_type"]
-    monthly = (
-        distinct_entries(ledger.where("date is not null"), ["user_id", "date", "expense_type", "amount"])
-        .groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month"), "expense_type")
-        .agg(F.sum(amount_of()).alias("amount"), F.count("*").alias("entries"))
-    )
-    # Subtotals are formed from monthly figures, so that each entry is read and shuffled once.
-    levels = [keys, keys[:3], ["user_id", "year", "expense_type"], keys[:2]]
-    summed = monthly.groupingSets([[F.col(c) for c in level] for level in levels], *keys).agg(
-        F.sum("amount").cast(MONEY).alias("amount"), F.sum("entries").alias("entries"), F.grouping("expense_type").alias("_over_all")
+    entries = distinct_entries(
+        ledger.where("date is not null").withColumn("date", F.trunc("date", "month")), ["user_id", "date", "expense_type", "amount"]
     )
-    return summed.where("_over_all = 1 or expense_type is not null").drop("_over_all")
+    monthly = entries.groupBy("user_id", "date", "expense_type").agg(F.sum(amount_of()).alias("amount"), F.count("*").alias("entries"))
+    # Written once, so that the subtotals are formed from monthly figures without reading the ledger again.
+    monthly = stored(monthly.withColumns({"year": F.year("date"), "month": F.month("date")}).drop("date"), "monthly-figures")
+
+    def over(figures: DataFrame, *kept: str) -> DataFrame:
+        summed = figures.groupBy(*kept).agg(F.sum("amount").alias("amount"), F.sum("entries").alias("entries"))
+        return summed.withColumns({c: F.lit(None).cast(monthly.schema[c].dataType) for c in keys if c not in kept})
+
+    known = monthly.where("expense_type is not null")
+    rows = known.unionByName(over(monthly, *keys[:3])).unionByName(over(known, "user_id", "year", "expense_type")).unionByName(over(monthly, *keys[:2]))
+    return rows.select(*keys, F.col("amount").cast(MONEY).alias("amount"), "entries")
 
 
 YEARLY_STATEMENT_SQL = """

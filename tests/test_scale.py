@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kharcha import schema as S
-from kharcha.operators import comparisons, habits, payees
+from kharcha.operators import budgets, comparisons, habits, payees
 from kharcha.plans import maintenance as M
 from kharcha.plans import store_jobs
 from tests.conftest import sf_dir
@@ -42,6 +42,11 @@ def test_one_error_is_found_at_every_place_and_length(spark):
     assert found.where(F.size("spellings") != 2).count() == 0 and found.count() == len(rows) // 2
 
 
+def test_subtotals_are_formed_from_stored_monthly_figures(spark):
+    plan = plan_of(budgets.yearly_statement(ledger_of(spark, [(1, 2, "a"), (2, 2, "b")])))
+    assert "Expand" not in plan and "ExistingRDD" not in plan
+
+
 def test_repeats_are_followed_across_slices(spark):
     size = habits.SLICE_IDS
     ids = [5, 6, size - 1, size + 3, size + 4, 3 * size, 3 * size + 1, 3 * size + 2, 4 * size, 5 * size]
