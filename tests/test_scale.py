@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kharcha import schema as S
 from kharcha.operators import budgets, comparisons, habits, payees
+from kharcha.operators.entries import distinct_by_sorting
 from kharcha.plans import maintenance as M
 from kharcha.plans import store_jobs
 from tests.conftest import sf_dir
@@ -71,3 +72,10 @@ def test_mended_entries_are_read_from_the_new_version(spark):
     mended = M.repair_ledger(change)
     assert all("/data/expenses/seg=" in f for f in mended.inputFiles())
     assert mended.count() == change.read("expenses").count() == mended.select("id").distinct().count()
+
+
+def test_repeats_are_dropped_by_sorting(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (1, "a"), (None, "a"), (None, "a"), (2, "b")], "id long, name string")
+    found = distinct_by_sorting(rows)
+    assert "HashAggregate" not in plan_of(found)
+    assert sorted(found.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
